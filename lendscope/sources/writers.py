@@ -16,7 +16,9 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     """Overwrite a CSV folder with ``df``. ``single_file`` is for small
     reports only: it routes every row through one task."""
     out = df.coalesce(1) if single_file else df
-    w = out.write.mode("overwrite").option("header", header)
+    # Keep text exactly: the CSV writer trims surrounding blanks by default.
+    w = (out.write.mode("overwrite").option("header", header)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
