@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.codes import FIXED_INCOME_CUTS
 from lendscope.functions.columns import digits_int, is_decided
-from lendscope.operators import rates
+from lendscope.operators import profile, rates
 from lendscope.session import run_dir
 from lendscope.sources import tables
 from lendscope.sources.writers import write_csv, write_report
@@ -76,3 +76,145 @@ def denial_rate_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def denial_by_year_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (year, state) grain alone, without writing files."""
     return rates.denial_by_year_state(tables.applications(spark, data_dir, *RATE_COLUMNS))
+
+
+DEMOGRAPHIC_SCHEMA = ("as_of_year int, category int, approved bigint, denied bigint, total bigint, "
+                      "denial_rate double, field string")
+
+DEMOGRAPHIC_DENIAL_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT record_id, as_of_year, action_taken, applicant_sex, applicant_race_1, applicant_ethnicity,
+         CASE WHEN regexp_full_match(trim(applicant_income_000s), '[0-9]+')
+              THEN TRY_CAST(trim(applicant_income_000s) AS INTEGER) END AS inc
+  FROM loan_applications WHERE action_taken IN (1, 2, 3, 7, 8)),
+f AS (
+  SELECT 'sex' AS field, as_of_year, applicant_sex AS category, action_taken FROM d WHERE applicant_sex IN (1, 2, 4)
+  UNION ALL SELECT 'race', as_of_year, applicant_race_1, action_taken FROM d
+    WHERE applicant_race_1 IN (1, 2, 3, 4, 5, 7)
+  UNION ALL SELECT 'ethnicity', as_of_year, applicant_ethnicity, action_taken FROM d
+    WHERE applicant_ethnicity IN (1, 2, 4)
+  UNION ALL SELECT 'income_band', as_of_year,
+    10 * (1 + (SELECT count(*) FROM (VALUES (33), (43), (54), (64), (76), (90), (108), (134), (186)) c(cut)
+               WHERE c.cut <= inc)), action_taken FROM d WHERE inc IS NOT NULL)
+SELECT field, as_of_year, category::INTEGER AS category,
+       count(*) FILTER (WHERE action_taken IN (1, 2, 8))::BIGINT AS approved,
+       count(*) FILTER (WHERE action_taken IN (3, 7))::BIGINT AS denied,
+       count(*)::BIGINT AS total,
+       (count(*) FILTER (WHERE action_taken IN (3, 7)))::DOUBLE / count(*) AS denial_rate
+FROM f GROUP BY field, as_of_year, category
+"""
+
+
+def demographic_denial_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               cuts=FIXED_INCOME_CUTS) -> DataFrame:
+    """Per-year rates by sex, race, ethnicity and income band, counting
+    preapproval decisions; one scan, one aggregate, one CSV report per
+    field ordered by year."""
+    out_dir = out_dir or run_dir(spark, "demographic_denial")
+    apps = tables.applications(spark, data_dir, "as_of_year", "action_taken", "applicant_sex",
+                               "applicant_race_1", "applicant_ethnicity", "applicant_income_000s")
+    report = rates.demographic_denial(apps, cuts)
+    ordered = report.repartition("field").sortWithinPartitions("field", "as_of_year", "category")
+    stored = write_report(ordered.select("as_of_year", "category", "approved", "denied", "total",
+                                         "denial_rate", "field"),
+                          out_dir, DEMOGRAPHIC_SCHEMA, partition_by=["field"])
+    return stored.select("field", "as_of_year", "category", "approved", "denied", "total", "denial_rate")
+
+
+STATE_DENIAL_MAP_SQL = """
+WITH d AS (SELECT DISTINCT record_id, as_of_year, action_taken, state_code FROM loan_applications
+           WHERE action_taken IN (1, 2, 3, 7, 8)),
+s AS (
+  SELECT as_of_year, st.stusps AS state_abbr,
+         (count(*) FILTER (WHERE action_taken IN (3, 7)))::DOUBLE / count(*) AS denial_rate
+  FROM d JOIN state_shapes st
+    ON st.statefp = CASE WHEN regexp_full_match(trim(state_code), '[0-9]{1,2}')
+                         THEN lpad(trim(state_code), 2, '0') END
+  GROUP BY as_of_year, st.stusps)
+SELECT * FROM s WHERE denial_rate > 0 AND denial_rate < 1
+"""
+
+
+def state_denial_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rate per year and known state for the state map (rates of exactly 0
+    or 1 omitted), with a coverage report of rows per state and per year,
+    fewest first. Both are written as CSV with a header."""
+    out_dir = out_dir or run_dir(spark, "state_denial_map")
+    apps = tables.applications(spark, data_dir, "as_of_year", "action_taken", "state_code")
+    stored = write_report(rates.state_denial_map(apps), f"{out_dir}/map",
+                          "as_of_year int, state_abbr string, denial_rate double")
+    coverage = rates.report_coverage(stored, ["state_abbr", "as_of_year"])
+    write_csv(coverage, f"{out_dir}/coverage", single_file=True)
+    return stored
+
+
+PIVOT_RATES_SQL = """
+WITH d AS (SELECT DISTINCT record_id, as_of_year, action_taken, applicant_sex FROM loan_applications
+           WHERE applicant_sex IN (1, 2, 4) AND action_taken IN (1, 2, 3, 7, 8)),
+r AS (SELECT as_of_year, applicant_sex,
+             (count(*) FILTER (WHERE action_taken IN (3, 7)))::DOUBLE / count(*) AS rate
+      FROM d GROUP BY as_of_year, applicant_sex)
+SELECT as_of_year,
+       max(rate) FILTER (WHERE applicant_sex = 1) AS male,
+       max(rate) FILTER (WHERE applicant_sex = 2) AS female,
+       max(rate) FILTER (WHERE applicant_sex = 4) AS not_applicable
+FROM r GROUP BY as_of_year
+"""
+
+
+def pivot_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per year with one denial-rate column per sex category."""
+    apps = tables.applications(spark, data_dir, "as_of_year", "action_taken", "applicant_sex")
+    return rates.sex_rate_pivot(apps)
+
+
+SHARE_OF_TOTAL_SQL = """
+WITH d AS (SELECT DISTINCT record_id, as_of_year, applicant_race_1, applicant_ethnicity,
+                  CASE WHEN regexp_full_match(trim(state_code), '[0-9]{1,2}')
+                       THEN lpad(trim(state_code), 2, '0') END AS state_code
+           FROM loan_applications
+           WHERE action_taken IN (1, 2, 3) AND applicant_race_1 IN (1, 2, 3, 4, 5)
+             AND applicant_ethnicity IN (1, 2)),
+g AS (SELECT as_of_year, state_code, applicant_race_1, applicant_ethnicity, count(*)::BIGINT AS n
+      FROM d GROUP BY ALL)
+SELECT *, n::DOUBLE / sum(n) OVER () AS fraction FROM g
+"""
+
+
+def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (year, state, race, ethnicity) group's fraction of all decided
+    rates-cohort applications."""
+    apps = tables.applications(spark, data_dir, *RATE_COLUMNS)
+    return rates.group_share(apps)
+
+
+LENDER_DENIAL_RATES_SQL = """
+WITH d AS (SELECT DISTINCT record_id, respondent_id, agency_code, as_of_year, action_taken
+           FROM loan_applications WHERE action_taken IN (1, 2, 3))
+SELECT respondent_id, agency_code, as_of_year,
+       count(*) FILTER (WHERE action_taken IN (1, 2))::BIGINT AS approved,
+       count(*) FILTER (WHERE action_taken = 3)::BIGINT AS denied,
+       count(*)::BIGINT AS total,
+       (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate
+FROM d GROUP BY ALL
+"""
+
+
+def lender_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denial rate per lender and year, hot lender included."""
+    apps = tables.applications(spark, data_dir, "respondent_id", "agency_code", "as_of_year", "action_taken")
+    return rates.lender_denial_rates(apps).select(
+        "respondent_id", "agency_code", "as_of_year", "approved", "denied", "total", "denial_rate")
+
+
+def income_decile_denial(spark: SparkSession, data_dir: str, relative_error: float = 0.0001) -> DataFrame:
+    """Rate per (year, income decile) with cuts from approximate quantiles.
+
+    The nine cuts are one bounded aggregate (a merged quantile sketch) that
+    is brought to the driver; banding then runs as a column expression."""
+    apps = tables.applications(spark, data_dir, "as_of_year", "action_taken", "applicant_income_000s")
+    decided = apps.filter(F.col("action_taken").isin(1, 2, 3, 7, 8))
+    incomes = decided.select(digits_int("applicant_income_000s").alias("income")).filter("income IS NOT NULL")
+    cut_rows = profile.quantiles(incomes, "income", [i / 10 for i in range(1, 10)], relative_error).collect()
+    cuts = [r["value"] for r in sorted(cut_rows, key=lambda r: r["p"]) if r["value"] is not None]
+    return rates.income_band_denial(decided, cuts)
