@@ -30,12 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 def distinct_records(df: DataFrame, *columns: str, key: str = "record_id") -> DataFrame:
     """Keep one row per record id after projecting to the needed columns.
 
-    Repeated lines are exact copies, so any copy may stand for the record.
-    Projecting first keeps the de-duplication shuffle narrow; the hash
-    aggregate combines copies map-side before the exchange.
+    Repeated lines are exact copies (rows equal in the key are equal in
+    every column), so removing duplicate projected rows keeps exactly one
+    row per key. Projecting first keeps the shuffle narrow, and ``distinct``
+    plans as a hash aggregate with map-side combining (``dropDuplicates``
+    would need ``first`` buffers and a sort-based aggregate).
     """
     cols = [key, *[c for c in columns if c != key]] if columns else df.columns
-    return df.select(*cols).dropDuplicates([key])
+    return df.select(*cols).distinct()
 
 
 def applications(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
