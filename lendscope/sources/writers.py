@@ -27,7 +27,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
 
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a CSV report written by :func:`write_csv` with its schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return _report_reader(spark, schema).csv(path)
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -55,7 +55,13 @@ def write_report(df: DataFrame, path: str, schema: str, partition_by: Sequence[s
     caller's result is the stored report and the plan runs only once."""
     spark = df.sparkSession
     write_csv(df, path, partition_by=partition_by)
-    back = spark.read.schema(schema).option("header", True)
+    back = _report_reader(spark, schema)
     if partition_by:
         back = back.option("basePath", path)
     return back.csv(path)
+
+
+def _report_reader(spark: SparkSession, schema: str):
+    # The writer puts NULL as an empty field and '' as a quoted empty
+    # field; a NULL marker that never occurs keeps the two apart on read.
+    return spark.read.schema(schema).option("header", True).option("nullValue", "\u0001")
