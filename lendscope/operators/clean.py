@@ -220,3 +220,26 @@ def valid_requests_in_thousands(df: DataFrame) -> DataFrame:
                     (F.col("loan_amount") / 1000.0).alias("loan_amount_000s"),
                     "applicant_sex", "applicant_race_1", "applicant_ethnicity")
 
+
+
+def attach_codes(df: DataFrame, table: DataFrame, on: str, code_col: str = "code") -> DataFrame:
+    """Inner join to a code table (see ``sources.tables.code_table``):
+    rows whose code is not listed drop out. Code tables are tiny and
+    broadcast."""
+    t = table.withColumnRenamed(code_col, on)
+    return df.join(F.broadcast(t), on, "inner")
+
+
+def outcome_extract(apps: DataFrame, field: str, cuts: Sequence[int] = FIXED_INCOME_CUTS) -> DataFrame:
+    """(as_of_year, category, outcome) under the ``with_preapproval`` policy
+    for one of 'sex', 'race', 'ethnicity' or 'income_band'; each field
+    filters only on its own allowed values."""
+    allowed = {"sex": ("applicant_sex", (1, 2, 4)), "race": ("applicant_race_1", (1, 2, 3, 4, 5, 7)),
+               "ethnicity": ("applicant_ethnicity", (1, 2, 4))}
+    if field == "income_band":
+        category = band_of(digits_int("applicant_income_000s"), cuts)
+    else:
+        col, codes = allowed[field]
+        category = F.when(F.col(col).isin(*codes), F.col(col))
+    rows = label_outcome(apps, "with_preapproval").withColumn("category", category)
+    return rows.filter(F.col("category").isNotNull()).select("as_of_year", "category", "outcome")

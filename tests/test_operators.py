@@ -222,3 +222,25 @@ def test_quantiles_stay_within_the_rank_error(spark):
         hi = sum(1 for v in ordered if v <= got[p])
         assert lo - 0.001 * n <= p * n <= hi + 0.001 * n
     assert [got[p] for p in probs] == sorted(got[p] for p in probs)
+
+
+def test_code_tables_and_code_join(spark):
+    from lendscope.sources.tables import code_table
+    actions = code_table(spark, "action")
+    assert actions.count() == 8
+    df = spark.createDataFrame([(1, 1), (2, 9)], "record_id int, action_taken int")
+    joined = clean.attach_codes(df, actions, "action_taken").collect()
+    assert [(r["record_id"], r["label"]) for r in joined] == [(1, "Loan originated")]
+
+
+def test_outcome_extract_filters_each_field_on_itself(spark):
+    df = one_per_action(spark).withColumn("applicant_sex", F.lit(3))
+    assert clean.outcome_extract(df, "sex").count() == 0
+    race = clean.outcome_extract(df, "race").collect()
+    assert sorted(r["outcome"] for r in race) == ["approved"] * 3 + ["denied"] * 2
+
+
+def test_exact_quantiles_take_the_smallest_value_reaching_p(spark):
+    df = spark.createDataFrame([(v,) for v in [1, 2, 2, 3, 10]], "income int")
+    got = {r["p"]: r["value"] for r in profile.quantiles(df, "income", [0.2, 0.5, 0.9], 0).collect()}
+    assert got == {0.2: 1, 0.5: 2, 0.9: 10}
