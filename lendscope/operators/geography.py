@@ -54,26 +54,26 @@ def _name_match(apps: DataFrame, keys: DataFrame) -> list[Column]:
     return [apps["county_name"] == keys["county_name"], apps["state_abbr"] == keys["state_abbr"]]
 
 
-def attach_geography(apps: DataFrame, keys: DataFrame) -> DataFrame:
+def attach_geography(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Applications matched to a county by exact name and state (case,
     blanks and accents count; NULL never matches), with its county key."""
-    k = sized_broadcast(keys)
+    k = sized_broadcast(keys, bound=bound)
     return apps.join(k, _name_match(apps, k), "inner").select(apps["*"], k["county_key"])
 
 
-def unmatched_geography(apps: DataFrame, keys: DataFrame) -> DataFrame:
+def unmatched_geography(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Applications that :func:`attach_geography` loses; the two partition
     their input."""
-    k = sized_broadcast(keys)
+    k = sized_broadcast(keys, bound=bound)
     return apps.join(k, _name_match(apps, k), "left_anti")
 
 
-def match_audit(apps: DataFrame, keys: DataFrame) -> DataFrame:
+def match_audit(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Records per (state, county name) with whether the pair matches a
     county and, if so, its key. Counting first makes the join see one row
     per distinct pair."""
     groups = apps.groupBy("state_abbr", "county_name").agg(F.count(F.lit(1)).alias("n"))
-    k = sized_broadcast(keys)
+    k = sized_broadcast(keys, bound=bound)
     j = groups.join(k, _name_match(groups, k), "left")
     return j.select(groups["state_abbr"], groups["county_name"], k["county_key"].isNotNull().alias("matched"),
                     k["county_key"], groups["n"])

@@ -21,12 +21,16 @@ from lendscope.functions.columns import state_postal
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` only after checking it has at most ``max_rows`` rows.
 
-    The check stops reading after ``max_rows + 1`` rows. Above the bound the
-    plain DataFrame is returned and the adaptive planner chooses the join."""
-    n = df.limit(max_rows + 1).count()
+    ``bound`` is a table known to have at least as many rows as ``df`` (the
+    raw panel bounds the lender directory built from it); counting a stored
+    table is answered from file footers, so the check costs no pass over
+    data. Without ``bound`` the check reads at most ``max_rows + 1`` rows of
+    ``df``. Above the limit the plain DataFrame is returned and the adaptive
+    planner chooses the join."""
+    n = (bound if bound is not None else df.limit(max_rows + 1)).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -66,7 +70,8 @@ def lender_names(panel: DataFrame) -> DataFrame:
     return latest_lender_rows(panel).select("respondent_id", "agency_code", "respondent_name")
 
 
-def attach_lender(apps: DataFrame, lenders: DataFrame, match_state: bool = True) -> DataFrame:
+def attach_lender(apps: DataFrame, lenders: DataFrame, match_state: bool = True,
+                  bound: DataFrame | None = None) -> DataFrame:
     """Inner join of applications to a lender directory.
 
     With ``match_state`` the property state (``state_abbr``, a postal code)
@@ -74,13 +79,14 @@ def attach_lender(apps: DataFrame, lenders: DataFrame, match_state: bool = True)
     :func:`consolidate_panels`; otherwise the join is on (id, agency) and
     ``lenders`` the output of :func:`latest_lender_rows`. Either way each
     application matches at most one directory row. The directory is
-    broadcast only after its size is checked."""
+    broadcast only after its size is checked, against ``bound`` (the panel
+    it was built from) when given."""
     d = lenders.withColumnRenamed("respondent_state", "_lender_state")
     keys = ["respondent_id", "agency_code"]
     cond = [apps[k] == d[k] for k in keys]
     if match_state:
         cond.append(apps["state_abbr"] == d["_lender_state"])
-    joined = apps.join(sized_broadcast(d), cond, "inner")
+    joined = apps.join(sized_broadcast(d, bound=bound), cond, "inner")
     return joined.select(apps["*"], *[d[c] for c in d.columns if c not in keys])
 
 
@@ -89,7 +95,7 @@ def attach_lender_by_id(apps: DataFrame, panel: DataFrame) -> DataFrame:
     id, ignoring agency and state: one output row per matching panel row."""
     p = panel.select("respondent_id", "panel_year", F.col("agency_code").alias("panel_agency_code"),
                      "respondent_name")
-    return apps.join(sized_broadcast(p), "respondent_id", "inner")
+    return apps.join(sized_broadcast(p, bound=panel), "respondent_id", "inner")
 
 
 def unattributed_reasons(apps: DataFrame, panel: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def unattributed_reasons(apps: DataFrame, panel: DataFrame) -> DataFrame:
     every reason."""
     states = (panel.groupBy("respondent_id", "agency_code")
                    .agg(F.collect_set(_trimmed("respondent_state")).alias("_states")))
-    j = apps.join(sized_broadcast(states), ["respondent_id", "agency_code"], "left")
+    j = apps.join(sized_broadcast(states, bound=panel), ["respondent_id", "agency_code"], "left")
     reason = (F.when(F.col("state_abbr").isNull(), "no_state")
                .when(F.col("_states").isNull(), "unknown_lender")
                .when(~F.array_contains("_states", F.col("state_abbr")), "other_state")
@@ -131,7 +137,7 @@ def panel_overlap(panel: DataFrame, base_year: int = 2017) -> DataFrame:
     ids = panel.select("panel_year", "respondent_id").distinct()
     base = ids.filter(F.col("panel_year") == base_year).select(
         "respondent_id", F.lit(True).alias("_in_base"))
-    j = ids.join(sized_broadcast(base), "respondent_id", "left")
+    j = ids.join(sized_broadcast(base, bound=panel), "respondent_id", "left")
     return (j.groupBy("panel_year")
              .agg(F.count(F.lit(1)).alias("n_ids"), F.count_if(F.col("_in_base")).alias("shared"))
              .withColumn("change", 1 - F.col("shared") / F.col("n_ids")))

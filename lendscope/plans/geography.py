@@ -42,8 +42,9 @@ def export_geography(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _labelled_and_keys(spark: SparkSession, data_dir: str, *columns: str):
     apps = tables.labelled(spark, data_dir, "state_abbr", "county_name", *columns)
-    keys = geography.county_keys(tables.counties(spark, data_dir), tables.states(spark, data_dir))
-    return apps, keys
+    counties = tables.counties(spark, data_dir)
+    keys = geography.county_keys(counties, tables.states(spark, data_dir))
+    return apps, keys, counties
 
 
 COUNTY_MATCH_AUDIT_SQL = """
@@ -63,17 +64,17 @@ def county_match_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     and the unmatched counts per state name and county name as CSV; returns
     the per-(state, county name) audit."""
     out_dir = out_dir or run_dir(spark, "county_match")
-    apps, keys = _labelled_and_keys(spark, data_dir, "as_of_year", "state_name")
+    apps, keys, bound = _labelled_and_keys(spark, data_dir, "as_of_year", "state_name")
     counties = geography.join_county_state(
         geography.clean_geography(tables.counties(spark, data_dir), "county"),
         geography.clean_geography(tables.states(spark, data_dir), "state"), with_wkt=False)
-    matched = geography.attach_geography(apps, keys).join(
+    matched = geography.attach_geography(apps, keys, bound).join(
         F.broadcast(counties.drop("county_name", "state_abbr", "state_name")), "county_key")
     write_json(matched, f"{out_dir}/matched")
-    unmatched = (geography.unmatched_geography(apps, keys)
+    unmatched = (geography.unmatched_geography(apps, keys, bound)
                  .groupBy("state_name", "county_name").agg(F.count(F.lit(1)).alias("n")))
     write_csv(unmatched, f"{out_dir}/unmatched")
-    return geography.match_audit(apps, keys)
+    return geography.match_audit(apps, keys, bound)
 
 
 UNMATCHED_GEOGRAPHY_SQL = """
@@ -87,8 +88,8 @@ SELECT * FROM d WHERE NOT EXISTS (
 
 def unmatched_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled applications that match no county by name and state."""
-    apps, keys = _labelled_and_keys(spark, data_dir, "as_of_year", "state_name")
-    return geography.unmatched_geography(apps, keys).select(
+    apps, keys, bound = _labelled_and_keys(spark, data_dir, "as_of_year", "state_name")
+    return geography.unmatched_geography(apps, keys, bound).select(
         "record_id", "as_of_year", "state_name", "state_abbr", "county_name")
 
 

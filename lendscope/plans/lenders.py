@@ -46,8 +46,9 @@ def attributed_applications(spark: SparkSession, data_dir: str, *columns: str) -
     id, agency and property state."""
     cols = {"as_of_year", "respondent_id", "agency_code", "state_code", *columns}
     apps = lenders.applications_with_postal_state(tables.applications(spark, data_dir, *sorted(cols)))
-    directory = lenders.consolidate_panels(tables.panel(spark, data_dir))
-    return lenders.attach_lender(apps.filter(F.col("state_abbr").isNotNull()), directory)
+    panel = tables.panel(spark, data_dir)
+    return lenders.attach_lender(apps.filter(F.col("state_abbr").isNotNull()), lenders.consolidate_panels(panel),
+                                 bound=panel)
 
 
 def lender_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,8 +83,8 @@ def attach_lender_any_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications attached by (id, agency) alone to the lender's latest
     panel row, keeping loans made outside the lender's state."""
     apps = tables.applications(spark, data_dir, "respondent_id", "agency_code")
-    latest = lenders.latest_lender_rows(tables.panel(spark, data_dir))
-    return lenders.attach_lender(apps, latest, match_state=False).select(
+    panel = tables.panel(spark, data_dir)
+    return lenders.attach_lender(apps, lenders.latest_lender_rows(panel), match_state=False, bound=panel).select(
         "record_id", "respondent_id", "agency_code", "respondent_name",
         F.col("_lender_state").alias("respondent_state"))
 
@@ -137,7 +138,7 @@ def training_table(apps: DataFrame, panel: DataFrame) -> DataFrame:
                 .withColumn("state_abbr", state_postal("state_code"))
                 .dropna(subset=["label", "loan_amount", "applicant_income", "state_abbr", "applicant_sex",
                                 "applicant_race_1", "applicant_ethnicity"]))
-    attached = lenders.attach_lender(rows, lenders.consolidate_panels(panel))
+    attached = lenders.attach_lender(rows, lenders.consolidate_panels(panel), bound=panel)
     return attached.select("record_id", "respondent_id", "agency_code", "respondent_name", "loan_amount",
                            "applicant_income", "state_abbr", "as_of_year", "applicant_sex", "applicant_race_1",
                            "applicant_ethnicity", "label")
