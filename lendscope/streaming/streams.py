@@ -8,11 +8,10 @@ it. ``run_available`` processes what has arrived and stops, which suits
 scheduled runs; the same queries run continuously with a processing-time
 trigger.
 
-Deduplication state: applications are de-duplicated on ``record_id`` for
-the whole stream (a repeat in a later file counts once), which keeps one
-key per application in the state store; at scale use the RocksDB state
-store provider. Requests are de-duplicated within an event-time watermark
-on ``received_at``, so their state stays bounded.
+Deduplication state: applications and requests are de-duplicated on their
+key for the whole stream (a repeat in a later file counts once, however
+late), which keeps one key per record in the state store; at scale use the
+RocksDB state store provider, which keeps that state on local disk.
 """
 
 from __future__ import annotations
@@ -67,16 +66,15 @@ def stream_denial_rates(spark: SparkSession, source: str, checkpoint: str, sink:
         "as_of_year", "state_code", "approved", "denied", "total", "denial_rate")
 
 
-def _distinct_requests(requests: DataFrame, lateness: str) -> DataFrame:
-    return requests.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["applicant_id"])
+def _distinct_requests(requests: DataFrame) -> DataFrame:
+    return requests.dropDuplicates(["applicant_id"])
 
 
-def stream_request_validation(spark: SparkSession, source: str, checkpoint: str, sink: str, schema,
-                              lateness: str = "7 days") -> DataFrame:
+def stream_request_validation(spark: SparkSession, source: str, checkpoint: str, sink: str, schema) -> DataFrame:
     """Validate requests as they arrive: valid ones go to the scoring input,
     invalid ones to a quarantine table with their errors. Returns both,
     read back."""
-    checked = validate_applicants(_distinct_requests(read_file_stream(spark, source, schema), lateness))
+    checked = validate_applicants(_distinct_requests(read_file_stream(spark, source, schema)))
     out = checked.select("applicant_id", "valid", "errors", F.col("state_fips").alias("state_code"), "income",
                          "loan_amount", "received_at")
 
@@ -93,13 +91,13 @@ def stream_request_validation(spark: SparkSession, source: str, checkpoint: str,
 
 
 def stream_recommendations(spark: SparkSession, source: str, checkpoint: str, sink: str, schema, model,
-                           grid, top: int = 5, lateness: str = "7 days") -> DataFrame:
+                           grid, top: int = 5) -> DataFrame:
     """Answer each arriving valid request with its ``top`` lenders.
 
     The model and grid are loaded once by the caller and reused by every
     batch; a request's grid rows all stem from its own row, so ranking
     within a batch is complete."""
-    reqs = valid_requests_in_thousands(_distinct_requests(read_file_stream(spark, source, schema), lateness))
+    reqs = valid_requests_in_thousands(_distinct_requests(read_file_stream(spark, source, schema)))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         pairs = recommend.scoring_features(recommend.expand_applicants(batch, grid))
