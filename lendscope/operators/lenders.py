@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import state_postal
 
-# Most lender keys a directory may have and still be broadcast to every
-# task. A real panel lists some tens of thousands of lenders; beyond this
-# bound the join is left to the adaptive planner (sort-merge with skewed
-# partitions split), which needs no size guarantee.
-BROADCAST_MAX_ROWS = 2_000_000
+# Most rows a dimension may have and still be broadcast to every task: at
+# about 100 bytes a row, some 100 MB. A yearly panel lists some thousands
+# of lenders; beyond this bound the join is left to the adaptive planner
+# (sort-merge with skewed partitions split), which needs no size guarantee.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:

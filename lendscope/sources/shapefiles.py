@@ -148,7 +148,7 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     n = max(1, paths.count())
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cloudpickle.register_pickle_by_value(sys.modules["lendscope.sources.zipped"])
-    return paths.repartition(n, "path").mapInArrow(decode_shapefiles, SHAPE_SCHEMA)
+    return paths.repartitionByRange(n, "path").mapInArrow(decode_shapefiles, SHAPE_SCHEMA)
 
 
 def shapefile_table(records: DataFrame, fields: Sequence[str]) -> DataFrame:

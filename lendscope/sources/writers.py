@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
@@ -37,15 +38,19 @@ def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> str:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet",
+                      key: Sequence[str] | None = None, buckets: int = 64, replace_all: bool = False) -> str:
     """Store a table split into one folder per value of ``by``.
 
-    Rows are first clustered by the partition columns so each task writes
-    few files; dynamic partition overwrite replaces only the partitions
-    present in ``df``.
-    """
-    (df.repartition(*by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+    Rows are clustered by the partition columns plus a hash bucket of
+    ``key`` (default: all columns), so each folder is written by up to
+    ``buckets`` tasks: a large year, or an agency holding a third of all
+    rows, never funnels through one task, and adaptive execution merges
+    buckets that turn out small. ``replace_all`` replaces the whole stored
+    table; otherwise only the partitions present in ``df`` are replaced."""
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in (key or df.columns)]), F.lit(buckets))
+    (df.repartition(*[F.col(c) for c in by], bucket).write.mode("overwrite")
+       .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
        .partitionBy(*by).format(fmt).save(path))
     return path
 

@@ -74,7 +74,7 @@ def read_zip_lines(spark: SparkSession, folder: str) -> DataFrame:
     # Ship this module's functions by value, so executors need not have the
     # package installed to decode archives.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return paths.repartition(n, "path").mapInArrow(archive_lines, LINE_SCHEMA)
+    return paths.repartitionByRange(n, "path").mapInArrow(archive_lines, LINE_SCHEMA)
 
 
 def read_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:

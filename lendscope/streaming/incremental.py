@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lendscope.functions.columns import digits_int
 from lendscope.sources.tables import distinct_records
+from lendscope.sources.writers import write_partitioned
 
 RELEASE_COLUMNS = ("record_id", "as_of_year", "respondent_id", "agency_code", "action_taken", "loan_amount_000s",
                    "applicant_income_000s")
@@ -76,8 +77,7 @@ def merge_release(spark: SparkSession, batch: DataFrame, target: str, delivery:
     else:
         merged = rows.select(*RELEASE_COLUMNS)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    (spark.read.parquet(f"{staging}/merged").repartition("as_of_year").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_year").parquet(f"{target}/data"))
+    write_partitioned(spark.read.parquet(f"{staging}/merged"), f"{target}/data", ["as_of_year"], key=["record_id"])
     _record_merge(spark, target, delivery, 0)
 
 
