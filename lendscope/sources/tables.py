@@ -35,9 +35,19 @@ def distinct_records(df: DataFrame, *columns: str, key: str = "record_id") -> Da
     row per key. Projecting first keeps the shuffle narrow, and ``distinct``
     plans as a hash aggregate with map-side combining (``dropDuplicates``
     would need ``first`` buffers and a sort-based aggregate).
+
+    When the session sets ``lendscope.input.distinct`` to true (the inputs
+    are curated tables, already one row per key), the projection is
+    returned as is and the shuffle is skipped.
     """
     cols = [key, *[c for c in columns if c != key]] if columns else df.columns
-    return df.select(*cols).distinct()
+    projected = df.select(*cols)
+    if df.sparkSession.conf.get(DISTINCT_INPUT_CONF, "false").lower() == "true":
+        return projected
+    return projected.distinct()
+
+
+DISTINCT_INPUT_CONF = "lendscope.input.distinct"
 
 
 def applications(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
