@@ -172,6 +172,19 @@ def lender_denial_rates(apps: DataFrame) -> DataFrame:
     return denial_rate(apps, ["respondent_id", "agency_code", "as_of_year"], policy="decided")
 
 
+def lender_market_share(apps: DataFrame) -> DataFrame:
+    """Each lender's share of the decided applications of a (year, known
+    state), with its own denial rate there. Counts are partial aggregates;
+    the share divides by a window total over the lenders of one
+    (year, state), a group bounded by the number of lenders."""
+    rows = apps.withColumn("state_abbr", state_postal("state_code")).filter(F.col("state_abbr").isNotNull())
+    per_lender = denial_rate(rows, ["as_of_year", "state_abbr", "respondent_id", "agency_code"], policy="decided")
+    market = Window.partitionBy("as_of_year", "state_abbr")
+    return per_lender.select("as_of_year", "state_abbr", "respondent_id", "agency_code",
+                             F.col("total").alias("n"), (F.col("total") / F.sum("total").over(market)).alias("share"),
+                             "denial_rate")
+
+
 def income_band_denial(apps: DataFrame, cuts: Sequence[int], policy: str = "with_preapproval") -> DataFrame:
     """Rate per (year, income band) with given cuts; ``lower_cut`` is the
     band's inclusive lower bound (NULL for the lowest band)."""

@@ -207,6 +207,29 @@ def lender_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "respondent_id", "agency_code", "as_of_year", "approved", "denied", "total", "denial_rate")
 
 
+LENDER_MARKET_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT record_id, as_of_year, respondent_id, agency_code, action_taken, state_code
+           FROM loan_applications WHERE action_taken IN (1, 2, 3)),
+s AS (SELECT d.*, st.stusps AS state_abbr FROM d JOIN state_shapes st
+        ON st.statefp = CASE WHEN regexp_full_match(trim(state_code), '[0-9]{1,2}')
+                             THEN lpad(trim(state_code), 2, '0') END),
+g AS (SELECT as_of_year, state_abbr, respondent_id, agency_code, count(*)::BIGINT AS n,
+             (count(*) FILTER (WHERE action_taken = 3))::DOUBLE / count(*) AS denial_rate
+      FROM s GROUP BY ALL)
+SELECT as_of_year, state_abbr, respondent_id, agency_code, n,
+       n::DOUBLE / sum(n) OVER (PARTITION BY as_of_year, state_abbr) AS share, denial_rate
+FROM g
+"""
+
+
+def lender_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lender's share of decided applications per year and state, with
+    its denial rate there: how much one lender drives a state's rate."""
+    apps = tables.applications(spark, data_dir, "as_of_year", "respondent_id", "agency_code", "action_taken",
+                               "state_code")
+    return rates.lender_market_share(apps)
+
+
 def income_decile_denial(spark: SparkSession, data_dir: str, relative_error: float = 0.0001) -> DataFrame:
     """Rate per (year, income decile) with cuts from approximate quantiles.
 
