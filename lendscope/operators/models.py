@@ -80,19 +80,24 @@ def positive_probability(predictions: DataFrame, col: str = "probability") -> Da
     return predictions.withColumn("p_approved", arr[1]).withColumn("p_denied", arr[0])
 
 
-def coefficient_table(spark: SparkSession, model: PipelineModel, names: Sequence[str]) -> DataFrame:
-    """Weights of a fitted linear model by feature name, plus its intercept.
-    The model's coefficient vector is small (one entry per feature slot)."""
-    m = model.stages[-1]
+def _last_stage(model):
+    return model.stages[-1] if isinstance(model, PipelineModel) else model
+
+
+def coefficient_table(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
+    """Weights of a fitted linear model (or a pipeline ending in one) by
+    feature name, plus its intercept. The coefficient vector is small: one
+    entry per feature slot."""
+    m = _last_stage(model)
     rows = [(n, float(w)) for n, w in zip(names, m.coefficients.toArray())]
     rows.append(("(intercept)", float(m.intercept)))
     return spark.createDataFrame(rows, "feature_name string, coefficient double")
 
 
-def naive_bayes_table(spark: SparkSession, model: PipelineModel, names: Sequence[str]) -> DataFrame:
-    """Log prior and log feature weights of a fitted naive Bayes model, one
-    row per (label, feature)."""
-    m = model.stages[-1]
+def naive_bayes_table(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
+    """Log prior and log feature weights of a fitted naive Bayes model (or a
+    pipeline ending in one), one row per (label, feature)."""
+    m = _last_stage(model)
     pi = m.pi.toArray()
     theta = m.theta.toArray()
     # Class c of the fitted model is label value c (0 denied, 1 approved).

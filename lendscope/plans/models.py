@@ -14,11 +14,8 @@ from lendscope.functions.columns import digits_int, state_fips, state_postal
 from lendscope.operators import evaluation, features, models, sampling
 from lendscope.operators.clean import filter_model_range
 from lendscope.plans.cleaning import SQL_AMOUNT, SQL_STATE
-from lendscope.plans.lenders import TRAINING_FIELDS, training_table
-from lendscope.operators.lenders import lender_names, top_by_count
 from lendscope.session import run_dir
 from lendscope.sources import tables
-from lendscope.sources.writers import write_report
 
 MODEL_INPUT = ("as_of_year", "action_taken", "loan_amount_000s", "applicant_income_000s", "state_code",
                "applicant_sex", "applicant_race_1", "applicant_ethnicity", "agency_code", "respondent_id")
@@ -117,9 +114,7 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on the full features: its log
     prior and log feature weights per (label, feature)."""
     assembled, names = _assembled(spark, data_dir)
-    nb = models.naive_bayes(1.0).fit(assembled)
-    holder = type("Fitted", (), {"stages": [nb]})
-    return models.naive_bayes_table(spark, holder, names)
+    return models.naive_bayes_table(spark, models.naive_bayes(1.0).fit(assembled), names)
 
 
 def compare_rows(spark: SparkSession, data_dir: str) -> DataFrame:

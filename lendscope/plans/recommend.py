@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import hashlib
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lendscope.operators import models, recommend, sampling
@@ -76,7 +76,7 @@ def load_approval_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     try:
         grid = spark.read.parquet(f"{model_dir}/grid")
         model = models.load_model(f"{model_dir}/model")
-    except (AnalysisException, Exception):
+    except (AnalysisException, OSError, Py4JJavaError):
         grid = train_lender_approval_model(spark, data_dir, model_dir)
         model = models.load_model(f"{model_dir}/model")
     return model, recommend.grid_rows(grid)

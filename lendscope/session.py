@@ -50,9 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
         return out.rstrip("/")
     ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not ckpt:
-        ckpt = tempfile.mkdtemp(prefix="lendscope-")
-        spark.sparkContext.setCheckpointDir(ckpt)
-        conf.set("spark.checkpoint.dir", ckpt)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
+        ckpt = spark.sparkContext.getCheckpointDir()
     return ckpt.rstrip("/")
 
 

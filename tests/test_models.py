@@ -9,7 +9,6 @@ import random
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from conftest import data_root
 from lendscope.operators import evaluation, features, models, sampling
