@@ -30,10 +30,12 @@ def clean_amounts(df: DataFrame, cols: Sequence[str] = ("loan_amount_000s", "app
     """Type amount columns as integers from their trimmed digit text.
 
     ``on_invalid="drop"`` removes rows where any of ``cols`` is not a valid
-    number; ``"null"`` keeps them with NULL."""
+    number; ``"null"`` keeps them with NULL; ``"fill"`` substitutes -1 (a
+    marker that must never reach a model needing non-negative features)."""
     out = df
     for c in cols:
-        out = out.withColumn(c, digits_int(c))
+        value = digits_int(c)
+        out = out.withColumn(c, F.coalesce(value, F.lit(-1)) if on_invalid == "fill" else value)
     if on_invalid == "drop":
         out = out.dropna(subset=list(cols))
     return out
@@ -144,12 +146,22 @@ def assign_income_band(df: DataFrame, cuts: Sequence[int] = FIXED_INCOME_CUTS,
     return df.withColumn("band", band_of(F.col(col), cuts))
 
 
-def decode_codes(df: DataFrame, fields: dict[str, dict]) -> DataFrame:
-    """Replace each code column by its label; unknown codes pass through as text."""
+# Codes that stand in for a missing value when decoding: a missing race
+# reads as 'Not applicable' (7), a missing ethnicity likewise (4).
+MISSING_CODES = {"applicant_race_1": 7, "applicant_ethnicity": 4}
+
+
+def decode_codes(df: DataFrame, fields: dict[str, dict], missing: dict[str, int] | None = None) -> DataFrame:
+    """Replace each code column by its label. Unknown codes pass through as
+    text; a missing code takes the label of ``missing[column]`` when given
+    (default :data:`MISSING_CODES`), else stays NULL."""
+    missing = MISSING_CODES if missing is None else missing
     out = df
     for c, book in fields.items():
-        out = out.withColumn(c, F.coalesce(F.try_element_at(literal_map(book), F.col(c)),
-                                           F.col(c).cast("string")))
+        code = F.col(c)
+        if c in missing:
+            code = F.coalesce(code, F.lit(missing[c]))
+        out = out.withColumn(c, F.coalesce(F.try_element_at(literal_map(book), code), code.cast("string")))
     return out
 
 
