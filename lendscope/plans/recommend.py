@@ -101,6 +101,59 @@ FROM v CROSS JOIN grid g
 """
 
 
+# Reference SQL for scoring: the multinomial naive Bayes model in closed form
+# (smoothing 1) from the training table, applied to every valid request and
+# grid row. A category never seen in training adds nothing. Summation
+# order differs from the model's, so results agree to about 1e-10.
+_CATEGORY_TEXT = {"state_abbr": "state_abbr", "as_of_year": "as_of_year::VARCHAR",
+                  "applicant_sex": "applicant_sex::VARCHAR", "applicant_race_1": "applicant_race_1::VARCHAR",
+                  "applicant_ethnicity": "applicant_ethnicity::VARCHAR", "agency_code": "agency_code::VARCHAR",
+                  "respondent_id": "respondent_id"}
+
+SCORE_APPLICANTS_SQL = f"""
+WITH t AS ({BUILD_TRAINING_TABLE_SQL}),
+grid AS ({TRAIN_LENDER_APPROVAL_MODEL_SQL}),
+cls AS (SELECT * FROM (VALUES (0), (1)) c(label)),
+cats AS ({" UNION ALL ".join(f"SELECT '{c}' AS col, {e} AS value, label FROM t" for c, e in _CATEGORY_TEXT.items())}),
+vocab AS (SELECT DISTINCT col, value FROM cats),
+dims AS (SELECT 2 + count(*) AS dd FROM vocab),
+cnt AS (SELECT v.col, v.value, c.label, coalesce(k.s, 0) AS s
+        FROM vocab v CROSS JOIN cls c
+        LEFT JOIN (SELECT col, value, label, count(*) AS s FROM cats GROUP BY ALL) k
+          ON k.col = v.col AND k.value = v.value AND k.label = c.label),
+tot AS (SELECT c.label, coalesce(count(t.label), 0) AS n_c, coalesce(sum(t.loan_amount), 0) AS s_amt,
+               coalesce(sum(t.applicant_income), 0) AS s_inc
+        FROM cls c LEFT JOIN t ON t.label = c.label GROUP BY c.label),
+base AS (SELECT label, ln((n_c + 1.0) / ((SELECT count(*) FROM t) + 2.0)) AS prior,
+                ln((s_amt + 1.0) / (s_amt + s_inc + {len(_CATEGORY_TEXT)} * n_c + dd)) AS th_amt,
+                ln((s_inc + 1.0) / (s_amt + s_inc + {len(_CATEGORY_TEXT)} * n_c + dd)) AS th_inc,
+                s_amt + s_inc + {len(_CATEGORY_TEXT)} * n_c + dd AS denom
+         FROM tot, dims),
+w AS (SELECT cnt.col, cnt.value, cnt.label, ln((cnt.s + 1.0) / base.denom) AS theta
+      FROM cnt JOIN base USING (label)),
+r AS (SELECT DISTINCT applicant_id, {SQL_STATE.format(c='state_code')} AS state_code, income, loan_amount,
+             applicant_sex, applicant_race_1, applicant_ethnicity FROM applicant_requests),
+v AS (SELECT r.*, s.stusps AS state_abbr FROM r JOIN state_shapes s ON s.statefp = r.state_code AND s.region <> '9'
+      WHERE income > 0 AND loan_amount > 0 AND applicant_sex IN (1, 2) AND applicant_race_1 IN (1, 2, 3, 4, 5)
+        AND applicant_ethnicity IN (1, 2)),
+p AS (SELECT v.applicant_id, v.state_abbr, v.income / 1000.0 AS inc, v.loan_amount / 1000.0 AS amt,
+             v.applicant_sex, v.applicant_race_1, v.applicant_ethnicity,
+             g.respondent_id, g.agency_code, g.as_of_year
+      FROM v CROSS JOIN grid g),
+scored AS (
+  SELECT p.applicant_id, p.respondent_id, p.agency_code, p.as_of_year, b.label,
+         b.prior + p.amt * b.th_amt + p.inc * b.th_inc
+         {" ".join(f"+ coalesce(w{i}.theta, 0)" for i in range(len(_CATEGORY_TEXT)))} AS joint
+  FROM p CROSS JOIN base b
+  {" ".join(f"LEFT JOIN w w{i} ON w{i}.label = b.label AND w{i}.col = '{c}' AND w{i}.value = p.{e}"
+            for i, (c, e) in enumerate(_CATEGORY_TEXT.items()))})
+SELECT applicant_id, respondent_id, agency_code, as_of_year,
+       1.0 / (1.0 + exp(max(joint) FILTER (WHERE label = 0) - max(joint) FILTER (WHERE label = 1))) AS p_approved,
+       1.0 / (1.0 + exp(max(joint) FILTER (WHERE label = 1) - max(joint) FILTER (WHERE label = 0))) AS p_denied
+FROM scored GROUP BY applicant_id, respondent_id, agency_code, as_of_year
+"""
+
+
 def expand_applicants(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every valid request paired with every lender-year row of the grid."""
     _, grid = load_approval_model(spark, data_dir, model_dir)
