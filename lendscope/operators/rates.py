@@ -21,12 +21,14 @@ from lendscope.functions.columns import (
 )
 
 
-def _rate_aggs(policy: str) -> list[Column]:
+def rate_counts(policy: str) -> list[Column]:
+    """Aggregate expressions counting approved and denied rows of a policy."""
     return [F.count_if(is_approved(policy)).alias("approved"),
             F.count_if(is_denied(policy)).alias("denied")]
 
 
-def _with_totals(df: DataFrame) -> DataFrame:
+def with_totals(df: DataFrame) -> DataFrame:
+    """Adds ``total`` and ``denial_rate`` to approved/denied counts."""
     return (df.withColumn("total", F.col("approved") + F.col("denied"))
               .withColumn("denial_rate", rate("denied", "total")))
 
@@ -42,7 +44,7 @@ def denial_rate(df: DataFrame, by: Sequence[str | Column], policy: str = "decide
     rows = df.filter(is_decided(policy))
     if cohort:
         rows = rows.filter(cohort_condition(cohort))
-    return _with_totals(rows.groupBy(*by).agg(*_rate_aggs(policy)))
+    return with_totals(rows.groupBy(*by).agg(*rate_counts(policy)))
 
 
 GRAINS = {
@@ -67,13 +69,13 @@ def denial_rate_grains(apps: DataFrame, policy: str = "decided", cohort: str = "
                 .select("as_of_year", state_fips("state_code").alias("state_code"),
                         "applicant_race_1", "applicant_ethnicity", "action_taken"))
     sets = [[F.col(c) for c in cols] for cols in grains.values()]
-    agg = rows.groupingSets(sets, *dims).agg(*_rate_aggs(policy), F.grouping_id().alias("_gid"))
+    agg = rows.groupingSets(sets, *dims).agg(*rate_counts(policy), F.grouping_id().alias("_gid"))
     # grouping_id sets bit (n-1-i) when dims[i] is rolled up.
     names = F.lit(None).cast("string")
     for name, cols in grains.items():
         gid = sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in cols)
         names = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(names)
-    return _with_totals(agg.withColumn("grain", names).drop("_gid")).select(
+    return with_totals(agg.withColumn("grain", names).drop("_gid")).select(
         "grain", *dims, "approved", "denied", "total", "denial_rate")
 
 
@@ -107,7 +109,7 @@ def demographic_denial(apps: DataFrame, cuts: Sequence[int] = FIXED_INCOME_CUTS)
                         )).alias("fc"))
                 .select("as_of_year", "action_taken", "fc.field", "fc.category")
                 .filter(F.col("category").isNotNull()))
-    out = _with_totals(rows.groupBy("field", "as_of_year", "category").agg(*_rate_aggs(policy)))
+    out = with_totals(rows.groupBy("field", "as_of_year", "category").agg(*rate_counts(policy)))
     return out.select("field", "as_of_year", F.col("category").cast("int").alias("category"),
                       "approved", "denied", "total", "denial_rate")
 

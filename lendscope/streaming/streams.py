@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope.functions.columns import cohort_condition, is_decided, state_fips
 from lendscope.operators import recommend
 from lendscope.operators.clean import valid_requests_in_thousands, validate_applicants
-from lendscope.operators.rates import _rate_aggs, _with_totals
+from lendscope.operators.rates import rate_counts, with_totals
 
 APPLICATION_STREAM_COLUMNS = ("record_id", "as_of_year", "state_code", "applicant_race_1", "applicant_ethnicity",
                               "action_taken")
@@ -49,7 +49,7 @@ def denial_rate_stream(apps: DataFrame) -> DataFrame:
     rows = (apps.select(*APPLICATION_STREAM_COLUMNS).dropDuplicates(["record_id"])
                 .filter(is_decided("decided") & cohort_condition("rates"))
                 .withColumn("state_code", state_fips("state_code")))
-    return rows.groupBy("as_of_year", "state_code").agg(*_rate_aggs("decided"))
+    return rows.groupBy("as_of_year", "state_code").agg(*rate_counts("decided"))
 
 
 def stream_denial_rates(spark: SparkSession, source: str, checkpoint: str, sink: str, schema) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_denial_rates(spark: SparkSession, source: str, checkpoint: str, sink:
     agg = denial_rate_stream(read_file_stream(spark, source, schema))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _with_totals(batch).write.mode("overwrite").parquet(f"{sink}/report")
+        with_totals(batch).write.mode("overwrite").parquet(f"{sink}/report")
 
     run_available(agg.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
     return spark.read.parquet(f"{sink}/report").select(
