@@ -96,6 +96,23 @@ def applications_per_county(apps: DataFrame, counties: DataFrame) -> DataFrame:
              .select("county_key", "county_name", F.coalesce("n", F.lit(0)).alias("n")))
 
 
+def county_code_forms(apps: DataFrame, counties: DataFrame) -> DataFrame:
+    """Applications per (year, raw county code form, key known to the
+    geography). Rows are first counted per (year, form, key), then the
+    bounded county list is joined to those groups."""
+    raw = F.trim(F.col("county_code"))
+    form = (F.when(F.col("county_code").isNull() | raw.isin("", "NA"), "missing")
+             .when(raw.rlike("^[0-9]{3}$"), "padded")
+             .when(raw.rlike("^[0-9]{1,2}$"), "unpadded")
+             .otherwise("other"))
+    groups = (apps.select("as_of_year", form.alias("code_form"), application_county_key().alias("county_key"))
+                  .groupBy("as_of_year", "code_form", "county_key").agg(F.count(F.lit(1)).alias("n")))
+    keys = counties.select(F.col("geoid").alias("county_key"), F.lit(True).alias("_known"))
+    j = groups.join(sized_broadcast(keys, bound=counties), "county_key", "left")
+    return (j.groupBy("as_of_year", "code_form", F.coalesce("_known", F.lit(False)).alias("in_geography"))
+             .agg(F.sum("n").alias("n")))
+
+
 def county_counts(counties: DataFrame, states: DataFrame) -> DataFrame:
     """Counties per state name and per census region, from one aggregate."""
     j = counties.select("statefp").join(F.broadcast(states.select("statefp", "name", "region")), "statefp")

@@ -109,6 +109,30 @@ def applications_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.applications_per_county(apps, tables.counties(spark, data_dir))
 
 
+COUNTY_CODE_FORMS_SQL = f"""
+WITH d AS (SELECT DISTINCT record_id, as_of_year, state_code, county_code FROM loan_applications),
+f AS (SELECT as_of_year,
+             CASE WHEN county_code IS NULL OR trim(county_code) IN ('', 'NA') THEN 'missing'
+                  WHEN regexp_full_match(trim(county_code), '[0-9]{{3}}') THEN 'padded'
+                  WHEN regexp_full_match(trim(county_code), '[0-9]{{1,2}}') THEN 'unpadded'
+                  ELSE 'other' END AS code_form,
+             ({SQL_STATE.format(c='state_code')}) || ({SQL_COUNTY.format(c='county_code')}) AS k
+      FROM d)
+SELECT as_of_year, code_form, k IN (SELECT geoid FROM county_shapes) AND k IS NOT NULL AS in_geography,
+       count(*)::BIGINT AS n
+FROM f GROUP BY ALL
+"""
+
+
+def county_code_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, applications by the form of their raw county code
+    (padded, unpadded, missing, other) and whether their five-digit county
+    key exists in the geography: the size of the county-join loss, found
+    before matching. Keys are checked against the (bounded) county list."""
+    apps = tables.applications(spark, data_dir, "as_of_year", "state_code", "county_code")
+    return geography.county_code_forms(apps, tables.counties(spark, data_dir))
+
+
 COUNTY_COUNTS_SQL = """
 SELECT 'state' AS level, s.name AS group_name, count(*)::BIGINT AS n
 FROM county_shapes c JOIN state_shapes s USING (statefp) GROUP BY s.name
