@@ -34,6 +34,37 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Copies of the small side in a salted join: a key holding a third of the
+# large side is spread over this many tasks.
+SALT_BUCKETS = 32
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, on, how: str = "inner", bound: DataFrame | None = None,
+                   max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join a large table to a smaller one without letting a hot key
+    concentrate in one task.
+
+    ``on`` is a list of shared column names or a function of (big, small)
+    returning join conditions. When the small side is proven small (see
+    :func:`sized_broadcast`) it is broadcast and the large side is never
+    shuffled. Otherwise the join is salted: each large-side row gets a
+    bucket from a hash of its columns, the small side is replicated once
+    per bucket, and the join key includes the bucket, so every key,
+    however hot, is split over ``salt_buckets`` tasks. Inner, left and
+    anti joins keep their meaning, since each large row still meets one full
+    copy of the small side."""
+    n = (bound if bound is not None else small.limit(max_rows + 1)).count()
+    if n <= max_rows:
+        s = F.broadcast(small)
+        return big.join(s, on if isinstance(on, list) else on(big, s), how)
+    b = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)).cast("int"))
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    if isinstance(on, list):
+        return b.join(s, [*on, "_salt"], how).drop("_salt")
+    joined = b.join(s, [*on(b, s), b["_salt"] == s["_salt"]], how)
+    return joined.drop(b["_salt"]).drop(s["_salt"]) if how not in ("left_anti", "left_semi") else joined.drop("_salt")
+
+
 def _trimmed(c: str) -> Column:
     return F.trim(F.col(c))
 
@@ -71,7 +102,7 @@ def lender_names(panel: DataFrame) -> DataFrame:
 
 
 def attach_lender(apps: DataFrame, lenders: DataFrame, match_state: bool = True,
-                  bound: DataFrame | None = None) -> DataFrame:
+                  bound: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Inner join of applications to a lender directory.
 
     With ``match_state`` the property state (``state_abbr``, a postal code)
@@ -79,26 +110,31 @@ def attach_lender(apps: DataFrame, lenders: DataFrame, match_state: bool = True,
     :func:`consolidate_panels`; otherwise the join is on (id, agency) and
     ``lenders`` the output of :func:`latest_lender_rows`. Either way each
     application matches at most one directory row. The directory is
-    broadcast only after its size is checked, against ``bound`` (the panel
-    it was built from) when given."""
+    broadcast when its size is proven small (against ``bound``, the panel it
+    was built from, when given); otherwise the join is salted so the hot
+    lender is split over many tasks."""
     d = lenders.withColumnRenamed("respondent_state", "_lender_state")
     keys = ["respondent_id", "agency_code"]
-    cond = [apps[k] == d[k] for k in keys]
-    if match_state:
-        cond.append(apps["state_abbr"] == d["_lender_state"])
-    joined = apps.join(sized_broadcast(d, bound=bound), cond, "inner")
+
+    def cond(a: DataFrame, b: DataFrame) -> list[Column]:
+        c = [a[k] == b[k] for k in keys]
+        if match_state:
+            c.append(a["state_abbr"] == b["_lender_state"])
+        return c
+
+    joined = skew_safe_join(apps, d, cond, "inner", bound=bound, max_rows=max_rows)
     return joined.select(apps["*"], *[d[c] for c in d.columns if c not in keys])
 
 
-def attach_lender_by_id(apps: DataFrame, panel: DataFrame) -> DataFrame:
+def attach_lender_by_id(apps: DataFrame, panel: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every panel row (repeats included) of the application's respondent
     id, ignoring agency and state: one output row per matching panel row."""
     p = panel.select("respondent_id", "panel_year", F.col("agency_code").alias("panel_agency_code"),
                      "respondent_name")
-    return apps.join(sized_broadcast(p, bound=panel), "respondent_id", "inner")
+    return skew_safe_join(apps, p, ["respondent_id"], "inner", bound=panel, max_rows=max_rows)
 
 
-def unattributed_reasons(apps: DataFrame, panel: DataFrame) -> DataFrame:
+def unattributed_reasons(apps: DataFrame, panel: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Why each application does or does not find its lender.
 
     'no_state' when the property state is missing or unknown, else
@@ -109,7 +145,7 @@ def unattributed_reasons(apps: DataFrame, panel: DataFrame) -> DataFrame:
     every reason."""
     states = (panel.groupBy("respondent_id", "agency_code")
                    .agg(F.collect_set(_trimmed("respondent_state")).alias("_states")))
-    j = apps.join(sized_broadcast(states, bound=panel), ["respondent_id", "agency_code"], "left")
+    j = skew_safe_join(apps, states, ["respondent_id", "agency_code"], "left", bound=panel, max_rows=max_rows)
     reason = (F.when(F.col("state_abbr").isNull(), "no_state")
                .when(F.col("_states").isNull(), "unknown_lender")
                .when(~F.array_contains("_states", F.col("state_abbr")), "other_state")
