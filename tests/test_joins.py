@@ -4,6 +4,8 @@ broadcast)."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -42,7 +44,10 @@ def test_salted_join_spreads_a_hot_key(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         out = L.skew_safe_join(big, small, ["k"], max_rows=0, salt_buckets=8)
-        plan = out._jdf.queryExecution().executedPlan().toString()
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            out.explain()
+        plan = buffer.getvalue()
         assert out.count() == 2001 and "_salt" in plan and "SortMergeJoin" in plan
         hot_tasks = (out.filter("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count()
                         .filter("count > 0").count())
