@@ -2,7 +2,8 @@
 to counties.
 
 The county table is bounded (about 3,200 counties; it does not grow with
-the applications), so it is broadcast after a size check. Where only counts
+the applications), so it is broadcast after a size check (with a salted
+join as the fallback). Where only counts
 are needed, applications are aggregated per (state, county name) or per
 county key before the join, so the join sees one row per group rather than
 one per application.
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import county_fips, state_fips
-from lendscope.operators.lenders import sized_broadcast
+from lendscope.operators.lenders import skew_safe_join
 
 STATE_RENAMES = {"region": "region", "statefp": "state_code", "stusps": "state_abbr", "name": "state_name",
                  "intptlat": "state_lat", "intptlon": "state_lon", "geometry": "state_wkt"}
@@ -57,15 +58,13 @@ def _name_match(apps: DataFrame, keys: DataFrame) -> list[Column]:
 def attach_geography(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Applications matched to a county by exact name and state (case,
     blanks and accents count; NULL never matches), with its county key."""
-    k = sized_broadcast(keys, bound=bound)
-    return apps.join(k, _name_match(apps, k), "inner").select(apps["*"], k["county_key"])
+    return skew_safe_join(apps, keys, _name_match, "inner", bound=bound).select(apps["*"], keys["county_key"])
 
 
 def unmatched_geography(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Applications that :func:`attach_geography` loses; the two partition
     their input."""
-    k = sized_broadcast(keys, bound=bound)
-    return apps.join(k, _name_match(apps, k), "left_anti")
+    return skew_safe_join(apps, keys, _name_match, "left_anti", bound=bound)
 
 
 def match_audit(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
@@ -73,10 +72,9 @@ def match_audit(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None
     county and, if so, its key. Counting first makes the join see one row
     per distinct pair."""
     groups = apps.groupBy("state_abbr", "county_name").agg(F.count(F.lit(1)).alias("n"))
-    k = sized_broadcast(keys, bound=bound)
-    j = groups.join(k, _name_match(groups, k), "left")
-    return j.select(groups["state_abbr"], groups["county_name"], k["county_key"].isNotNull().alias("matched"),
-                    k["county_key"], groups["n"])
+    j = skew_safe_join(groups, keys, _name_match, "left", bound=bound)
+    return j.select(groups["state_abbr"], groups["county_name"], keys["county_key"].isNotNull().alias("matched"),
+                    keys["county_key"], groups["n"])
 
 
 def application_county_key(state: str = "state_code", county: str = "county_code") -> Column:
@@ -108,7 +106,7 @@ def county_code_forms(apps: DataFrame, counties: DataFrame) -> DataFrame:
     groups = (apps.select("as_of_year", form.alias("code_form"), application_county_key().alias("county_key"))
                   .groupBy("as_of_year", "code_form", "county_key").agg(F.count(F.lit(1)).alias("n")))
     keys = counties.select(F.col("geoid").alias("county_key"), F.lit(True).alias("_known"))
-    j = groups.join(sized_broadcast(keys, bound=counties), "county_key", "left")
+    j = skew_safe_join(groups, keys, ["county_key"], "left", bound=counties)
     return (j.groupBy("as_of_year", "code_form", F.coalesce("_known", F.lit(False)).alias("in_geography"))
              .agg(F.sum("n").alias("n")))
 
