@@ -3,6 +3,8 @@ tuning, metrics, sampling and the lender approval model."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -184,24 +186,31 @@ def compare_approval_models(spark: SparkSession, data_dir: str, seed: int = 42,
                             out_dir: str | None = None) -> DataFrame:
     """Naive Bayes, logistic regression and linear SVM on one shared split:
     hold-out AUC (probability; margin for the SVM), accuracy and part
-    sizes. Each model's coefficients or parameters are stored as a table."""
+    sizes. Each model's coefficients or parameters are stored as a table.
+    The three models are fitted and evaluated concurrently over the cached
+    split (each fit is itself a distributed job)."""
     out_dir = out_dir or run_dir(spark, "model_comparison")
     train, test = _split(spark, data_dir, seed)
     train, test = train.cache(), test.cache()
     n_train, n_test = train.count(), test.count()
-    results = []
-    fitted = {
-        "naive_bayes": (models.fit_pipeline(train, models.naive_bayes()), "probability"),
-        "logistic_regression": (models.fit_pipeline(train, models.logistic()), "probability"),
-        "linear_svm": (models.fit_pipeline(train, models.linear_svc()), "rawPrediction"),
+    estimators = {
+        "naive_bayes": (models.naive_bayes(), "probability"),
+        "logistic_regression": (models.logistic(), "probability"),
+        "linear_svm": (models.linear_svc(), "rawPrediction"),
     }
-    for name, (model, score_col) in fitted.items():
+
+    def run(name: str) -> tuple:
+        estimator, score_col = estimators[name]
+        model = models.fit_pipeline(train, estimator)
         auc, acc = _holdout(model, test, score_col)
-        results.append((name, auc, acc, n_train, n_test))
         names = models.feature_names(model)
         table = (models.naive_bayes_table(spark, model, names) if name == "naive_bayes"
                  else models.coefficient_table(spark, model, names))
         table.write.mode("overwrite").parquet(f"{out_dir}/parameters/{name}")
+        return (name, auc, acc, n_train, n_test)
+
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        results = list(pool.map(run, estimators))
     train.unpersist()
     test.unpersist()
     return spark.createDataFrame(results, "model string, auc double, accuracy double, n_train bigint, n_test bigint")

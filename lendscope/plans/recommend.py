@@ -12,6 +12,7 @@ study of lending patterns and are not for deciding credit.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,17 @@ def train_lender_approval_model(spark: SparkSession, data_dir: str, model_dir: s
     panel = tables.panel(spark, data_dir)
     training = training_table(tables.applications(spark, data_dir, *TRAINING_FIELDS), panel).cache()
     train, test = sampling.train_test_split(training, (0.8, 0.2), seed)
-    held = models.fit_pipeline(train, models.naive_bayes(), APPROVAL_NUMERIC, APPROVAL_CATEGORIES)
-    auc = models.evaluate_auc(held.transform(test))
-    full = models.fit_pipeline(training, models.naive_bayes(), APPROVAL_NUMERIC, APPROVAL_CATEGORIES)
+
+    def held_out_auc() -> float:
+        held = models.fit_pipeline(train, models.naive_bayes(), APPROVAL_NUMERIC, APPROVAL_CATEGORIES)
+        return models.evaluate_auc(held.transform(test))
+
+    # The hold-out fit and the fit on all rows are independent jobs over
+    # the cached table; run them concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        auc_future = pool.submit(held_out_auc)
+        full = models.fit_pipeline(training, models.naive_bayes(), APPROVAL_NUMERIC, APPROVAL_CATEGORIES)
+        auc = auc_future.result()
     models.save_model(full, f"{model_dir}/model")
     grid = recommend.lender_year_grid(training, lender_names(panel), k)
     grid.write.mode("overwrite").parquet(f"{model_dir}/grid")
