@@ -18,6 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from lendscope import __version__
 from lendscope.operators import models, recommend, sampling
 from lendscope.operators.clean import valid_requests_in_thousands
 from lendscope.operators.lenders import lender_names
@@ -33,8 +34,12 @@ APPROVAL_CATEGORIES = ("state_abbr", "as_of_year", "applicant_sex", "applicant_r
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Stable folder of the approval model trained on ``data_dir``."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Stable folder of the approval model trained on ``data_dir`` with the
+    current feature layout and library version; a change to either gives a
+    new folder, so a model saved by an older layout is never reused. Call
+    :func:`train_lender_approval_model` to refresh it after new data."""
+    spec = "|".join([data_dir.rstrip("/"), __version__, *APPROVAL_NUMERIC, *APPROVAL_CATEGORIES])
+    tag = hashlib.sha1(spec.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/approval_model/{tag}"
 
 
