@@ -114,10 +114,9 @@ def demographic_denial_reports(spark: SparkSession, data_dir: str, out_dir: str
     apps = tables.applications(spark, data_dir, "as_of_year", "action_taken", "applicant_sex",
                                "applicant_race_1", "applicant_ethnicity", "applicant_income_000s")
     report = rates.demographic_denial(apps, cuts)
-    ordered = report.repartition("field").sortWithinPartitions("field", "as_of_year", "category")
-    stored = write_report(ordered.select("as_of_year", "category", "approved", "denied", "total",
-                                         "denial_rate", "field"),
-                          out_dir, DEMOGRAPHIC_SCHEMA, partition_by=["field"])
+    stored = write_report(report.select("as_of_year", "category", "approved", "denied", "total",
+                                        "denial_rate", "field"),
+                          out_dir, DEMOGRAPHIC_SCHEMA, partition_by=["field"], order_by=["as_of_year", "category"])
     return stored.select("field", "as_of_year", "category", "approved", "denied", "total", "denial_rate")
 
 

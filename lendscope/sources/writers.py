@@ -55,17 +55,20 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
     return path
 
 
-def write_report(df: DataFrame, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_report(df: DataFrame, path: str, schema: str, partition_by: Sequence[str] = (),
+                 order_by: Sequence[str] = ()) -> DataFrame:
     """Write a report as CSV with a header and return it read back, so the
     caller's result is the stored report and the plan runs only once.
 
     A report split by ``partition_by`` (one file set per field or grain) is
     an aggregate whose size is bounded by its groups, so its rows are first
     clustered by the partition columns: each folder gets one file instead
-    of one per task."""
+    of one per task. ``order_by`` orders the rows within each file."""
     spark = df.sparkSession
     if partition_by:
         df = df.repartition(*partition_by)
+    if order_by:
+        df = df.sortWithinPartitions(*partition_by, *order_by)
     write_csv(df, path, partition_by=partition_by)
     back = _report_reader(spark, schema)
     if partition_by:
