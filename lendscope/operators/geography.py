@@ -121,6 +121,24 @@ def county_counts(counties: DataFrame, states: DataFrame) -> DataFrame:
                       "n")
 
 
+def county_map_classes(county_counts_df: DataFrame, start: int = 50, steps: int = 20) -> DataFrame:
+    """Map legend classes of per-county counts: class 0 holds counts below
+    ``start``; class k >= 1 holds counts in [start + (k-1) w, start + k w)
+    with w = floor((max - min) / steps) (at least 1). One row per non-empty
+    class with its bounds (NULL lower bound for class 0) and county count."""
+    allw = Window.partitionBy()
+    width = F.greatest(F.floor((F.max("n").over(allw) - F.min("n").over(allw)) / steps), F.lit(1))
+    classed = (county_counts_df.select("n").withColumn("_w", width)
+               .withColumn("class", F.when(F.col("n") < start, F.lit(0))
+                           .otherwise(F.floor((F.col("n") - start) / F.col("_w")) + 1).cast("int")))
+    return (classed.groupBy("class", "_w").agg(F.count(F.lit(1)).alias("n"))
+                   .select("class",
+                           F.when(F.col("class") > 0, start + (F.col("class") - 1) * F.col("_w")).alias("lower"),
+                           F.when(F.col("class") > 0, start + F.col("class") * F.col("_w"))
+                            .otherwise(F.lit(start)).alias("upper"),
+                           "n"))
+
+
 def county_histogram(county_counts_df: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width classes of per-county counts between their minimum and
     maximum; the maximum is clamped into the last class, and equal counts

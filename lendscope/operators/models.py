@@ -15,6 +15,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +108,22 @@ def naive_bayes_table(spark: SparkSession, model, names: Sequence[str]) -> DataF
                                        "log_prior double, log_theta double")
 
 
+def tune_model(rows: DataFrame, estimator, grid: list, folds: int = 4, seed: int = 42,
+               numeric: Sequence[str] = COMPARE_NUMERIC, categorical: Sequence[str] = COMPARE_CATEGORIES,
+               score_col: str = "probability", fold_col: str = "fold"):
+    """Cross-validate ``estimator`` (after the feature stages) over a
+    parameter ``grid`` by exact AUC. ``rows`` carry a ``fold_col`` in
+    0..folds-1 (see ``sampling.assign_folds``), so folds do not depend on
+    partitioning. All settings are fitted in parallel; the best is refitted
+    on every row. Returns the fitted cross-validation model, whose
+    ``avgMetrics`` follow ``grid``."""
+    stages = category_pipeline(numeric, categorical) + [estimator]
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol="label", numBins=0)
+    cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid, evaluator=evaluator,
+                        foldCol=fold_col, numFolds=folds, seed=seed, parallelism=max(1, len(grid)))
+    return cv.fit(rows)
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Store a fitted pipeline, replacing any earlier version at ``path``."""
     model.write().overwrite().save(path)

@@ -5,9 +5,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,13 +230,9 @@ def tune_logistic_model(spark: SparkSession, data_dir: str, seed: int = 42, fold
     out_dir = out_dir or run_dir(spark, "tuned_logistic")
     rows = sampling.assign_folds(compare_rows(spark, data_dir), folds, seed).cache()
     lr = models.logistic(max_iter=10)
-    stages = features.category_pipeline(models.COMPARE_NUMERIC, models.COMPARE_CATEGORIES) + [lr]
     grid = (ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.01])
             .addGrid(lr.elasticNetParam, [0.0, 0.5, 1.0]).build())
-    ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0)
-    cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid, evaluator=ev,
-                        foldCol="fold", numFolds=folds, seed=seed, parallelism=len(grid))
-    fitted = cv.fit(rows)
+    fitted = models.tune_model(rows, lr, grid, folds, seed)
     rows.unpersist()
     fitted.bestModel.write().overwrite().save(f"{out_dir}/model")
     results = [(float(m[lr.regParam]), float(m[lr.elasticNetParam]), float(a))
