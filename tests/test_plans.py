@@ -69,6 +69,15 @@ def test_county_join_broadcasts_the_keys(spark, data_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_trends_use_one_exchange_for_all_windows(spark, data_dir):
+    from lendscope.plans import recommend
+    plan = plan_of(recommend.lender_trends(spark, data_dir))
+    exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
+    assert len(exchanges) == 2 and exchanges[1].startswith("applicant_id")
+    assert len(re.findall(r"^\(\d+\) Window", plan, re.MULTILINE)) >= 2
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
 def test_directory_is_one_aggregate(spark, data_dir):
     plan = plan_of(lenders.consolidate_panels(tables.panel(spark, data_dir)))
     assert scans(plan) == 1 and "Join" not in plan
