@@ -1,0 +1,20 @@
+"""Tables for the tests of the text operators."""
+
+from __future__ import annotations
+
+import os
+import sys
+
+import pytest
+
+sys.path.insert(0, os.path.dirname(__file__))
+
+
+@pytest.fixture
+def documents(spark):
+    return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+
+
+@pytest.fixture
+def tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
