@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.decontaminate import find_contamination
+from lendscope.llm.language import identify_language
+from lendscope.llm.licenses import scan_licenses
 from lendscope.llm.mixture import mix_sources
 from lendscope.llm.quality import score_quality
 from lendscope.llm.shards import assign_shards
@@ -28,6 +30,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases of every document: how many places, the first and last, and the labels."""
+    found = scan_licenses(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.get("places", F.lit(0)).cast("long").alias("first_word"),
+        F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three of four folds of them."""
+    docs = read(spark, data_dir, "documents")
+    found = identify_language(docs.select("doc_id", "text"), docs.where(fold(4) != 2))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_accepted").alias("accepted"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id in its group of near duplicates."""
     return simhash_components(read(spark, data_dir, "documents")).drop("text_hash", "root")
