@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.llm.covertree import link_embeddings
 from lendscope.llm.decontaminate import find_contamination
 from lendscope.llm.language import identify_language
 from lendscope.llm.licenses import scan_licenses
@@ -40,6 +41,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near copies and the smallest id in its group."""
+    return link_embeddings(read(spark, data_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from three of four folds of them."""
     docs = read(spark, data_dir, "documents")
