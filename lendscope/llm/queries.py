@@ -11,6 +11,7 @@ from lendscope.llm.language import identify_language
 from lendscope.llm.licenses import scan_licenses
 from lendscope.llm.mixture import mix_sources
 from lendscope.llm.quality import score_quality
+from lendscope.llm.repeats import remove_repeats
 from lendscope.llm.shards import assign_shards
 from lendscope.llm.simhash import simhash_components
 
@@ -59,6 +60,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_components(read(spark, data_dir, "documents")).drop("text_hash", "root")
 
 
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    found = remove_repeats(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark passages, and of which items."""
     found = find_contamination(read(spark, data_dir, "documents").select("doc_id", "text"),
