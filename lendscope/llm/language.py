@@ -21,7 +21,7 @@ from lendscope.llm.common import map_text
 BUCKETS, DIMENSIONS = 4096, 16
 SUBWORD_BYTES = (2, 3, 4)
 #: Documents to learn from for each language; they are drawn by hash.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 1000
 EPOCHS, BATCH, RATE, SEED = 12, 32, 0.05, 7
 #: Accepted predictions should be right this often.
 PRECISION = 0.99
@@ -129,16 +129,16 @@ def train(labelled: DataFrame) -> LanguageModel | None:
         [(k, SAMPLE_PER_LANGUAGE / n) for k, n in sizes.items()], "lang string, chance double")
     sample = known.join(F.broadcast(chances), "lang").where(drawn < F.col("chance")).withColumn("drawn", drawn)
 
-    def sparse(text: bytes | None) -> tuple[list[int], list[int]]:
+    def sparse(text: bytes | None) -> tuple[bytes, bytes]:
         counts = subword_counts(text)
         at = np.flatnonzero(counts)
-        return at.tolist(), counts[at].tolist()
+        return at.astype(np.uint16).tobytes(), counts[at].astype(np.int32).tobytes()
 
-    rows = (map_text(sample.select("lang", "drawn", "text"), sparse, "at array<int>, n array<int>")
+    rows = (map_text(sample.select("lang", "drawn", "text"), sparse, "at binary, n binary")
             .orderBy("drawn", "lang").limit(2 * SAMPLE_PER_LANGUAGE * len(languages)).collect())
     counts = np.zeros((len(rows), BUCKETS), np.int32)
     for i, r in enumerate(rows):
-        counts[i, r["at"]] = r["n"]
+        counts[i, np.frombuffer(r["at"], np.uint16)] = np.frombuffer(r["n"], np.int32)
     return fit(counts, np.array([languages.index(r.lang) for r in rows], int), languages) if rows else None
 
 
