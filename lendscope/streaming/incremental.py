@@ -6,10 +6,10 @@ are already merged; a delivery merged twice (re-delivery, or a crash
 between landing and logging) changes nothing, because every merge is an
 upsert by key.
 
-Releases touch only the years they carry: the affected year partitions are
-rebuilt (old rows not in the delivery, plus the delivery) in a staging
-folder and swapped in by dynamic partition overwrite, so a merge costs the
-size of its years, not of the whole table. The lender directory is small
+A release rewrites only the years it touches (old rows not in the delivery,
+plus the delivery) as a new version beside the old one, so a merge costs the
+size of its years, not of the whole table. Older versions stay readable until
+their folders are removed. The lender directory is small
 (one row per lender key) and is rewritten as a new numbered snapshot.
 """
 
@@ -17,17 +17,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lendscope.functions.columns import digits_int
+from lendscope.functions.columns import digits_int, trimmed
 from lendscope.sources.tables import distinct_records
 from lendscope.sources.writers import write_partitioned
 
 RELEASE_COLUMNS = ("record_id", "as_of_year", "respondent_id", "agency_code", "action_taken", "loan_amount_000s",
                    "applicant_income_000s")
-LOG_SCHEMA = "delivery string, version int"
+RELEASE_SCHEMA = ("record_id bigint, respondent_id string, agency_code int, action_taken int, loan_amount_000s int, "
+                  "applicant_income_000s int, version int, as_of_year int")
+LOG_SCHEMA = "delivery string, version int, years array<int>"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -40,15 +42,20 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
+def _merge_log(spark: SparkSession, target: str) -> list[Row]:
+    """The merge log of ``target``: one row per delivery."""
+    log = _read_or_none(spark, f"{target}/_merge_log", LOG_SCHEMA)
+    return [] if log is None else log.collect()
+
+
 def merged_deliveries(spark: SparkSession, target: str) -> dict[str, int]:
     """Deliveries recorded in the merge log of ``target``, with the version
-    each produced (the log is small: one row per delivery)."""
-    log = _read_or_none(spark, f"{target}/_merge_log", LOG_SCHEMA)
-    return {} if log is None else {r["delivery"]: r["version"] for r in log.collect()}
+    each produced."""
+    return {r["delivery"]: r["version"] for r in _merge_log(spark, target)}
 
 
-def _record_merge(spark: SparkSession, target: str, delivery: str, version: int) -> None:
-    spark.createDataFrame([(delivery, version)], LOG_SCHEMA).coalesce(1).write.mode("append").json(
+def _record_merge(spark: SparkSession, target: str, delivery: str, version: int, years: set[int | None] = frozenset()) -> None:
+    spark.createDataFrame([(delivery, version, list(years))], LOG_SCHEMA).coalesce(1).write.mode("append").json(
         f"{target}/_merge_log")
 
 
@@ -62,23 +69,27 @@ def clean_release(batch: DataFrame) -> DataFrame:
 def merge_release(spark: SparkSession, batch: DataFrame, target: str, delivery: str) -> None:
     """Upsert one delivered batch into ``target`` by record id.
 
-    A record already stored is replaced, not added. Only the years present
-    in the batch are rebuilt and swapped in."""
+    A record already stored is replaced, not added, even if it comes back
+    under another year: the years of the delivery and those where its records
+    are stored now are written anew, as a new version. The log then switches
+    readers to it, so a stop at any point leaves the stored table whole."""
     rows = clean_release(batch)
-    staging = f"{target}/_staging/{delivery}"
-    rows.write.mode("overwrite").parquet(f"{staging}/batch")
-    rows = spark.read.parquet(f"{staging}/batch")
-    years = [r[0] for r in rows.select("as_of_year").distinct().collect()]
-    existing = _read_or_none(spark, f"{target}/data")
-    if existing is not None and years:
-        kept = existing.filter(F.col("as_of_year").isin(*years)).join(rows.select("record_id"), "record_id",
-                                                                       "left_anti")
-        merged = kept.select(*RELEASE_COLUMNS).unionByName(rows.select(*RELEASE_COLUMNS))
-    else:
-        merged = rows.select(*RELEASE_COLUMNS)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    write_partitioned(spark.read.parquet(f"{staging}/merged"), f"{target}/data", ["as_of_year"], key=["record_id"])
-    _record_merge(spark, target, delivery, 0)
+    version = _current_version(spark, target) + 1
+    years = {r[0] for r in rows.select("as_of_year").distinct().collect()}
+    merged = rows.select(*RELEASE_COLUMNS)
+    if version > 1:
+        existing = read_release_table(spark, target)
+        years |= {r[0] for r in existing.join(rows.select("record_id"), "record_id", "left_semi")
+                  .select("as_of_year").distinct().collect()}
+        kept = existing.filter(_among(years)).join(rows.select("record_id"), "record_id", "left_anti")
+        merged = merged.unionByName(kept.select(*RELEASE_COLUMNS))
+    write_partitioned(merged, f"{target}/data/version={version}", ["as_of_year"], replace_all=True)
+    _record_merge(spark, target, delivery, version, years)
+
+
+def _among(years: set[int | None]) -> Column:
+    year = F.col("as_of_year")
+    return F.when(year.isNull(), F.lit(None in years)).otherwise(year.isin([y for y in years if y is not None]))
 
 
 def apply_releases(spark: SparkSession, deliveries: Iterable[tuple[str, str]], target: str,
@@ -99,12 +110,17 @@ def apply_releases(spark: SparkSession, deliveries: Iterable[tuple[str, str]], t
 
 
 def read_release_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/data").select(*RELEASE_COLUMNS)
-
-
-def merged_years(spark: SparkSession, target: str) -> DataFrame:
-    """Years present in the stored table, with their record counts."""
-    return read_release_table(spark, target).groupBy("as_of_year").agg(F.count(F.lit(1)).alias("n"))
+    """The stored table: of each year, the version that was logged last."""
+    newest: dict[int, set[int | None]] = {}
+    seen: set[int | None] = set()
+    for row in sorted(_merge_log(spark, target), key=lambda r: -r["version"]):
+        newest[row["version"]] = set(row["years"]) - seen
+        seen |= set(row["years"])
+    current = F.lit(False)
+    for version, years in newest.items():
+        current |= (F.col("version") == version) & _among(years)
+    stored = spark.read.schema(RELEASE_SCHEMA).parquet(f"{target}/data")
+    return stored.filter(current).select(*RELEASE_COLUMNS)
 
 
 DIRECTORY_KEY = ("respondent_id", "agency_code", "respondent_state")
@@ -112,11 +128,11 @@ DIRECTORY_KEY = ("respondent_id", "agency_code", "respondent_state")
 
 def _year_entries(panel_rows: DataFrame) -> DataFrame:
     """One delivered panel year reduced to one entry per lender key."""
-    return (panel_rows.withColumn("respondent_state", F.trim("respondent_state"))
+    return (panel_rows.withColumn("respondent_state", trimmed("respondent_state"))
             .groupBy(*DIRECTORY_KEY)
             .agg(F.max(F.when(F.col("respondent_name").isNotNull(),
                               F.struct(F.col("panel_year").alias("year"),
-                                       F.trim("respondent_name").alias("name")))).alias("latest"),
+                                       trimmed("respondent_name").alias("name")))).alias("latest"),
                  F.array_sort(F.collect_set("panel_year")).alias("years")))
 
 

@@ -30,10 +30,11 @@ APPLICATION_STREAM_COLUMNS = ("record_id", "as_of_year", "state_code", "applican
                               "action_taken")
 
 
-def read_file_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A folder of Parquet files as a stream, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def read_file_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream, oldest files first. A batch takes
+    all files that have arrived, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
 def run_available(writer, checkpoint: str) -> StreamingQuery:
@@ -46,17 +47,18 @@ def run_available(writer, checkpoint: str) -> StreamingQuery:
 def denial_rate_stream(apps: DataFrame) -> DataFrame:
     """Streaming (year, state) denial rates over distinct records of the
     rates cohort under the strict policy."""
-    rows = (apps.select(*APPLICATION_STREAM_COLUMNS).dropDuplicates(["record_id"])
-                .filter(is_decided("decided") & cohort_condition("rates"))
+    rows = (apps.select(*APPLICATION_STREAM_COLUMNS).filter(is_decided("decided") & cohort_condition("rates"))
+                .dropDuplicates(["record_id"])
                 .withColumn("state_code", state_fips("state_code")))
     return rows.groupBy("as_of_year", "state_code").agg(*rate_counts("decided"))
 
 
-def stream_denial_rates(spark: SparkSession, source: str, checkpoint: str, sink: str, schema) -> DataFrame:
+def stream_denial_rates(spark: SparkSession, source: str, checkpoint: str, sink: str, schema,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Keep the (year, state) report current while application files
     arrive: each batch replaces the stored report with the full updated
     aggregate. Returns the stored report."""
-    agg = denial_rate_stream(read_file_stream(spark, source, schema))
+    agg = denial_rate_stream(read_file_stream(spark, source, schema, files_per_batch))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with_totals(batch).write.mode("overwrite").parquet(f"{sink}/report")
@@ -70,11 +72,12 @@ def _distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["applicant_id"])
 
 
-def stream_request_validation(spark: SparkSession, source: str, checkpoint: str, sink: str, schema) -> DataFrame:
+def stream_request_validation(spark: SparkSession, source: str, checkpoint: str, sink: str, schema,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Validate requests as they arrive: valid ones go to the scoring input,
     invalid ones to a quarantine table with their errors. Returns both,
     read back."""
-    checked = validate_applicants(_distinct_requests(read_file_stream(spark, source, schema)))
+    checked = validate_applicants(_distinct_requests(read_file_stream(spark, source, schema, files_per_batch)))
     out = checked.select("applicant_id", "valid", "errors", F.col("state_fips").alias("state_code"), "income",
                          "loan_amount", "received_at")
 
@@ -91,13 +94,13 @@ def stream_request_validation(spark: SparkSession, source: str, checkpoint: str,
 
 
 def stream_recommendations(spark: SparkSession, source: str, checkpoint: str, sink: str, schema, model,
-                           grid, top: int = 5) -> DataFrame:
+                           grid, top: int = 5, files_per_batch: int | None = None) -> DataFrame:
     """Answer each arriving valid request with its ``top`` lenders.
 
     The model and grid are loaded once by the caller and reused by every
     batch; a request's grid rows all stem from its own row, so ranking
     within a batch is complete."""
-    reqs = valid_requests_in_thousands(_distinct_requests(read_file_stream(spark, source, schema)))
+    reqs = valid_requests_in_thousands(_distinct_requests(read_file_stream(spark, source, schema, files_per_batch)))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         pairs = recommend.scoring_features(recommend.expand_applicants(batch, grid))

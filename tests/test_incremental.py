@@ -35,6 +35,21 @@ def test_releases_upsert_and_resume(spark, tmp_path):
     assert rerun.count() == 4
 
 
+def test_record_redelivered_under_another_year_moves(spark, tmp_path):
+    base, target = str(tmp_path), f"{tmp_path}/table"
+    first = _deliver(spark, base, "a", [(1, 2010, "a", 1, 1, "1", "1"), (2, 2010, "a", 1, 1, "2", "2"),
+                                        (3, 2012, "a", 1, 1, "3", "3"), (5, None, "a", 1, 1, "5", "5")])
+    second = _deliver(spark, base, "b", [(1, 2011, "a", 1, 3, "4", "4"), (3, 2011, "a", 1, 3, "4", "4")])
+    incremental.apply_releases(spark, [first], target)
+    # A version that a stopped run wrote but never logged is not read, and is replaced.
+    spark.createDataFrame([(9, 2010)], "record_id long, as_of_year int").write.partitionBy("as_of_year").parquet(
+        f"{target}/data/version=2")
+    assert incremental.read_release_table(spark, target).count() == 4
+    rows = incremental.apply_releases(spark, [first, second], target).collect()
+    assert sorted((r["record_id"], r["as_of_year"]) for r in rows if r["as_of_year"]) == [(1, 2011), (2, 2010), (3, 2011)]
+    assert len(rows) == 4
+
+
 PANEL_SCHEMA = "panel_year int, respondent_id string, agency_code int, respondent_name string, respondent_state string"
 
 
