@@ -24,11 +24,20 @@ def literal_map(mapping: Mapping) -> Column:
     return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
 
 
+#: Every ASCII white-space character; the plain trim removes spaces only.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without surrounding white space."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def digits_int(c: str | Column) -> Column:
     """Integer value of text made only of digits once surrounding blanks are
     removed ('0042' -> 42, ' 127 ' -> 127); NULL for 'NA', empty or other text."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    t = trimmed(c)
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def padded_code(c: str | Column, width: int) -> Column:
@@ -36,8 +45,8 @@ def padded_code(c: str | Column, width: int) -> Column:
 
     Longer digit strings are rejected rather than truncated (lpad would cut
     '123' to '12')."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(f"^[0-9]{{1,{width}}}$"), F.lpad(t, width, "0"))
+    t = trimmed(c)
+    return F.when(t.rlike(rf"^[0-9]{{1,{width}}}\z"), F.lpad(t, width, "0"))
 
 
 def state_fips(c: str | Column = "state_code") -> Column:
@@ -55,12 +64,6 @@ def state_postal(c: str | Column = "state_code") -> Column:
     return F.try_element_at(literal_map(STATE_FIPS_TO_POSTAL), state_fips(c))
 
 
-def postal_to_fips(c: str | Column) -> Column:
-    """FIPS code of a postal code (exact match), else NULL."""
-    inverse = {v: k for k, v in STATE_FIPS_TO_POSTAL.items()}
-    return F.try_element_at(literal_map(inverse), _col(c))
-
-
 def is_state_or_dc(fips: str | Column) -> Column:
     """True when a padded FIPS code is one of the 50 states or DC."""
     return F.coalesce(_col(fips).isin(*STATE_AND_DC_FIPS), F.lit(False))

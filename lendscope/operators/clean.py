@@ -17,7 +17,7 @@ from lendscope.functions.codes import (
 )
 from lendscope.functions.columns import (
     band_of, cohort_condition, digits_int, is_state_or_dc, literal_map, outcome_label,
-    postal_to_fips, state_fips, state_postal,
+    state_fips, state_postal, trimmed,
 )
 
 MODEL_FIELDS = ("record_id", "as_of_year", "respondent_id", "agency_code", "loan_amount_000s",
@@ -41,11 +41,6 @@ def clean_amounts(df: DataFrame, cols: Sequence[str] = ("loan_amount_000s", "app
     return out
 
 
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any chosen column."""
-    return df.dropna(subset=list(cols))
-
-
 def label_outcome(df: DataFrame, policy: str, action: str = "action_taken") -> DataFrame:
     """Keep rows the policy decides; add ``outcome`` ('approved'/'denied')
     and ``label`` (1 approved, 0 denied)."""
@@ -116,7 +111,7 @@ def exclude_undisclosed(df: DataFrame) -> DataFrame:
     state = F.col("state_abbr")
     return df.filter(usable("applicant_sex_name", False) & usable("applicant_ethnicity_name", False)
                      & usable("applicant_race_name_1", True)
-                     & state.isNotNull() & (F.trim(state) != "") & (state != "VI")
+                     & state.isNotNull() & (trimmed(state) != "") & (state != "VI")
                      & F.col("loan_amount_000s").isNotNull())
 
 
@@ -135,9 +130,11 @@ def decode_state(df: DataFrame, col: str = "state_code", drop_unknown: bool = Fa
     return out.filter(F.col("state_abbr").isNotNull()) if drop_unknown else out
 
 
-def encode_state(df: DataFrame, col: str = "respondent_state") -> DataFrame:
-    """Add ``state_code``: the FIPS code of a trimmed postal code (exact case)."""
-    return df.withColumn("state_code", postal_to_fips(F.trim(F.col(col))))
+def encode_state(df: DataFrame, states: DataFrame, col: str = "respondent_state") -> DataFrame:
+    """Add ``state_code``: the FIPS code that the ``states`` table gives for a
+    trimmed postal code (exact case), else NULL."""
+    codes = states.select(F.col("stusps").alias("_postal"), F.col("statefp").alias("state_code"))
+    return df.join(codes, trimmed(col) == F.col("_postal"), "left").drop("_postal")
 
 
 def assign_income_band(df: DataFrame, cuts: Sequence[int] = FIXED_INCOME_CUTS,
@@ -233,7 +230,6 @@ def valid_requests_in_thousands(df: DataFrame) -> DataFrame:
                     "applicant_sex", "applicant_race_1", "applicant_ethnicity")
 
 
-
 def attach_codes(df: DataFrame, table: DataFrame, on: str, code_col: str = "code") -> DataFrame:
     """Inner join to a code table (see ``sources.tables.code_table``):
     rows whose code is not listed drop out. Code tables are tiny and
@@ -242,16 +238,15 @@ def attach_codes(df: DataFrame, table: DataFrame, on: str, code_col: str = "code
     return df.join(F.broadcast(t), on, "inner")
 
 
-def outcome_extract(apps: DataFrame, field: str, cuts: Sequence[int] = FIXED_INCOME_CUTS) -> DataFrame:
-    """(as_of_year, category, outcome) under the ``with_preapproval`` policy
-    for one of 'sex', 'race', 'ethnicity' or 'income_band'; each field
-    filters only on its own allowed values."""
-    allowed = {"sex": ("applicant_sex", (1, 2, 4)), "race": ("applicant_race_1", (1, 2, 3, 4, 5, 7)),
-               "ethnicity": ("applicant_ethnicity", (1, 2, 4))}
-    if field == "income_band":
-        category = band_of(digits_int("applicant_income_000s"), cuts)
-    else:
-        col, codes = allowed[field]
-        category = F.when(F.col(col).isin(*codes), F.col(col))
-    rows = label_outcome(apps, "with_preapproval").withColumn("category", category)
-    return rows.filter(F.col("category").isNotNull()).select("as_of_year", "category", "outcome")
+def outcome_extract(apps: DataFrame) -> DataFrame:
+    """(field, record_id, as_of_year, value, action) for sex, race, ethnicity
+    and income: 'accept' or 'deny', preapproval decisions included. Each field
+    keeps its own cohort's codes, whatever the others hold."""
+    values = {f: F.when(cohort_condition(f), F.col(*COHORTS[f])) for f in ("sex", "race", "ethnicity")}
+    values["income"] = digits_int("applicant_income_000s")
+    action = F.when(outcome_label("with_preapproval") == 1, "accept").when(
+        outcome_label("with_preapproval") == 0, "deny")
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in values.items()])
+    return (apps.select("record_id", "as_of_year", action.alias("action"), F.explode(fields).alias("f"))
+            .filter("f.value IS NOT NULL AND action IS NOT NULL")
+            .select("f.field", "record_id", "as_of_year", "f.value", "action"))

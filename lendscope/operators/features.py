@@ -71,18 +71,9 @@ def slot_names(fitted_indexer, numeric: Sequence[str], categorical: Sequence[str
     return out
 
 
-def text_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Category columns as text, as the indexer expects."""
-    return df.select("*", *[F.col(c).cast("string").alias(f"{c}__txt") for c in cols])
-
-
 def assemble(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]):
     """Fit the indexer on ``df`` and return (assembled rows, slot names).
     Blocks keep every category (the training data has no unseen values)."""
     stages = category_pipeline(numeric, categorical, drop_last=True)
     model = Pipeline(stages=stages).fit(df)
     return model.transform(df), slot_names(model.stages[0], numeric, categorical)
-
-
-def state_text(c: str = "state_code"):
-    return padded_code(c, 2)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import county_fips, state_fips
+from lendscope.functions.columns import county_fips, state_fips, trimmed
 from lendscope.operators.lenders import skew_safe_join
 
 STATE_RENAMES = {"region": "region", "statefp": "state_code", "stusps": "state_abbr", "name": "state_name",
@@ -98,10 +98,10 @@ def county_code_forms(apps: DataFrame, counties: DataFrame) -> DataFrame:
     """Applications per (year, raw county code form, key known to the
     geography). Rows are first counted per (year, form, key), then the
     bounded county list is joined to those groups."""
-    raw = F.trim(F.col("county_code"))
+    raw = trimmed(F.col("county_code"))
     form = (F.when(F.col("county_code").isNull() | raw.isin("", "NA"), "missing")
-             .when(raw.rlike("^[0-9]{3}$"), "padded")
-             .when(raw.rlike("^[0-9]{1,2}$"), "unpadded")
+             .when(raw.rlike(r"^[0-9]{3}\z"), "padded")
+             .when(raw.rlike(r"^[0-9]{1,2}\z"), "unpadded")
              .otherwise("other"))
     groups = (apps.select("as_of_year", form.alias("code_form"), application_county_key().alias("county_key"))
                   .groupBy("as_of_year", "code_form", "county_key").agg(F.count(F.lit(1)).alias("n")))
@@ -121,22 +121,23 @@ def county_counts(counties: DataFrame, states: DataFrame) -> DataFrame:
                       "n")
 
 
-def county_map_classes(county_counts_df: DataFrame, start: int = 50, steps: int = 20) -> DataFrame:
-    """Map legend classes of per-county counts: class 0 holds counts below
-    ``start``; class k >= 1 holds counts in [start + (k-1) w, start + k w)
-    with w = floor((max - min) / steps) (at least 1). One row per non-empty
-    class with its bounds (NULL lower bound for class 0) and county count."""
-    allw = Window.partitionBy()
-    width = F.greatest(F.floor((F.max("n").over(allw) - F.min("n").over(allw)) / steps), F.lit(1))
-    classed = (county_counts_df.select("n").withColumn("_w", width)
-               .withColumn("class", F.when(F.col("n") < start, F.lit(0))
-                           .otherwise(F.floor((F.col("n") - start) / F.col("_w")) + 1).cast("int")))
-    return (classed.groupBy("class", "_w").agg(F.count(F.lit(1)).alias("n"))
-                   .select("class",
-                           F.when(F.col("class") > 0, start + (F.col("class") - 1) * F.col("_w")).alias("lower"),
-                           F.when(F.col("class") > 0, start + F.col("class") * F.col("_w"))
-                            .otherwise(F.lit(start)).alias("upper"),
-                           "n"))
+def county_map_classes(per_county: DataFrame, start: int = 50, steps: int = 20) -> DataFrame:
+    """The map legend class of every county in (county_key, n).
+
+    Class limits begin at ``start`` and lie floor((max - min) / steps) apart (at
+    least 1), as long as they are below the largest count. ``map_class`` is the
+    number of limits at or below n; ``lower`` and ``upper`` are the limits around
+    n, NULL where there is none."""
+    every = Window.partitionBy()
+    limits = per_county.select(
+        "county_key", "n", F.greatest(F.floor((F.max("n").over(every) - F.min("n").over(every)) / steps), F.lit(1)).alias("w"),
+        F.max("n").over(every).alias("most")).withColumn(
+        "limits", F.greatest(F.ceil((F.col("most") - start) / F.col("w")), F.lit(0)))
+    reached = F.greatest(F.floor((F.col("n") - start) / F.col("w")) + 1, F.lit(0))
+    at = F.col("map_class")
+    return limits.withColumn("map_class", F.least(reached, F.col("limits")).cast("int")).select(
+        "county_key", "n", "map_class", F.when(at > 0, start + (at - 1) * F.col("w")).alias("lower"),
+        F.when(at < F.col("limits"), start + at * F.col("w")).alias("upper"))
 
 
 def county_histogram(county_counts_df: DataFrame, bins: int = 50) -> DataFrame:

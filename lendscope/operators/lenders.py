@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import state_postal
+from lendscope.functions.columns import state_postal, trimmed
 
 # Most rows a dimension may have and still be broadcast to every task: at
 # about 100 bytes a row, some 100 MB. A yearly panel lists some thousands
@@ -65,10 +65,6 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on, how: str = "inner", bou
     return joined.drop(b["_salt"]).drop(s["_salt"]) if how not in ("left_anti", "left_semi") else joined.drop("_salt")
 
 
-def _trimmed(c: str) -> Column:
-    return F.trim(F.col(c))
-
-
 def consolidate_panels(panel: DataFrame) -> DataFrame:
     """One row per (respondent_id, agency_code, trimmed state) with the
     trimmed name of its latest panel year (greatest name on a tie; a NULL
@@ -77,8 +73,8 @@ def consolidate_panels(panel: DataFrame) -> DataFrame:
     ``max`` over a (year, name) struct is a partial aggregate, so repeats
     and the number of years never matter."""
     latest = F.max(F.when(F.col("respondent_name").isNotNull(),
-                          F.struct(F.col("panel_year"), _trimmed("respondent_name").alias("name"))))
-    return (panel.withColumn("respondent_state", _trimmed("respondent_state"))
+                          F.struct(F.col("panel_year"), trimmed("respondent_name").alias("name"))))
+    return (panel.withColumn("respondent_state", trimmed("respondent_state"))
                  .groupBy("respondent_id", "agency_code", "respondent_state")
                  .agg(latest.alias("_l"), F.max("panel_year").alias("latest_year"))
                  .select("respondent_id", "agency_code", "respondent_state",
@@ -88,8 +84,8 @@ def consolidate_panels(panel: DataFrame) -> DataFrame:
 def latest_lender_rows(panel: DataFrame) -> DataFrame:
     """Per (respondent_id, agency_code), the row of the latest panel year;
     ties go to the greatest trimmed name, then the greatest trimmed state."""
-    best = F.max(F.struct(F.col("panel_year"), _trimmed("respondent_name").alias("name"),
-                          _trimmed("respondent_state").alias("state")))
+    best = F.max(F.struct(F.col("panel_year"), trimmed("respondent_name").alias("name"),
+                          trimmed("respondent_state").alias("state")))
     return (panel.groupBy("respondent_id", "agency_code").agg(best.alias("_b"))
                  .select("respondent_id", "agency_code", F.col("_b.name").alias("respondent_name"),
                          F.col("_b.state").alias("respondent_state"), F.col("_b.panel_year").alias("latest_year")))
@@ -144,7 +140,7 @@ def unattributed_reasons(apps: DataFrame, panel: DataFrame, max_rows: int = BROA
     set of states (at most the number of states), so one left join decides
     every reason."""
     states = (panel.groupBy("respondent_id", "agency_code")
-                   .agg(F.collect_set(_trimmed("respondent_state")).alias("_states")))
+                   .agg(F.collect_set(trimmed("respondent_state")).alias("_states")))
     j = skew_safe_join(apps, states, ["respondent_id", "agency_code"], "left", bound=panel, max_rows=max_rows)
     reason = (F.when(F.col("state_abbr").isNull(), "no_state")
                .when(F.col("_states").isNull(), "unknown_lender")

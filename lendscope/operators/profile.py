@@ -111,13 +111,3 @@ def key_uniqueness(df: DataFrame, by: str, keys: Mapping[str, Sequence[Column]])
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_distinct(whole).alias("n_distinct_rows")]
     aggs += [F.count_distinct(F.struct(*cols)).alias(name) for name, cols in keys.items()]
     return df.groupBy(by).agg(*aggs)
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The domain of a column (NULL included when present)."""
-    return df.select(col).distinct()
-
-
-def sort_report(df: DataFrame, *by: str) -> DataFrame:
-    """A report ordered for export (by year, lender id, ...)."""
-    return df.orderBy(*by)

@@ -2,27 +2,20 @@
 
 Every valid request is paired with each (lender, year) row of the scoring
 grid, scored by the saved approval pipeline, and lenders are ranked by
-their peak approval probability over the years. The grid is bounded (the
-top ``k`` lenders times the years of the data), so it travels inside the
-plan as a literal array and the pairing is a generator in the same
-code-generated stage as the scan: no join, no shuffle. Ranking needs one
-shuffle by applicant after a partial aggregate.
+their peak approval probability over the years. Requests are shuffled once,
+by applicant and before they multiply; the grid (the top ``k`` lenders times
+the years of the data) is broadcast to them, and ranking needs no further
+shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.codes import STATE_FIPS_TO_POSTAL
 from lendscope.functions.columns import literal_map
-from lendscope.operators.lenders import top_by_count
-
-# Largest number of grid rows that may be inlined into a plan: 20 lenders
-# times a generous span of years.
-GRID_MAX_ROWS = 20 * 60
+from lendscope.operators.lenders import sized_broadcast, top_by_count
 
 GRID_FIELDS = ("respondent_id", "agency_code", "respondent_name", "as_of_year")
 
@@ -36,27 +29,19 @@ def lender_year_grid(training: DataFrame, names: DataFrame, k: int = 20) -> Data
     counts = training.groupBy("respondent_id", "agency_code").agg(F.count(F.lit(1)).alias("n"))
     top = top_by_count(counts, k, [F.col("respondent_id"), F.col("agency_code")])
     years = training.select("as_of_year").distinct()
-    lenders = top.join(F.broadcast(names), ["respondent_id", "agency_code"], "left")
+    keys = ["respondent_id", "agency_code"]
+    named = names.join(F.broadcast(top.select(*keys)), keys)
+    lenders = top.join(F.broadcast(named), keys, "left")
     return lenders.join(F.broadcast(years), how="cross").select(*GRID_FIELDS)
 
 
-def grid_rows(grid: DataFrame, max_rows: int = GRID_MAX_ROWS) -> list[Row]:
-    """The grid's rows, after checking they are at most ``max_rows``."""
-    rows = grid.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"scoring grid has more than {max_rows} rows")
-    return sorted(rows, key=lambda r: (r["respondent_id"], r["agency_code"], r["as_of_year"]))
-
+def expand_applicants(requests: DataFrame, grid: DataFrame) -> DataFrame:
+    """Every request paired with every grid row (requests x grid rows).
 
-def expand_applicants(requests: DataFrame, grid: Sequence[Row]) -> DataFrame:
-    """Every request paired with every grid row (requests x grid rows)."""
-    cells = F.array(*[F.struct(F.lit(r["respondent_id"]).alias("respondent_id"),
-                               F.lit(r["agency_code"]).cast("int").alias("agency_code"),
-                               F.lit(r["respondent_name"]).cast("string").alias("respondent_name"),
-                               F.lit(r["as_of_year"]).cast("int").alias("as_of_year"))
-                      for r in grid])
-    return requests.select("*", F.explode(cells).alias("_g")).select(
-        *[c for c in requests.columns], "_g.*")
+    Requests are spread by applicant before they multiply, over as many tasks
+    as the session shuffles to; an applicant's pairs stay together."""
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(tasks, "applicant_id").join(sized_broadcast(grid.select(*GRID_FIELDS)), how="cross")
 
 
 def scoring_features(pairs: DataFrame) -> DataFrame:
@@ -81,11 +66,10 @@ def rank_lenders(peaks: DataFrame, top: int = 5) -> DataFrame:
 
 def lender_trends(scores: DataFrame, top: int = 3) -> DataFrame:
     """Yearly probabilities of each applicant's ``top`` lenders with their
-    peak. One exchange by applicant serves both windows (per lender and per
-    applicant), since each applicant's rows then sit in one partition."""
-    by_app = scores.repartition("applicant_id")
+    peak. Both windows (per lender and per applicant) use the partitioning by
+    applicant that the scores come with."""
     lender_w = Window.partitionBy("applicant_id", "respondent_id", "agency_code")
-    with_peak = by_app.withColumn("peak_probability", F.max("p_approved").over(lender_w))
+    with_peak = scores.withColumn("peak_probability", F.max("p_approved").over(lender_w))
     rank_w = Window.partitionBy("applicant_id").orderBy(F.col("peak_probability").desc(), "respondent_id",
                                                        "agency_code")
     ranked = with_peak.withColumn("rank", F.dense_rank().over(rank_w).cast("int"))

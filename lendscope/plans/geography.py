@@ -159,3 +159,18 @@ FROM b GROUP BY bin, lo, w
 def county_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width classes of per-county application counts (map legend)."""
     return geography.county_histogram(applications_per_county(spark, data_dir), bins)
+
+
+COUNTY_MAP_CLASSES_SQL = f"""
+WITH c AS ({SQL_COUNTY_COUNTS}),
+s AS (SELECT max(n) AS hi, greatest((max(n) - min(n)) // 20, 1) AS w FROM c),
+l AS (SELECT unnest(range(50, greatest(hi, 50), w)) AS x FROM s)
+SELECT county_key, n, (SELECT count(*) FROM l WHERE x <= n)::INTEGER AS map_class,
+       (SELECT max(x) FROM l WHERE x <= n) AS lower, (SELECT min(x) FROM l WHERE x > n) AS upper
+FROM c
+"""
+
+
+def county_map_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The colour class of every county on the map of applications."""
+    return geography.county_map_classes(applications_per_county(spark, data_dir))

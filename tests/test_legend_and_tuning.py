@@ -10,13 +10,13 @@ from lendscope.operators import geography, models, sampling
 
 
 def test_map_classes_start_at_the_given_count(spark):
-    counts = spark.createDataFrame([(n,) for n in (0, 10, 49, 50, 55, 60, 249, 250)], "n long")
-    # width = floor((250 - 0) / 20) = 12
-    got = {r["class"]: (r["lower"], r["upper"], r["n"]) for r in geography.county_map_classes(counts).collect()}
-    assert got[0] == (None, 50, 3)
-    assert got[1] == (50, 62, 3)
-    assert got[17] == (242, 254, 2)
-    assert sum(v[2] for v in got.values()) == 8
+    counts = spark.createDataFrame([(str(n), n) for n in (0, 49, 50, 61, 62, 242, 250)], "county_key string, n long")
+    # Limits lie floor((250 - 0) / 20) = 12 apart: 50, 62, ..., 242.
+    got = {r["n"]: (r["map_class"], r["lower"], r["upper"]) for r in geography.county_map_classes(counts).collect()}
+    assert got == {0: (0, None, 50), 49: (0, None, 50), 50: (1, 50, 62), 61: (1, 50, 62), 62: (2, 62, 74),
+                   242: (17, 242, None), 250: (17, 242, None)}
+    few = geography.county_map_classes(counts.where("n <= 50")).collect()
+    assert {(r["map_class"], r["upper"]) for r in few} == {(0, None)}
 
 
 def test_tune_model_scores_every_setting(spark):
