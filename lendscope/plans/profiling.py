@@ -10,7 +10,7 @@ from lendscope.functions.codes import (
     ACTION_LABELS, ETHNICITY_LABELS, LOAN_TYPE_LABELS, PROPERTY_LABELS, PURCHASER_LABELS,
     RACE_LABELS, SEX_LABELS, STATE_FIPS_TO_POSTAL,
 )
-from lendscope.functions.columns import county_fips, digits_int, literal_map, state_fips
+from lendscope.functions.columns import county_fips, digits_int, literal_map, state_fips, trimmed
 from lendscope.operators import profile
 from lendscope.plans.cleaning import SQL_AMOUNT, SQL_COUNTY, SQL_STATE
 from lendscope.session import run_dir
@@ -214,7 +214,7 @@ UNION ALL SELECT 'panel_year', panel_year::VARCHAR, count(*) FROM lender_panel G
 def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows per agency, region, state and year, in one pass."""
     dims = {"agency_code": F.col("agency_code"), "region_code": F.col("region_code"),
-            "respondent_state": F.trim("respondent_state"), "panel_year": F.col("panel_year")}
+            "respondent_state": trimmed("respondent_state"), "panel_year": F.col("panel_year")}
     return profile.profile_dimensions(tables.panel(spark, data_dir), dims)
 
 
@@ -234,7 +234,7 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     p = tables.panel(spark, data_dir).select(*PANEL_COLUMNS)
     keys = {"key_id": [F.col("respondent_id")],
             "key_id_agency": [F.col("respondent_id"), F.col("agency_code")],
-            "key_id_agency_state": [F.col("respondent_id"), F.col("agency_code"), F.trim("respondent_state")]}
+            "key_id_agency_state": [F.col("respondent_id"), F.col("agency_code"), trimmed("respondent_state")]}
     return profile.key_uniqueness(p, "panel_year", keys)
 
 

@@ -14,9 +14,7 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from lendscope import __version__
 from lendscope.operators import models, recommend, sampling
@@ -33,12 +31,25 @@ APPROVAL_CATEGORIES = ("state_abbr", "as_of_year", "applicant_sex", "applicant_r
                        "agency_code", "respondent_id")
 
 
+def _path(spark: SparkSession, path: str):
+    """A folder's path and the file system that holds it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def stored_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of a stored table's files."""
+    found, fs = _path(spark, path)
+    return sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(found))
+
+
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Stable folder of the approval model trained on ``data_dir`` with the
-    current feature layout and library version; a change to either gives a
-    new folder, so a model saved by an older layout is never reused. Call
-    :func:`train_lender_approval_model` to refresh it after new data."""
-    spec = "|".join([data_dir.rstrip("/"), __version__, *APPROVAL_NUMERIC, *APPROVAL_CATEGORIES])
+    """Folder of the approval model trained on the tables now in ``data_dir``
+    with the current feature layout and library version; a change to any of
+    them gives a new folder, so an outdated model is never reused."""
+    files = [f for t in (tables.APPLICATIONS, tables.PANEL)
+             for f in stored_files(spark, tables.table_path(data_dir, t))]
+    spec = "|".join([data_dir.rstrip("/"), *files, __version__, *APPROVAL_NUMERIC, *APPROVAL_CATEGORIES])
     tag = hashlib.sha1(spec.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/approval_model/{tag}"
 
@@ -51,6 +62,7 @@ def train_lender_approval_model(spark: SparkSession, data_dir: str, model_dir: s
     model_dir = model_dir or default_model_dir(spark, data_dir)
     panel = tables.panel(spark, data_dir)
     training = training_table(tables.applications(spark, data_dir, *TRAINING_FIELDS), panel).cache()
+    training.count()  # fills the cache before two fits read it at once
     train, test = sampling.train_test_split(training, (0.8, 0.2), seed)
 
     def held_out_auc() -> float:
@@ -85,15 +97,13 @@ FROM top JOIN names USING (respondent_id, agency_code) CROSS JOIN (SELECT DISTIN
 
 
 def load_approval_model(spark: SparkSession, data_dir: str, model_dir: str | None = None):
-    """The saved model and its grid rows, training them first if absent."""
+    """The saved model and its grid. They are trained first if absent, and
+    only then: any other failure to read them is raised."""
     model_dir = model_dir or default_model_dir(spark, data_dir)
-    try:
-        grid = spark.read.parquet(f"{model_dir}/grid")
-        model = models.load_model(f"{model_dir}/model")
-    except (AnalysisException, OSError, Py4JJavaError):
-        grid = train_lender_approval_model(spark, data_dir, model_dir)
-        model = models.load_model(f"{model_dir}/model")
-    return model, recommend.grid_rows(grid)
+    finished, fs = _path(spark, f"{model_dir}/metrics/_SUCCESS")  # written last
+    if not fs.exists(finished):
+        train_lender_approval_model(spark, data_dir, model_dir)
+    return models.load_model(f"{model_dir}/model"), spark.read.parquet(f"{model_dir}/grid")
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
         return out.rstrip("/")
     ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not ckpt:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
         ckpt = spark.sparkContext.getCheckpointDir()
     return ckpt.rstrip("/")

@@ -26,11 +26,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     return path
 
 
-def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a CSV report written by :func:`write_csv` with its schema."""
-    return _report_reader(spark, schema).csv(path)
-
-
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Overwrite a JSON-lines folder with ``df``."""
     out = df.coalesce(1) if single_file else df
@@ -39,17 +34,15 @@ def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet",
-                      key: Sequence[str] | None = None, buckets: int = 64, replace_all: bool = False) -> str:
+                      replace_all: bool = False) -> str:
     """Store a table split into one folder per value of ``by``.
 
-    Rows are clustered by the partition columns plus a hash bucket of
-    ``key`` (default: all columns), so each folder is written by up to
-    ``buckets`` tasks: a large year, or an agency holding a third of all
-    rows, never funnels through one task, and adaptive execution merges
-    buckets that turn out small. ``replace_all`` replaces the whole stored
-    table; otherwise only the partitions present in ``df`` are replaced."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in (key or df.columns)]), F.lit(buckets))
-    (df.repartition(*[F.col(c) for c in by], bucket).write.mode("overwrite")
+    Rows are clustered by the partition columns, and adaptive execution
+    splits clusters by size: a large year, or an agency holding a third of
+    all rows, is written by as many tasks as it needs, small ones by one.
+    ``replace_all`` replaces the whole stored table; otherwise only the
+    partitions present in ``df`` are replaced."""
+    (df.hint("rebalance", *[F.col(c) for c in by]).write.mode("overwrite")
        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
        .partitionBy(*by).format(fmt).save(path))
     return path
@@ -60,13 +53,13 @@ def write_report(df: DataFrame, path: str, schema: str, partition_by: Sequence[s
     """Write a report as CSV with a header and return it read back, so the
     caller's result is the stored report and the plan runs only once.
 
-    A report split by ``partition_by`` (one file set per field or grain) is
-    an aggregate whose size is bounded by its groups, so its rows are first
-    clustered by the partition columns: each folder gets one file instead
-    of one per task. ``order_by`` orders the rows within each file."""
+    Rows split by ``partition_by`` (one file set per field or grain) are
+    first clustered by those columns: small folders get one file instead of
+    one per task, large ones are split by size. ``order_by`` orders the rows
+    within each file."""
     spark = df.sparkSession
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     if order_by:
         df = df.sortWithinPartitions(*partition_by, *order_by)
     write_csv(df, path, partition_by=partition_by)

@@ -40,3 +40,16 @@ def test_recommendations_are_the_top_peaks(spark):
         ranked = sorted(best[r["applicant_id"]])
         assert (ranked[r["rank"] - 1][1], ranked[r["rank"] - 1][2]) == (r["respondent_id"], r["agency_code"])
     assert {r["applicant_id"] for r in recs} == set(best)
+
+
+def test_a_large_grid_scores_in_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from lendscope.operators import recommend as pairing
+
+    requests = spark.range(50).select(F.col("id").alias("applicant_id"))
+    grid = spark.range(2000).selectExpr("cast(id AS string) AS respondent_id", "1 AS agency_code",
+                                        "'x' AS respondent_name", "2010 AS as_of_year")
+    pairs = pairing.expand_applicants(requests, grid)
+    assert pairs.count() == 100_000
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1

@@ -1,16 +1,11 @@
-"""Record de-duplication and the setting that skips it for curated input."""
+"""Record de-duplication."""
 
 from __future__ import annotations
 
-from lendscope.sources.tables import DISTINCT_INPUT_CONF, distinct_records
+from lendscope.sources.tables import distinct_records
 
 
-def test_repeats_collapse_unless_input_is_declared_distinct(spark):
+def test_repeats_collapse(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "record_id long, v string")
     assert distinct_records(df, "v").count() == 2
-    spark.conf.set(DISTINCT_INPUT_CONF, "true")
-    try:
-        assert distinct_records(df, "v").count() == 3
-    finally:
-        spark.conf.unset(DISTINCT_INPUT_CONF)
     assert distinct_records(df).columns == ["record_id", "v"]

@@ -52,3 +52,11 @@ def test_band_counts_cuts_at_or_below(spark, incomes, cuts):
     df = spark.createDataFrame([(i,) for i in incomes], "income int")
     got = [r[0] for r in df.select(band_of("income", cuts)).collect()]
     assert got == [None if i is None else 10 * (1 + sum(c <= i for c in cuts)) for i in incomes]
+
+
+def test_all_white_space_is_trimmed_and_none_returned(spark):
+    from lendscope.functions.columns import digits_int, state_fips
+
+    df = spark.createDataFrame([("\t42",), ("6\n",), (" \r\n7 ",), ("4 2",), ("4\n2",)], "v string")
+    got = [tuple(r) for r in df.select(digits_int("v"), state_fips("v")).collect()]
+    assert got == [(42, "42"), (6, "06"), (7, "07"), (None, None), (None, None)]
