@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 
+import pytest
+
 #: Invented documents with odd rows: nulls, repeats, an empty and a long text, and
 #: columns named like those that operators add.
 DOCS_SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, size long, score double, "
@@ -17,6 +20,16 @@ TEXTS = [
 ]
 
 
+@pytest.fixture
+def documents(spark):
+    return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+
+
+@pytest.fixture
+def tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 def odd_documents(spark):
     rows = [(i, t, "en", f"s{i % 4}" if i % 5 else None, len(t or ""), 1, 0.5, 2, 3, 4, 5, 6) for i, t in enumerate(TEXTS)]
     rows += [rows[0], rows[0], (3, "another text under a repeated id", None, None, *[None] * 8), (None,) * 12,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from llm_rows import smallest_reachable
+from llm_rows import smallest_reachable, tables
 
 from lendscope.llm import covertree
 from lendscope.llm.covertree import link_embeddings

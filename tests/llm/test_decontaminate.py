@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from llm_rows import odd_documents, words_of
+from llm_rows import odd_documents, tables, words_of
 
 from lendscope.llm.decontaminate import find_contamination
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from llm_rows import odd_documents
+from llm_rows import odd_documents, tables
 from pyspark.sql import functions as F
 
 from lendscope.llm.language import BLOCK, identify_language, subword_counts

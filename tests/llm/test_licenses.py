@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from llm_rows import odd_documents, words_of
+from llm_rows import odd_documents, tables, words_of
 
 from lendscope.llm.licenses import GRANTS, PHRASES, scan_licenses
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from llm_rows import odd_documents
+from llm_rows import odd_documents, tables
 
 from lendscope.llm.mixture import mix_sources, take_mixture
 

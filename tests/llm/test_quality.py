@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from llm_rows import odd_documents
+from llm_rows import odd_documents, tables
 from pyspark.sql import functions as F
 
 from lendscope.llm.quality import score_quality

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from llm_rows import odd_documents
+from llm_rows import odd_documents, tables
 
 from lendscope.llm import repeats
 from lendscope.llm.repeats import MATCH, remove_repeats

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
-from llm_rows import odd_documents, smallest_reachable
+from llm_rows import documents, odd_documents, smallest_reachable
 
 from lendscope.llm.simhash import (
     bucket_keys, codeword_keys, drop_near_duplicates, fingerprint, fingerprint_links, simhash_components)
