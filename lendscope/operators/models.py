@@ -9,13 +9,13 @@ learned from the training part only. The fitted pipelines run as plain
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,20 +108,29 @@ def naive_bayes_table(spark: SparkSession, model, names: Sequence[str]) -> DataF
                                        "log_prior double, log_theta double")
 
 
-def tune_model(rows: DataFrame, estimator, grid: list, folds: int = 4, seed: int = 42,
-               numeric: Sequence[str] = COMPARE_NUMERIC, categorical: Sequence[str] = COMPARE_CATEGORIES,
-               score_col: str = "probability", fold_col: str = "fold"):
-    """Cross-validate ``estimator`` (after the feature stages) over a
-    parameter ``grid`` by exact AUC. ``rows`` carry a ``fold_col`` in
-    0..folds-1 (see ``sampling.assign_folds``), so folds do not depend on
-    partitioning. All settings are fitted in parallel; the best is refitted
-    on every row. Returns the fitted cross-validation model, whose
-    ``avgMetrics`` follow ``grid``."""
-    stages = category_pipeline(numeric, categorical) + [estimator]
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol="label", numBins=0)
-    cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol=fold_col, numFolds=folds, seed=seed, parallelism=max(1, len(grid)))
-    return cv.fit(rows)
+def tune_model(rows: DataFrame, estimator, grid: list, folds: int = 4, numeric: Sequence[str] = COMPARE_NUMERIC,
+               categorical: Sequence[str] = COMPARE_CATEGORIES, score_col: str = "probability",
+               fold_col: str = "fold") -> tuple[list[float], int, PipelineModel]:
+    """Cross-validate ``estimator`` over a parameter ``grid`` by exact AUC.
+
+    ``rows`` carry a ``fold_col`` in 0..folds-1 (see ``sampling.assign_folds``),
+    so folds do not depend on partitioning. The feature stages are fitted once
+    per fold, then all settings in parallel. Returns the mean AUC of each
+    setting, the place of the best one (the first on a tie), and the pipeline
+    with that setting fitted on every row."""
+    totals = [0.0] * len(grid)
+    for fold in range(folds):
+        train, test = rows.where(F.col(fold_col) != fold), rows.where(F.col(fold_col) == fold)
+        stages = Pipeline(stages=category_pipeline(numeric, categorical)).fit(train)
+        train, test = stages.transform(train).cache(), stages.transform(test).cache()
+        train.count(), test.count()
+        with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+            aucs = pool.map(lambda setting: evaluate_auc(estimator.fit(train, setting).transform(test), score_col), grid)
+            totals = [t + auc for t, auc in zip(totals, aucs)]
+        train.unpersist()
+        test.unpersist()
+    best = totals.index(max(totals))
+    return [t / folds for t in totals], best, fit_pipeline(rows, estimator.copy(grid[best]), numeric, categorical)
 
 
 def save_model(model: PipelineModel, path: str) -> str:

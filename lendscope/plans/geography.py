@@ -65,6 +65,9 @@ def county_match_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     the per-(state, county name) audit."""
     out_dir = out_dir or run_dir(spark, "county_match")
     apps, keys, bound = _labelled_and_keys(spark, data_dir, "as_of_year", "state_name")
+    # Read and made distinct once; the three results come from the stored rows.
+    apps.write.parquet(f"{out_dir}/applications")
+    apps = spark.read.parquet(f"{out_dir}/applications")
     counties = geography.join_county_state(
         geography.clean_geography(tables.counties(spark, data_dir), "county"),
         geography.clean_geography(tables.states(spark, data_dir), "state"), with_wkt=False)

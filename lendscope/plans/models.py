@@ -3,7 +3,9 @@ tuning, metrics, sampling and the lender approval model."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.functions import vector_to_array
@@ -138,6 +140,17 @@ def _split(spark: SparkSession, data_dir: str, seed: int = 42):
     return sampling.train_test_split(rows, (0.8, 0.2), seed)
 
 
+@contextmanager
+def _cached_split(spark: SparkSession, data_dir: str, seed: int) -> Iterator[tuple[DataFrame, DataFrame, int, int]]:
+    """Both parts, cached for as long as they are used, and their sizes."""
+    train, test = (part.cache() for part in _split(spark, data_dir, seed))
+    try:
+        yield train, test, train.count(), test.count()
+    finally:
+        train.unpersist()
+        test.unpersist()
+
+
 def _holdout(model, test: DataFrame, score_col: str = "probability"):
     pred = model.transform(test)
     return models.evaluate_auc(pred, score_col), models.evaluate_accuracy(pred)
@@ -146,37 +159,25 @@ def _holdout(model, test: DataFrame, score_col: str = "probability"):
 def fit_logistic(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Logistic regression (5 iterations, no penalty) on the comparison
     rows; hold-out AUC of the approval probability and the part sizes."""
-    train, test = _split(spark, data_dir, seed)
-    train = train.cache()
-    model = models.fit_pipeline(train, models.logistic())
-    auc, _ = _holdout(model, test)
-    n_train, n_test = train.count(), test.count()
-    train.unpersist()
+    with _cached_split(spark, data_dir, seed) as (train, test, n_train, n_test):
+        auc = models.evaluate_auc(models.fit_pipeline(train, models.logistic()).transform(test), "probability")
     return spark.createDataFrame([(auc, n_train, n_test)], "auc double, n_train bigint, n_test bigint")
 
 
 def fit_linear_svc(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Linear SVM (regularisation 0.1, 1 iteration); hold-out AUC of its
     margin and accuracy of its sign."""
-    train, test = _split(spark, data_dir, seed)
-    train = train.cache()
-    model = models.fit_pipeline(train, models.linear_svc())
-    auc, acc = _holdout(model, test, "rawPrediction")
-    n_train, n_test = train.count(), test.count()
-    train.unpersist()
+    with _cached_split(spark, data_dir, seed) as (train, test, n_train, n_test):
+        auc, acc = _holdout(models.fit_pipeline(train, models.linear_svc()), test, "rawPrediction")
     return spark.createDataFrame([(auc, acc, n_train, n_test)],
                                  "auc double, accuracy double, n_train bigint, n_test bigint")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Default random forest regressor on the 0/1 label; hold-out RMSE."""
-    train, test = _split(spark, data_dir, seed)
-    train = train.withColumn("label", F.col("label").cast("double")).cache()
-    model = models.fit_pipeline(train, models.random_forest())
-    pred = model.transform(test.withColumn("label", F.col("label").cast("double")))
-    rmse = models.evaluate_rmse(pred)
-    n_train, n_test = train.count(), test.count()
-    train.unpersist()
+    with _cached_split(spark, data_dir, seed) as (train, test, n_train, n_test):
+        train, test = (part.withColumn("label", F.col("label").cast("double")) for part in (train, test))
+        rmse = models.evaluate_rmse(models.fit_pipeline(train, models.random_forest()).transform(test))
     return spark.createDataFrame([(rmse, n_train, n_test)], "rmse double, n_train bigint, n_test bigint")
 
 
@@ -188,16 +189,13 @@ def compare_approval_models(spark: SparkSession, data_dir: str, seed: int = 42,
     The three models are fitted and evaluated concurrently over the cached
     split (each fit is itself a distributed job)."""
     out_dir = out_dir or run_dir(spark, "model_comparison")
-    train, test = _split(spark, data_dir, seed)
-    train, test = train.cache(), test.cache()
-    n_train, n_test = train.count(), test.count()
     estimators = {
         "naive_bayes": (models.naive_bayes(), "probability"),
         "logistic_regression": (models.logistic(), "probability"),
         "linear_svm": (models.linear_svc(), "rawPrediction"),
     }
 
-    def run(name: str) -> tuple:
+    def run(name: str, train: DataFrame, test: DataFrame) -> tuple:
         estimator, score_col = estimators[name]
         model = models.fit_pipeline(train, estimator)
         auc, acc = _holdout(model, test, score_col)
@@ -205,12 +203,11 @@ def compare_approval_models(spark: SparkSession, data_dir: str, seed: int = 42,
         table = (models.naive_bayes_table(spark, model, names) if name == "naive_bayes"
                  else models.coefficient_table(spark, model, names))
         table.write.mode("overwrite").parquet(f"{out_dir}/parameters/{name}")
-        return (name, auc, acc, n_train, n_test)
+        return name, auc, acc
 
-    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
-        results = list(pool.map(run, estimators))
-    train.unpersist()
-    test.unpersist()
+    with (_cached_split(spark, data_dir, seed) as (train, test, *sizes),
+          ThreadPoolExecutor(max_workers=len(estimators)) as pool):
+        results = [(*r, *sizes) for r in pool.map(lambda name: run(name, train, test), estimators)]
     return spark.createDataFrame(results, "model string, auc double, accuracy double, n_train bigint, n_test bigint")
 
 
@@ -230,15 +227,16 @@ def tune_logistic_model(spark: SparkSession, data_dir: str, seed: int = 42, fold
     out_dir = out_dir or run_dir(spark, "tuned_logistic")
     rows = sampling.assign_folds(compare_rows(spark, data_dir), folds, seed).cache()
     lr = models.logistic(max_iter=10)
-    grid = (ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.01])
+    # Of equal settings the first is chosen, so weaker penalties come first.
+    grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1])
             .addGrid(lr.elasticNetParam, [0.0, 0.5, 1.0]).build())
-    fitted = models.tune_model(rows, lr, grid, folds, seed)
+    grid.sort(key=lambda m: (m[lr.regParam], m[lr.elasticNetParam]))
+    aucs, best, model = models.tune_model(rows, lr, grid, folds)
     rows.unpersist()
-    fitted.bestModel.write().overwrite().save(f"{out_dir}/model")
-    results = [(float(m[lr.regParam]), float(m[lr.elasticNetParam]), float(a))
-               for m, a in zip(grid, fitted.avgMetrics)]
-    best = max(results, key=lambda r: (r[2], -r[0], -r[1]))
-    return spark.createDataFrame([(r, e, a, (r, e, a) == best) for r, e, a in results],
+    models.save_model(model, f"{out_dir}/model")
+    results = [(float(m[lr.regParam]), float(m[lr.elasticNetParam]), auc, i == best)
+               for i, (m, auc) in enumerate(zip(grid, aucs))]
+    return spark.createDataFrame(results,
                                  "reg_param double, elastic_net double, mean_auc double, best boolean")
 
 

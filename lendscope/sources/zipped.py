@@ -37,24 +37,29 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each archive path in the input, yield its members' text lines in
-    batches of at most ``BATCH_LINES``."""
+def archive_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each archive path in the input, from its directory."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
             with _open(path) as raw, zipfile.ZipFile(raw) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    lines: list[str] = []
-                    with archive.open(info) as member:
-                        for line in io.TextIOWrapper(member, encoding="utf-8", newline=""):
-                            lines.append(line.rstrip("\r\n"))
-                            if len(lines) >= BATCH_LINES:
-                                yield _lines_batch(path, info.filename, lines)
-                                lines = []
-                    if lines:
-                        yield _lines_batch(path, info.filename, lines)
+                names = [info.filename for info in archive.infolist() if not info.is_dir()]
+            yield pa.RecordBatch.from_arrays([pa.array([path] * len(names), pa.string()), pa.array(names, pa.string())],
+                                             names=["archive", "member"])
+
+
+def member_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text lines of each (archive, member), in batches of at most ``BATCH_LINES``."""
+    for batch in batches:
+        for path, name in zip(*[c.to_pylist() for c in batch.columns]):
+            with _open(path) as raw, zipfile.ZipFile(raw) as archive, archive.open(name) as member:
+                lines: list[str] = []
+                for line in io.TextIOWrapper(member, encoding="utf-8", newline=""):
+                    lines.append(line.rstrip("\r\n"))
+                    if len(lines) >= BATCH_LINES:
+                        yield _lines_batch(path, name, lines)
+                        lines = []
+                if lines:
+                    yield _lines_batch(path, name, lines)
 
 
 def _lines_batch(path: str, member: str, lines: list[str]) -> pa.RecordBatch:
@@ -66,15 +71,17 @@ def _lines_batch(path: str, member: str, lines: list[str]) -> pa.RecordBatch:
 def read_zip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text lines of every member of every ``.zip`` archive under ``folder``.
 
-    Paths are listed without reading content and spread one archive per
-    task before decoding."""
+    Archive directories are read first; members are then spread over tasks,
+    so those of one large archive are decoded side by side."""
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
              .option("recursiveFileLookup", True).load(folder).select("path"))
     n = max(1, paths.count())
     # Ship this module's functions by value, so executors need not have the
     # package installed to decode archives.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return paths.repartitionByRange(n, "path").mapInArrow(archive_lines, LINE_SCHEMA)
+    members = paths.repartitionByRange(n, "path").mapInArrow(archive_members, "archive string, member string")
+    tasks = max(1, members.count())
+    return members.repartitionByRange(tasks, "archive", "member").mapInArrow(member_lines, LINE_SCHEMA)
 
 
 def read_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:

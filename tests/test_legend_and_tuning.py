@@ -27,5 +27,8 @@ def test_tune_model_scores_every_setting(spark):
                                      "applicant_sex string, state_abbr string, race_ethnicity string")
     lr = models.logistic(max_iter=5)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.01]).build()
-    fitted = models.tune_model(sampling.assign_folds(df, 3, 7), lr, grid, folds=3, seed=7)
-    assert len(fitted.avgMetrics) == 2 and all(0.5 < m <= 1 for m in fitted.avgMetrics)
+    same = [grid[1], *grid, grid[1]]
+    aucs, best, model = models.tune_model(sampling.assign_folds(df, 3, 7), lr, same, folds=3)
+    assert len(aucs) == 4 and all(0.5 < m <= 1 for m in aucs)
+    assert best == aucs.index(max(aucs)) < 3
+    assert model.stages[-1].getRegParam() == same[best][lr.regParam]
