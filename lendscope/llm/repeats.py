@@ -31,6 +31,8 @@ OFTEN, MOST_COPIED = 32, 10_000
 #: how far before the anchor its first and last string start.
 HASH_BITS, HASH_SHIFT, PLACE_SHIFT, FIRST_SHIFT = 17, 46, 14, 7
 NO_ID = (1 << 63) - 1
+#: Stands for the hash of covered text that is known to repeat earlier text.
+REPEATED = -(1 << 63)
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -85,13 +87,22 @@ def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         held: list[tuple[np.ndarray, ...]] = []
         ids, hashes = batch.column("id").to_numpy(), batch.column("text_hash").to_numpy()
-        for doc_id, text_hash, text in zip(ids, hashes, utf8_values(batch.column("text"))):
+        texts = utf8_values(batch.column("text"))
+        for i in np.lexsort((hashes, ids)).tolist():
+            doc_id, text_hash, text = ids[i], hashes[i], texts[i]
             if len(text) >= MATCH:
                 anchor, covered, position = anchors(text)
                 held.append((anchor.view(np.int64), covered.view(np.int64), np.full(len(anchor), doc_id),
                              position | int(text_hash) << HASH_SHIFT))
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)],
+            anchor, covered, doc_id, position = map(np.concatenate, zip(*held))
+            _, at, group = np.unique(anchor ^ covered, return_index=True, return_inverse=True)
+            first = at[group]
+            itself = (doc_id == doc_id[first]) & (position == position[first])
+            # What this batch already shows to be repeated needs no comparing elsewhere.
+            covered = np.where(itself, covered, REPEATED)
+            kept = ~itself | (first == np.arange(len(first)))
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (anchor, covered, doc_id, position)],
                                              names=["anchor", "covered", "id", "position"])
 
 
@@ -109,8 +120,11 @@ def _compare_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     held = np.empty((4, 0), np.int64)
     for batch in batches:
-        if batch.num_rows:
-            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        new = np.stack([c.to_numpy() for c in batch.columns])
+        known = new[1] == REPEATED
+        yield told(new[:, known], True)
+        if not known.all():
+            rows = np.concatenate([held, new[:, ~known]], axis=1)
             same = np.cumprod(rows[:, 1:] == rows[:, :-1], axis=0).astype(bool)
             # A row given twice, as repeated input rows are, is no repeat of itself.
             repeated, twice = np.append(False, same[1]), np.append(False, same[3])
@@ -216,7 +230,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     occurrence that the suffixes tell apart. ``first`` marks the one to keep."""
     rows = (docs.select("id", "text_hash", "text").mapInArrow(
         _emit_anchors, "anchor long, covered long, id long, position long")
-        .repartition("anchor").sortWithinPartitions("anchor", "covered", "id", "position"))
+        .repartition(F.when(F.col("covered") == REPEATED, F.xxhash64("id", "position")).otherwise(F.col("anchor")))
+        .sortWithinPartitions("anchor", "covered", "id", "position"))
     compared = stored(rows.mapInArrow(_compare_covered, "anchor long, id long, position long, whole boolean"), "anchors")
     place = F.expr(f"shiftright(position, {PLACE_SHIFT}) & 4294967295")
     whole = compared.where("whole").select(
