@@ -16,7 +16,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import cohort_condition, digits_int, padded_code
+from lendscope.functions.columns import cohort_condition, digits_int
 
 
 def model_rows(apps: DataFrame) -> DataFrame:

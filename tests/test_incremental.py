@@ -91,3 +91,19 @@ def test_stream_rates_equal_the_batch_report_after_a_restart(spark, tmp_path):
     cols = ["as_of_year", "state_code", "approved", "denied", "total", "denial_rate"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == \
         sorted(map(tuple, batch.select(*cols).collect()), key=str)
+
+
+REQUEST_SCHEMA = ("applicant_id bigint, received_at timestamp, state_code string, income bigint, loan_amount bigint, "
+                  "applicant_sex int, applicant_race_1 int, applicant_ethnicity int")
+
+
+def test_request_stream_answers_each_request_once_over_a_restart(spark, tmp_path):
+    # Made-up requests; the second file repeats one of the first.
+    rows = [(i, None, "06" if i % 2 else "VI", 50_000, 100_000, 1, 5, 2) for i in range(6)]
+    schema = spark.createDataFrame([], REQUEST_SCHEMA).schema
+    args = (spark, f"{tmp_path}/source/*", f"{tmp_path}/checkpoint", f"{tmp_path}/sink", schema)
+    spark.createDataFrame(rows[:4], REQUEST_SCHEMA).write.parquet(f"{tmp_path}/source/a")
+    assert streams.stream_request_validation(*args).count() == 4
+    spark.createDataFrame(rows[3:], REQUEST_SCHEMA).write.parquet(f"{tmp_path}/source/b")
+    got = streams.stream_request_validation(*args).collect()
+    assert sorted((r["applicant_id"], r["valid"]) for r in got) == [(i, i % 2 == 1) for i in range(6)]
