@@ -234,10 +234,12 @@ def test_code_tables_and_code_join(spark):
 
 
 def test_outcome_extract_filters_each_field_on_itself(spark):
-    df = one_per_action(spark).withColumn("applicant_sex", F.lit(3))
-    assert clean.outcome_extract(df, "sex").count() == 0
-    race = clean.outcome_extract(df, "race").collect()
-    assert sorted(r["outcome"] for r in race) == ["approved"] * 3 + ["denied"] * 2
+    df = one_per_action(spark).withColumn("applicant_sex", F.lit(3)).withColumn("applicant_race_1", F.lit(7))
+    rows = clean.outcome_extract(df).collect()
+    assert not [r for r in rows if r["field"] == "sex"]
+    race = [(r["value"], r["action"]) for r in rows if r["field"] == "race"]
+    # Actions 1, 2 and 8 are accepted, 3 and 7 denied; the others drop out.
+    assert sorted(race) == [(7, "accept")] * 3 + [(7, "deny")] * 2
 
 
 def test_exact_quantiles_take_the_smallest_value_reaching_p(spark):
