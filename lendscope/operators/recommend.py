@@ -10,6 +10,10 @@ shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +68,35 @@ def rank_lenders(peaks: DataFrame, top: int = 5) -> DataFrame:
     return (peaks.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top))
 
 
+#: Every combination of the demographic codes that a valid request can have.
+DEMOGRAPHICS = {"applicant_sex": (1, 2), "applicant_race_1": (1, 2, 3, 4, 5), "applicant_ethnicity": (1, 2)}
+
+
+def vary_demographics(recommended: DataFrame, requests: DataFrame, grid: DataFrame) -> DataFrame:
+    """Each recommended (applicant, lender) for every combination of DEMOGRAPHICS
+    and every year of the grid, ready for ``scoring_features``. ``own`` marks the
+    codes of the request itself; all other columns are as requested.
+
+    Requests join their own few rows by applicant, which is how recommendations
+    come partitioned, and multiply only after that."""
+    combinations = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(DEMOGRAPHICS, codes)])
+                             for codes in product(*DEMOGRAPHICS.values())])
+    lenders = recommended.select("applicant_id", "respondent_id", "agency_code")
+    varied = lenders.join(requests, "applicant_id").withColumn("_codes", F.explode(combinations))
+    own = reduce(and_, [F.col(c) == F.col(f"_codes.{c}") for c in DEMOGRAPHICS])
+    varied = varied.withColumn("own", own).withColumns({c: F.col(f"_codes.{c}") for c in DEMOGRAPHICS}).drop("_codes")
+    return varied.join(sized_broadcast(grid.select(*GRID_FIELDS)), ["respondent_id", "agency_code"])
+
+
+def compare_demographics(scores: DataFrame) -> DataFrame:
+    """Peak approval probability over the years for each applicant, lender and
+    combination of codes, and its difference from that of the applicant's own."""
+    keys = ["applicant_id", "respondent_id", "agency_code"]
+    peaks = scores.groupBy(*keys, *DEMOGRAPHICS, "own").agg(F.max("p_approved").alias("peak_probability"))
+    own_peak = F.max(F.when(F.col("own"), F.col("peak_probability"))).over(Window.partitionBy(*keys))
+    return peaks.withColumn("difference", F.col("peak_probability") - own_peak)
+
+
 def lender_trends(scores: DataFrame, top: int = 3) -> DataFrame:
     """Yearly probabilities of each applicant's ``top`` lenders with their
     peak. Both windows (per lender and per applicant) use the partitioning by

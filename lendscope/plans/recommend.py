@@ -216,3 +216,13 @@ def lender_trends(spark: SparkSession, data_dir: str, model_dir: str | None = No
     model, grid = load_approval_model(spark, data_dir, model_dir)
     scores = scored_requests(spark, _valid_requests(spark, data_dir), model, grid)
     return recommend.lender_trends(scores, top)
+
+
+def compare_demographics(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 5) -> DataFrame:
+    """How each recommended lender's approval probability would change if only
+    the applicant's sex, race or ethnicity were different."""
+    model, grid = load_approval_model(spark, data_dir, model_dir)
+    requests = _valid_requests(spark, data_dir)
+    ranked = recommend.rank_lenders(recommend.peak_by_lender(scored_requests(spark, requests, model, grid)), top)
+    varied = recommend.scoring_features(recommend.vary_demographics(ranked, requests, grid))
+    return recommend.compare_demographics(models.positive_probability(model.transform(varied)))

@@ -7,8 +7,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root, duckdb_rows
+from lendscope.operators.recommend import peak_by_lender
 from lendscope.plans import recommend
 
 
@@ -53,3 +55,24 @@ def test_a_large_grid_scores_in_several_tasks(spark):
     pairs = pairing.expand_applicants(requests, grid)
     assert pairs.count() == 100_000
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_changed_demographics_score_like_requests_that_state_them(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows = recommend.compare_demographics(spark, data_dir).collect()
+    recommended = {(r["applicant_id"], r["respondent_id"], r["agency_code"]): r["peak_probability"]
+                   for r in recommend.recommend_lenders(spark, data_dir).collect()}
+    own = {(r["applicant_id"], r["respondent_id"], r["agency_code"]): r for r in rows if r["own"]}
+    assert {k: r["peak_probability"] for k, r in own.items()} == recommended and len(rows) == 20 * len(recommended)
+    assert {r["difference"] for r in own.values()} == {0.0}
+
+    model, grid = recommend.load_approval_model(spark, data_dir)
+    stated = recommend._valid_requests(spark, data_dir).withColumns(
+        {"applicant_sex": F.lit(2), "applicant_race_1": F.lit(3), "applicant_ethnicity": F.lit(1)})
+    peaks = {(r["applicant_id"], r["respondent_id"], r["agency_code"]): r["peak_probability"] for r in
+             peak_by_lender(recommend.scored_requests(spark, stated, model, grid)).collect()}
+    for r in rows:
+        key = (r["applicant_id"], r["respondent_id"], r["agency_code"])
+        assert r["difference"] == r["peak_probability"] - own[key]["peak_probability"]
+        if (r["applicant_sex"], r["applicant_race_1"], r["applicant_ethnicity"]) == (2, 3, 1):
+            assert r["peak_probability"] == peaks[key]
