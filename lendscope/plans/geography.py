@@ -10,6 +10,7 @@ from lendscope.operators import geography
 from lendscope.plans.cleaning import SQL_COUNTY, SQL_STATE
 from lendscope.session import run_dir
 from lendscope.sources import tables
+from lendscope.sources.shapefiles import read_shapefiles, shapefile_table
 from lendscope.sources.writers import write_csv, write_json
 
 COUNTY_EXPORT_SCHEMA = (
@@ -40,6 +41,19 @@ def export_geography(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.schema(COUNTY_EXPORT_SCHEMA).json(f"{out_dir}/counties")
 
 
+BOUNDARY_FIELDS = ("GEOID", "STATEFP", "COUNTYFP", "REGION", "STUSPS", "NAME", "NAMELSAD", "FUNCSTAT", "ALAND",
+                   "INTPTLAT", "INTPTLON")
+
+
+def decode_boundaries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Boundary shapefiles, one folder of sets per layer, as attribute columns and
+    WKT text. Each layer is stored as JSON lines; returns all as read back."""
+    out_dir = out_dir or run_dir(spark, "boundaries")
+    shapes = shapefile_table(read_shapefiles(spark, folder), BOUNDARY_FIELDS)
+    shapes.write.partitionBy("layer").json(out_dir)
+    return spark.read.schema(shapes.schema).json(out_dir).select(*shapes.columns)
+
+
 def _labelled_and_keys(spark: SparkSession, data_dir: str, *columns: str):
     apps = tables.labelled(spark, data_dir, "state_abbr", "county_name", *columns)
     counties = tables.counties(spark, data_dir)

@@ -2,12 +2,9 @@
 
 A shapefile set is a ``.shp`` file of geometries, a ``.dbf`` table of
 attributes in the same record order, and optionally a ``.cpg`` file naming
-the attribute text encoding. Each set is one task: the two files are read
-front to back as streams and records are emitted in bounded batches, so the
-driver only lists paths. Polygon geometries (plain, Z and M) become WKT
-``POLYGON`` or ``MULTIPOLYGON`` text; rings wound clockwise are shells and
-the counter-clockwise rings that follow a shell are its holes, as the
-format specifies.
+the attributes' character set. Each set is one task: its files are read front
+to back as streams and records are emitted in bounded batches, so the driver
+only lists paths. Polygons (plain, Z and M) become WKT text.
 """
 
 from __future__ import annotations
@@ -15,7 +12,9 @@ from __future__ import annotations
 import struct
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -28,31 +27,33 @@ BATCH_RECORDS = 1024
 POLYGON_TYPES = (5, 15, 25)
 
 
-def _number(v: float) -> str:
-    text = repr(float(v))
-    return text[:-2] if text.endswith(".0") else text
+def _clockwise(ring: np.ndarray) -> bool:
+    x, y = (ring - ring[0]).T
+    return (x[:-1] * y[1:] - x[1:] * y[:-1]).sum() <= 0
 
 
-def _ring_wkt(points: Sequence[tuple[float, float]]) -> str:
-    return "(" + ", ".join(f"{_number(x)} {_number(y)}" for x, y in points) + ")"
+def _points_inside(points: np.ndarray, ring: np.ndarray) -> int:
+    """How many points lie inside a ring: those from which a line to the right
+    crosses it an odd number of times."""
+    (x0, y0), (x1, y1) = ring[:-1].T, ring[1:].T
+    x, y = points[:, :1], points[:, 1:]
+    spans = (y0 > y) != (y1 > y)
+    crossing = x0 + (y - y0) * (x1 - x0) / np.where(y1 == y0, 1, y1 - y0)
+    return int(((spans & (crossing > x)).sum(axis=1) % 2).sum())
 
 
-def _signed_area(points: Sequence[tuple[float, float]]) -> float:
-    return sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in zip(points, points[1:])) / 2.0
-
-
-def polygon_wkt(rings: Sequence[Sequence[tuple[float, float]]]) -> str | None:
-    """WKT of a shapefile polygon given as its rings."""
-    polygons: list[list[Sequence[tuple[float, float]]]] = []
-    for ring in rings:
-        if _signed_area(ring) <= 0 or not polygons:
-            polygons.append([ring])
-        else:
-            polygons[-1].append(ring)
-    if not polygons:
-        return None
-    bodies = ["(" + ", ".join(_ring_wkt(r) for r in p) + ")" for p in polygons]
-    return f"POLYGON {bodies[0]}" if len(bodies) == 1 else f"MULTIPOLYGON ({', '.join(bodies)})"
+def polygon_wkt(rings: Sequence[np.ndarray]) -> str | None:
+    """WKT of a shapefile polygon. Clockwise rings are outer ones; each other
+    ring is a hole of the outer ring around it, wherever it is stored."""
+    outer = [r for r in rings if _clockwise(r)] or list(rings)
+    polygons = [[r] for r in outer]
+    if len(outer) < len(rings):
+        for hole in (r for r in rings if not _clockwise(r)):
+            around = max(range(len(outer)), key=lambda i: _points_inside(hole, outer[i])) if len(outer) > 1 else 0
+            polygons[around].append(hole)
+    bodies = ["(" + ", ".join("(" + ", ".join(f"{x:.6f} {y:.6f}" for x, y in ring.tolist()) + ")" for ring in p) + ")"
+              for p in polygons]
+    return None if not bodies else f"POLYGON {bodies[0]}" if len(bodies) == 1 else f"MULTIPOLYGON ({', '.join(bodies)})"
 
 
 def _read_exact(f, n: int) -> bytes:
@@ -63,68 +64,49 @@ def _read_exact(f, n: int) -> bytes:
 
 
 def _shapes(f) -> Iterator[str | None]:
+    """WKT of each shape; None for null shapes and those that aren't polygons."""
     _read_exact(f, 100)
-    while True:
-        head = f.read(8)
-        if len(head) < 8:
-            return
-        _, words = struct.unpack(">ii", head)
-        content = _read_exact(f, words * 2)
-        shape_type = struct.unpack("<i", content[:4])[0]
-        if shape_type not in POLYGON_TYPES:
+    while len(head := f.read(8)) == 8:
+        content = _read_exact(f, struct.unpack(">ii", head)[1] * 2)
+        if struct.unpack_from("<i", content)[0] not in POLYGON_TYPES:
             yield None
             continue
-        n_parts, n_points = struct.unpack("<ii", content[36:44])
-        parts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]))
-        start = 44 + 4 * n_parts
-        coords = struct.unpack(f"<{2 * n_points}d", content[start:start + 16 * n_points])
-        points = list(zip(coords[0::2], coords[1::2]))
-        bounds = parts + [n_points]
-        yield polygon_wkt([points[bounds[i]:bounds[i + 1]] for i in range(n_parts)])
+        n_parts, n_points = struct.unpack_from("<ii", content, 36)
+        starts = np.frombuffer(content, "<i4", n_parts, 44)
+        points = np.frombuffer(content, "<f8", 2 * n_points, 44 + 4 * n_parts).reshape(-1, 2)
+        yield polygon_wkt(np.split(points, starts[1:]) if n_parts else [])
 
 
 def _records(f, encoding: str) -> Iterator[dict[str, str] | None]:
-    head = _read_exact(f, 32)
-    n_records, header_len, record_len = struct.unpack("<IHH", head[4:12])
-    fields = []
-    for _ in range((header_len - 33) // 32):
-        d = _read_exact(f, 32)
-        fields.append((d[:11].split(b"\x00")[0].decode("ascii"), chr(d[11]), d[16]))
-    _read_exact(f, header_len - 32 - 32 * len(fields))
+    """Each record's trimmed attribute texts by field name; None for deleted ones."""
+    n_records, header_len, record_len = struct.unpack_from("<IHH", _read_exact(f, 32), 4)
+    header = _read_exact(f, header_len - 32)
+    fields = [*takewhile(lambda d: d[:1] != b"\r", (header[i:i + 32] for i in range(0, len(header), 32)))]
+    names = [d[:11].split(b"\x00")[0].decode("ascii") for d in fields]
+    ends = np.cumsum([1, *(d[16] for d in fields)]).tolist()
     for _ in range(n_records):
         raw = _read_exact(f, record_len)
-        if raw[:1] == b"*":
-            yield None
-            continue
-        pos, row = 1, {}
-        for name, kind, width in fields:
-            text = raw[pos:pos + width].decode(encoding, errors="replace")
-            row[name] = text.rstrip() if kind == "C" else text.strip()
-            pos += width
-        yield row
+        texts = (raw[s:e].decode(encoding, errors="replace").strip(" \x00") for s, e in zip(ends, ends[1:]))
+        yield None if raw[:1] == b"*" else dict(zip(names, texts))
 
 
 def _encoding(path: str) -> str:
     try:
         with _open(path[:-4] + ".cpg") as f:
-            name = f.read().decode("ascii").strip()
-            return name or "latin-1"
-    except (OSError, FileNotFoundError):
+            return f.read().decode("ascii").strip() or "latin-1"
+    except FileNotFoundError:
         return "latin-1"
 
 
 def decode_shapefiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each ``.shp`` path in the input, yield its records with their
-    attributes and WKT geometry."""
+    """For each ``.shp`` path in the input, its records with attributes and WKT geometry."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            encoding = _encoding(path)
             rows: list[tuple] = []
             with _open(path) as shp, _open(path[:-4] + ".dbf") as dbf:
-                for i, (geometry, attrs) in enumerate(zip(_shapes(shp), _records(dbf, encoding))):
-                    if attrs is None:
-                        continue
-                    rows.append((path, i, list(attrs.items()), geometry))
+                for i, (geometry, attributes) in enumerate(zip(_shapes(shp), _records(dbf, _encoding(path)))):
+                    if attributes is not None:
+                        rows.append((path, i, list(attributes.items()), geometry))
                     if len(rows) >= BATCH_RECORDS:
                         yield _batch(rows)
                         rows = []
@@ -133,11 +115,9 @@ def decode_shapefiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    cols = list(zip(*rows))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int32()),
-         pa.array(cols[2], pa.map_(pa.string(), pa.string())), pa.array(cols[3], pa.string())],
-        names=["path", "record", "attributes", "geometry"])
+    types = (pa.string(), pa.int32(), pa.map_(pa.string(), pa.string()), pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      names=["path", "record", "attributes", "geometry"])
 
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,12 +126,15 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.shp")
              .option("recursiveFileLookup", True).load(folder).select("path"))
     n = max(1, paths.count())
+    # Ship these functions by value, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cloudpickle.register_pickle_by_value(sys.modules["lendscope.sources.zipped"])
     return paths.repartitionByRange(n, "path").mapInArrow(decode_shapefiles, SHAPE_SCHEMA)
 
 
 def shapefile_table(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Attribute columns (lower-case names) plus ``geometry`` from decoded
-    records, in the layout of the boundary tables."""
-    return records.select(*[F.col("attributes")[f].alias(f.lower()) for f in fields], "geometry")
+    """A ``layer`` column (the set's folder), the attributes ``fields`` under
+    lower-case names, NULL where a set lacks one, and ``geometry``."""
+    layer = F.element_at(F.split("path", "/"), -2)
+    return records.select(layer.alias("layer"), *[F.try_element_at("attributes", F.lit(f)).alias(f.lower()) for f in fields],
+                          "geometry")

@@ -1,16 +1,18 @@
-"""Shapefile decoding on a tiny set written by the test: a polygon with a
-hole, a two-part polygon, a deleted record and accented UTF-8 text."""
+"""Shapefile decoding on tiny, made-up sets written by the test."""
 
 from __future__ import annotations
 
 import struct
 
-from lendscope.sources import shapefiles
+from lendscope.plans import geography
 
 
 def write_polygon_shp(path, shapes):
     records = b""
     for i, rings in enumerate(shapes, start=1):
+        if not rings:
+            records += struct.pack(">ii", i, 2) + struct.pack("<i", 0)
+            continue
         points = [p for ring in rings for p in ring]
         parts, offset = [], 0
         for ring in rings:
@@ -42,19 +44,34 @@ def write_dbf(path, fields, rows, deleted=()):
         f.write(out + b"\x1a")
 
 
-def test_polygons_and_attributes_decode(spark, tmp_path):
-    square = [(0.0, 0.0), (0.0, 10.0), (10.0, 10.0), (10.0, 0.0), (0.0, 0.0)]
-    hole = [(2.0, 2.0), (4.0, 2.0), (4.0, 4.0), (2.0, 4.0), (2.0, 2.0)]
-    small = [(20.0, 0.0), (20.0, 1.5), (21.0, 1.5), (21.0, 0.0), (20.0, 0.0)]
-    write_polygon_shp(tmp_path / "counties.shp", [[square, hole], [square, small], [small]])
-    write_dbf(tmp_path / "counties.dbf", [("GEOID", 5), ("NAMELSAD", 24)],
-              [("35013", "Doña Ana County"), ("35001", "Bernalillo County"), ("35003", "Gone")], deleted={2})
-    (tmp_path / "counties.cpg").write_text("UTF-8")
-    records = shapefiles.read_shapefiles(spark, str(tmp_path))
-    rows = {r["geoid"]: r for r in shapefiles.shapefile_table(records, ["GEOID", "NAMELSAD"]).collect()}
-    assert set(rows) == {"35013", "35001"}
-    assert rows["35013"]["namelsad"] == "Doña Ana County"
-    assert rows["35013"]["geometry"] == ("POLYGON ((0 0, 0 10, 10 10, 10 0, 0 0), "
-                                        "(2 2, 4 2, 4 4, 2 4, 2 2))")
-    assert rows["35001"]["geometry"] == ("MULTIPOLYGON (((0 0, 0 10, 10 10, 10 0, 0 0)), "
-                                        "((20 0, 20 1.5, 21 1.5, 21 0, 20 0)))")
+SQUARE = [(0.0, 0.0), (0.0, 10.0), (10.0, 10.0), (10.0, 0.0), (0.0, 0.0)]
+HOLE = [(2.0, 2.0), (4.0, 2.0), (4.0, 4.0), (2.0, 4.0), (2.0, 2.0)]
+SMALL = [(20.0, 0.0), (20.0, 1.5), (21.0, 1.5), (21.0, 0.0), (20.0, 0.0)]
+
+
+def wkt(*rings):
+    return "(" + ", ".join("(" + ", ".join(f"{x:.6f} {y:.6f}" for x, y in r) + ")" for r in rings) + ")"
+
+
+def test_each_layer_is_decoded_and_stored(spark, tmp_path):
+    """A hole, a hole stored before its outer ring and after another one, a null
+    shape, a deleted record, accents, and a field that one layer lacks."""
+    for layer in ("county", "state"):
+        (tmp_path / "in" / layer).mkdir(parents=True)
+    county, state = tmp_path / "in" / "county" / "west", tmp_path / "in" / "state" / "all"
+    write_polygon_shp(f"{county}.shp", [[SQUARE, HOLE], [HOLE, SMALL, SQUARE], [], [SMALL]])
+    write_dbf(f"{county}.dbf", [("GEOID", 13), ("NAMELSAD", 24)],
+              [("35013", "Doña Ana County"), ("35001", " Bernalillo County"), ("35005", "Empty"), ("35003", "Gone")],
+              deleted={3})
+    county.with_suffix(".cpg").write_text("UTF-8")
+    write_polygon_shp(f"{state}.shp", [[SMALL]])
+    write_dbf(f"{state}.dbf", [("STUSPS", 2), ("GEOID", 2)], [("NM", "35")])
+
+    table = geography.decode_boundaries(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    rows = {(r["layer"], r["geoid"]): (r["stusps"], r["namelsad"], r["geometry"]) for r in table.collect()}
+    assert rows == {
+        ("county", "35013"): (None, "Doña Ana County", f"POLYGON {wkt(SQUARE, HOLE)}"),
+        ("county", "35001"): (None, "Bernalillo County", f"MULTIPOLYGON ({wkt(SMALL)}, {wkt(SQUARE, HOLE)})"),
+        ("county", "35005"): (None, "Empty", None),
+        ("state", "35"): ("NM", None, f"POLYGON {wkt(SMALL)}")}
+    assert {p.name for p in (tmp_path / "out").iterdir() if p.is_dir()} == {"layer=county", "layer=state"}
