@@ -9,6 +9,7 @@ Labels are attached after aggregating, to the small result only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -187,14 +188,25 @@ def lender_market_share(apps: DataFrame) -> DataFrame:
                              "denial_rate")
 
 
-def income_band_denial(apps: DataFrame, cuts: Sequence[int], policy: str = "with_preapproval") -> DataFrame:
-    """Rate per (year, income band) with given cuts; ``lower_cut`` is the
-    band's inclusive lower bound (NULL for the lowest band)."""
-    income = digits_int("applicant_income_000s")
-    rows = apps.select("as_of_year", "action_taken", band_of(income, cuts).alias("band")) \
-               .filter(F.col("band").isNotNull())
-    r = denial_rate(rows, ["as_of_year", "band"], policy=policy)
-    lower = F.element_at(F.array(F.lit(None).cast("int"), *[F.lit(int(c)) for c in cuts]),
-                         (F.col("band") / 10).cast("int"))
-    return r.select("as_of_year", F.col("band").cast("int").alias("band"), lower.alias("lower_cut"),
-                    "approved", "denied", "total", "denial_rate")
+def income_counts(apps: DataFrame, policy: str = "with_preapproval") -> DataFrame:
+    """Approved and denied applications per year and exact income."""
+    rows = apps.filter(is_decided(policy)).withColumn("income", digits_int("applicant_income_000s"))
+    return rows.filter("income IS NOT NULL").groupBy("as_of_year", "income").agg(*rate_counts(policy))
+
+
+def income_cuts(counts: DataFrame, probs: Sequence[float]) -> list[int]:
+    """Income quantiles over all applications of :func:`income_counts`, in order.
+
+    Exact, from how often each income occurs: the state has one entry per
+    different income in whole thousands, not one per application."""
+    found = counts.agg(F.percentile("income", list(probs), F.col("approved") + F.col("denied"))).first()[0]
+    return [math.ceil(c) for c in found or []]
+
+
+def income_band_denial(counts: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Rate per (year, income band) with given cuts, from :func:`income_counts`;
+    ``lower_cut`` is the band's inclusive lower bound (NULL for the lowest band)."""
+    r = with_totals(counts.groupBy("as_of_year", band_of("income", cuts).cast("int").alias("band"))
+                    .agg(F.sum("approved").alias("approved"), F.sum("denied").alias("denied")))
+    lower = F.element_at(F.array(F.lit(None).cast("int"), *[F.lit(c) for c in cuts]), (F.col("band") / 10).cast("int"))
+    return r.select("as_of_year", "band", lower.alias("lower_cut"), "approved", "denied", "total", "denial_rate")

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.codes import FIXED_INCOME_CUTS
-from lendscope.functions.columns import digits_int
-from lendscope.operators import profile, rates
+from lendscope.operators import rates
 from lendscope.session import run_dir
 from lendscope.sources import tables
 from lendscope.sources.writers import write_csv, write_report
@@ -229,14 +228,28 @@ def lender_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.lender_market_share(apps)
 
 
-def income_decile_denial(spark: SparkSession, data_dir: str, relative_error: float = 0.0001) -> DataFrame:
-    """Rate per (year, income decile) with cuts from approximate quantiles.
+INCOME_DECILE_DENIAL_SQL = f"""
+WITH d AS (SELECT DISTINCT record_id, as_of_year, action_taken, TRY_CAST(trim(applicant_income_000s) AS INTEGER) AS income
+           FROM loan_applications
+           WHERE action_taken IN (1, 2, 3, 7, 8) AND regexp_full_match(trim(applicant_income_000s), '[0-9]+')),
+q AS (SELECT list_transform(quantile_cont(income, [{', '.join(f'0.{i}' for i in range(1, 10))}]),
+                            lambda c: ceil(c)::INTEGER) AS cuts FROM d),
+b AS (SELECT as_of_year, action_taken, cuts, len(list_filter(cuts, lambda c: c <= income)) AS below FROM d, q)
+SELECT as_of_year, (10 * (1 + below))::INTEGER AS band, CASE WHEN below > 0 THEN cuts[below] END AS lower_cut,
+       count(*) FILTER (WHERE action_taken IN (1, 2, 8))::BIGINT AS approved,
+       count(*) FILTER (WHERE action_taken IN (3, 7))::BIGINT AS denied, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE action_taken IN (3, 7)) / count(*) AS denial_rate
+FROM b GROUP BY ALL
+"""
+
+
+def income_decile_denial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate per (year, income decile).
 
-    The nine cuts are one bounded aggregate (a merged quantile sketch) that
-    is brought to the driver; banding then runs as a column expression."""
+    Records are counted once per year, income and outcome, and the counts stored;
+    the nine cuts and the rates both come from them."""
     apps = tables.applications(spark, data_dir, "as_of_year", "action_taken", "applicant_income_000s")
-    decided = apps.filter(F.col("action_taken").isin(1, 2, 3, 7, 8))
-    incomes = decided.select(digits_int("applicant_income_000s").alias("income")).filter("income IS NOT NULL")
-    cut_rows = profile.quantiles(incomes, "income", [i / 10 for i in range(1, 10)], relative_error).collect()
-    cuts = [r["value"] for r in sorted(cut_rows, key=lambda r: r["p"]) if r["value"] is not None]
-    return rates.income_band_denial(decided, cuts)
+    path = run_dir(spark, "income_counts")
+    rates.income_counts(apps).write.parquet(path)
+    counts = spark.read.parquet(path)
+    return rates.income_band_denial(counts, rates.income_cuts(counts, [i / 10 for i in range(1, 10)]))

@@ -3,7 +3,9 @@ and streaming results equal to the batch result over the same rows."""
 
 from __future__ import annotations
 
+from conftest import sf_dir
 from lendscope.operators import rates
+from lendscope.plans import recommend
 from lendscope.streaming import incremental, streams
 
 REL_SCHEMA = ("record_id bigint, as_of_year int, respondent_id string, agency_code int, action_taken int, "
@@ -107,3 +109,21 @@ def test_request_stream_answers_each_request_once_over_a_restart(spark, tmp_path
     spark.createDataFrame(rows[3:], REQUEST_SCHEMA).write.parquet(f"{tmp_path}/source/b")
     got = streams.stream_request_validation(*args).collect()
     assert sorted((r["applicant_id"], r["valid"]) for r in got) == [(i, i % 2 == 1) for i in range(6)]
+
+
+def test_recommendation_stream_answers_each_request_once_over_a_restart(spark, tmp_path):
+    """The second file repeats a request of the first; both runs together give the batch answers."""
+    data_dir = sf_dir("sf0.001")
+    model, grid = recommend.load_approval_model(spark, data_dir)
+    requests = spark.read.parquet(f"{data_dir}/applicant_requests.parquet").orderBy("applicant_id").collect()
+    schema = spark.read.parquet(f"{data_dir}/applicant_requests.parquet").schema
+    args = (spark, f"{tmp_path}/source/*", f"{tmp_path}/checkpoint", f"{tmp_path}/sink", schema, model, grid)
+    half = len(requests) // 2
+    spark.createDataFrame(requests[:half], schema).write.parquet(f"{tmp_path}/source/a")
+    first = {r["applicant_id"] for r in streams.stream_recommendations(*args).collect()}
+    assert first and first <= {r["applicant_id"] for r in requests[:half]}
+    spark.createDataFrame(requests[half - 5:], schema).write.parquet(f"{tmp_path}/source/b")
+    columns = ["applicant_id", "rank", "respondent_id", "agency_code", "peak_probability"]
+    got = streams.stream_recommendations(*args).select(*columns).collect()
+    want = recommend.recommend_lenders(spark, data_dir).select(*columns).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
