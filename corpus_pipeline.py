@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.llm.common import stored
+from lendscope.llm.common import packed, stored, unpacked
 from lendscope.llm.decontaminate import find_contamination
 from lendscope.llm.mixture import take_mixture
 from lendscope.llm.quality import score_quality
@@ -19,8 +19,8 @@ from lendscope.llm.simhash import drop_near_duplicates
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, taught by all labels, rejects."""
-    scored = score_quality(docs, read(spark, data_dir, "labels"), keep_text=True)
-    return scored.where("predicted = 1").select(*docs.columns)
+    scored = score_quality(packed(docs, "doc_id", "text"), read(spark, data_dir, "labels"), keep_text=True)
+    return scored.where("predicted = 1").select(*unpacked(docs.columns, "doc_id", "text"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats benchmark passages."""
-    found = find_contamination(docs, read(spark, data_dir, "benchmark"), keep_text=True)
-    return found.where("NOT contaminated").select(*docs.columns)
+    found = find_contamination(packed(docs, "doc_id", "text"), read(spark, data_dir, "benchmark"), keep_text=True)
+    return found.where("NOT contaminated").select(*unpacked(docs.columns, "doc_id", "text"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

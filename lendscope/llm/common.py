@@ -32,6 +32,18 @@ def utf8_values(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and one column ``others`` that holds the rest, so that
+    none can clash with the names an operator adds. ``unpacked`` undoes it."""
+    rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("none"), *rest).alias("others"))
+
+
+def unpacked(columns: list[str], *used: str) -> list[Column]:
+    """The columns of documents that were ``packed``, to select from the result."""
+    return [F.col(c if c in used else f"others.c{i}").alias(c) for i, c in enumerate(columns)]
+
+
 def map_text(df: DataFrame, per_text: Callable[[bytes | None], tuple], schema: str,
              keep_text: bool = False) -> DataFrame:
     """Add the columns of ``schema``, computed from each whole ``text``.

@@ -49,8 +49,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RARE_WORDS, AGREEING, SHIFT = 6, 3, 8
 
 
-
-
 def postings(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, found): where each document has words of the templates,
     as an array of (at, word) in order. Only A-Z are lower-cased."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import WHITE_SPACE_WORD, stored, with_running_totals
+from lendscope.llm.common import WHITE_SPACE_WORD, packed, stored, unpacked, with_running_totals
 
 #: Relative weights, given to the sources in code point order, repeating.
 WEIGHTS = (3, 1, 2)
@@ -111,12 +111,12 @@ def take_mixture(docs: DataFrame) -> DataFrame:
     """The documents of the mix, whole rows, repeated as often as taken.
 
     A document that the mix takes in part is kept if that is half of it or more.
-    Column names that begin with an underscore are reserved for the operator.
     """
     copies = (mix_sources(docs).where("taken > 0").groupBy("doc_id", "text_hash")
               .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies")).where("_copies > 0")
               .select("_copies", F.col("text_hash").alias("_text_hash"), F.col("doc_id").alias("_doc_id")))
-    chosen = docs.withColumn("_hash", F.xxhash64("doc_id", "text")).join(
+    chosen = packed(docs, "doc_id", "text").withColumn("_hash", F.xxhash64("doc_id", "text")).join(
         copies, (F.col("_hash") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
     return (chosen.dropDuplicates(["_hash", "_doc_id"])
-            .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy"))
+            .select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+            .select(*unpacked(docs.columns, "doc_id", "text")))

@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import stored, with_running_totals
+from lendscope.llm.common import packed, stored, unpacked, with_running_totals
 
 SHARDS = 24
 #: Ranges for each shard, samples for each range, and parts of an overfull range.
@@ -91,17 +91,18 @@ def place_cells(counted: list, total: int, ranges: int, shards: int) -> list[tup
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The whole documents with their ``shard`` and ``slot``; columns of those
-    names are replaced, and names with a leading underscore are reserved.
+    names are replaced.
 
     Rows equal in id and text are told apart by counting them.
     """
     keys = [F.col("doc_id"), F.col("_hash")]
-    docs = docs.drop("shard", "slot").withColumn("_hash", F.xxhash64("text"))
+    docs = docs.drop("shard", "slot")
+    rows = packed(docs, "doc_id", "text").withColumn("_hash", F.xxhash64("text"))
     nth = F.row_number().over(Window.partitionBy(*keys).orderBy("_hash"))
     places = assign_shards(docs, shards).select(
         F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "shard", "slot")
     places = places.withColumn("_m", F.row_number().over(
         Window.partitionBy("_doc_id", "_text_hash").orderBy("shard", "slot")))
-    return docs.withColumn("_n", nth).join(
+    return rows.withColumn("_n", nth).join(
         places, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash"))
-        & (F.col("_n") == F.col("_m"))).drop("_hash", "_n", "_m", "_doc_id", "_text_hash")
+        & (F.col("_n") == F.col("_m"))).select(*unpacked(docs.columns, "doc_id", "text"), "shard", "slot")

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import labelled_components, map_text, stored
+from lendscope.llm.common import labelled_components, map_text, packed, stored, unpacked
 
 #: Generator polynomial of the binary Golay code of length 23.
 GOLAY_POLYNOMIAL = 0b110001110101
@@ -189,14 +189,11 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep one whole row of each group of near duplicates: the one with the
-    smallest doc_id (of rows that repeat it, the one with the smallest text hash).
-
-    Column names that begin with an underscore are reserved for the operator.
-    """
+    smallest doc_id (of rows that repeat it, the one with the smallest text hash)."""
     groups = simhash_components(docs, shingle_words, max_bits)
     first = groups.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")).alias("first"))
     picks = first.select(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_hash").alias("_text_hash")).distinct()
-    chosen = docs.withColumn("_hash", F.xxhash64("text")).join(
+    chosen = packed(docs, "doc_id", "text").withColumn("_hash", F.xxhash64("text")).join(
         picks, (F.col("_hash") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return chosen.dropDuplicates(["_hash", "_doc_id"]).select(*docs.columns)
+    return chosen.dropDuplicates(["_hash", "_doc_id"]).select(*unpacked(docs.columns, "doc_id", "text"))
