@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.covertree import link_embeddings
+from lendscope.llm.credentials import KINDS, find_secrets
 from lendscope.llm.decontaminate import find_contamination
 from lendscope.llm.language import identify_language
 from lendscope.llm.licenses import scan_licenses
@@ -84,3 +85,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(read(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: how many of each kind stand in plain sight, a
+    digest of where, and where all are, encoded ones included."""
+    found = find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s["layer"] == 0)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in KINDS], F.sha2(spans(plain).cast("binary"), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
