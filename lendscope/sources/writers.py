@@ -11,14 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.sources.csv_files import QUOTED_RECORDS
+
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
               partition_by: Sequence[str] = ()) -> str:
     """Overwrite a CSV folder with ``df``. ``single_file`` is for small
-    reports only: it routes every row through one task."""
+    reports only: it routes every row through one task. Text may hold commas,
+    line breaks, backslashes and quotes, which are doubled."""
     out = df.coalesce(1) if single_file else df
     # Keep text exactly: the CSV writer trims surrounding blanks by default.
-    w = (out.write.mode("overwrite").option("header", header)
+    w = (out.write.mode("overwrite").option("header", header).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -72,4 +75,6 @@ def write_report(df: DataFrame, path: str, schema: str, partition_by: Sequence[s
 def _report_reader(spark: SparkSession, schema: str):
     # The writer puts NULL as an empty field and '' as a quoted empty
     # field; a NULL marker that never occurs keeps the two apart on read.
-    return spark.read.schema(schema).option("header", True).option("nullValue", "\u0001")
+    # Records may span lines, so a report is read file by file.
+    return spark.read.schema(schema).options(escape='"', nullValue="\u0001", **QUOTED_RECORDS).option(
+        "header", True)

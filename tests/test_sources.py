@@ -11,7 +11,7 @@ import pytest
 
 from lendscope.plans import ingest
 from lendscope.sources import csv_files, zipped
-from lendscope.sources.writers import write_report
+from lendscope.sources.writers import write_csv, write_report
 
 CODED = [n for n, _ in csv_files.CODED_COLUMNS]
 
@@ -124,3 +124,33 @@ def test_reports_keep_text_exactly(spark, tmp_path):
                                "a string, b string, c string, d double")
     back = write_report(df, str(tmp_path / "rep"), "a string, b string, c string, d double")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+# Invented labels with everything that CSV gives a meaning.
+AWKWARD = ["two\nlines", "a\r\nb", "c\rd", 'say "hi"', "ends in \\", '\\"', '"', "\n", ' \\\n"", x', "a,\\", '"quoted"', '""']
+
+
+def test_awkward_text_survives_reports(spark, tmp_path):
+    rows = [(t, t[::-1], i % 2) for i, t in enumerate([*AWKWARD, ""])] + [(None, "x", 1)]
+    schema = "a string, b string, part int"
+    df = spark.createDataFrame(rows, schema)
+    for by in ([], ["part"]):
+        back = write_report(df, str(tmp_path / f"report{len(by)}"), schema, partition_by=by)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str) and back.count() == len(rows)
+
+
+def test_awkward_labels_are_read_by_record(spark, tmp_path):
+    columns = [n for n, _ in csv_files.LABELLED_COLUMNS]
+
+    def rows(first, labels):
+        values = [{"record_id": first + i, "county_name": t, "state_name": t[::-1], "as_of_year": 2011} for i, t in enumerate(labels)]
+        return spark.createDataFrame([[v.get(c) for c in columns] for v in values], ", ".join(f"{n} {t}" for n, t in csv_files.LABELLED_COLUMNS))
+
+    write_csv(rows(0, AWKWARD), str(tmp_path / "in/awkward labels"))
+    write_csv(rows(100, ["plain", "with, comma"]), str(tmp_path / "in/plain"))
+    found = csv_files.files_with_line_breaks(spark, str(tmp_path / "in"))
+    assert found and all("awkward" in f for f in found)
+    want = {i: (t, t[::-1]) for i, t in [*enumerate(AWKWARD), (100, "plain"), (101, "with, comma")]}
+    for line_breaks in (None, True):
+        read = csv_files.read_labelled_applications(spark, str(tmp_path / "in"), line_breaks)
+        assert {r.record_id: (r.county_name, r.state_name) for r in read.collect()} == want and read.count() == len(want)
