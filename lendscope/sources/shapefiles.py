@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import struct
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import takewhile
 
 import numpy as np
@@ -20,16 +21,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.sources.zipped import _open
+from lendscope.sources.stores import open_stored, store_settings
 
 SHAPE_SCHEMA = "path string, record int, attributes map<string,string>, geometry string"
 BATCH_RECORDS = 1024
 POLYGON_TYPES = (5, 15, 25)
 
 
-def _clockwise(ring: np.ndarray) -> bool:
+def _area(ring: np.ndarray) -> float:
+    """Twice the ring's area, negative if it runs clockwise."""
     x, y = (ring - ring[0]).T
-    return (x[:-1] * y[1:] - x[1:] * y[:-1]).sum() <= 0
+    return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum())
 
 
 def _points_inside(points: np.ndarray, ring: np.ndarray) -> int:
@@ -44,13 +46,16 @@ def _points_inside(points: np.ndarray, ring: np.ndarray) -> int:
 
 def polygon_wkt(rings: Sequence[np.ndarray]) -> str | None:
     """WKT of a shapefile polygon. Clockwise rings are outer ones; each other
-    ring is a hole of the outer ring around it, wherever it is stored."""
-    outer = [r for r in rings if _clockwise(r)] or list(rings)
+    ring is a hole of the smallest outer ring around it, wherever it is stored:
+    a lake on an island in a lake belongs to the island."""
+    outer = [r for r in rings if _area(r) <= 0] or list(rings)
     polygons = [[r] for r in outer]
     if len(outer) < len(rings):
-        for hole in (r for r in rings if not _clockwise(r)):
-            around = max(range(len(outer)), key=lambda i: _points_inside(hole, outer[i])) if len(outer) > 1 else 0
-            polygons[around].append(hole)
+        for hole in (r for r in rings if _area(r) > 0):
+            inside = [_points_inside(hole, r) for r in outer] if len(outer) > 1 else [len(hole)]
+            # A hole may touch the ring around it, so not all of its points need lie inside.
+            around = [i for i, n in enumerate(inside) if 2 * n > len(hole)] or [int(np.argmax(inside))]
+            polygons[min(around, key=lambda i: abs(_area(outer[i])))].append(hole)
     bodies = ["(" + ", ".join("(" + ", ".join(f"{x:.6f} {y:.6f}" for x, y in ring.tolist()) + ")" for ring in p) + ")"
               for p in polygons]
     return None if not bodies else f"POLYGON {bodies[0]}" if len(bodies) == 1 else f"MULTIPOLYGON ({', '.join(bodies)})"
@@ -90,21 +95,21 @@ def _records(f, encoding: str) -> Iterator[dict[str, str] | None]:
         yield None if raw[:1] == b"*" else dict(zip(names, texts))
 
 
-def _encoding(path: str) -> str:
+def _encoding(path: str, settings: Mapping[str, str]) -> str:
     try:
-        with _open(path[:-4] + ".cpg") as f:
+        with open_stored(path[:-4] + ".cpg", settings) as f:
             return f.read().decode("ascii").strip() or "latin-1"
     except FileNotFoundError:
         return "latin-1"
 
 
-def decode_shapefiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_shapefiles(batches: Iterator[pa.RecordBatch], settings: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """For each ``.shp`` path in the input, its records with attributes and WKT geometry."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
             rows: list[tuple] = []
-            with _open(path) as shp, _open(path[:-4] + ".dbf") as dbf:
-                for i, (geometry, attributes) in enumerate(zip(_shapes(shp), _records(dbf, _encoding(path)))):
+            with open_stored(path, settings) as shp, open_stored(path[:-4] + ".dbf", settings) as dbf:
+                for i, (geometry, attributes) in enumerate(zip(_shapes(shp), _records(dbf, _encoding(path, settings)))):
                     if attributes is not None:
                         rows.append((path, i, list(attributes.items()), geometry))
                     if len(rows) >= BATCH_RECORDS:
@@ -127,9 +132,9 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
              .option("recursiveFileLookup", True).load(folder).select("path"))
     n = max(1, paths.count())
     # Ship these functions by value, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cloudpickle.register_pickle_by_value(sys.modules["lendscope.sources.zipped"])
-    return paths.repartitionByRange(n, "path").mapInArrow(decode_shapefiles, SHAPE_SCHEMA)
+    for module in (__name__, open_stored.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+    return paths.repartitionByRange(n, "path").mapInArrow(partial(decode_shapefiles, settings=store_settings(spark)), SHAPE_SCHEMA)
 
 
 def shapefile_table(records: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Yearly ZIP archives of CSV files, decoded on the executors.
 
 A ZIP archive cannot be split, so each archive is one task. The archive is
-opened through Arrow's filesystem layer (local, HDFS or object stores) as a
-random-access file and each member is streamed line by line in bounded
+opened as a random-access file in the store where Spark lists it (local, HDFS or
+object stores) and each member is streamed line by line in bounded
 batches, so an archive larger than a task's memory still decodes. Only the
 archive paths pass through the driver; the lines are parsed by Spark's CSV
 expression afterwards.
@@ -13,7 +13,8 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,37 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.sources.csv_files import CODED_COLUMNS, clean_coded, drop_header_rows, text_schema, typed
+from lendscope.sources.stores import open_stored, store_settings
 
 LINE_SCHEMA = "archive string, member string, line string"
 BATCH_LINES = 65536
 
 
-def _open(path: str):
-    from pyarrow import fs
-    if path.startswith("file:"):
-        local = path[5:]
-        while local.startswith("//"):
-            local = local[1:]
-        return fs.LocalFileSystem().open_input_file(local)
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
-
-
-def archive_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def archive_members(batches: Iterator[pa.RecordBatch], settings: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """The members of each archive path in the input, from its directory."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            with _open(path) as raw, zipfile.ZipFile(raw) as archive:
+            with open_stored(path, settings) as raw, zipfile.ZipFile(raw) as archive:
                 names = [info.filename for info in archive.infolist() if not info.is_dir()]
             yield pa.RecordBatch.from_arrays([pa.array([path] * len(names), pa.string()), pa.array(names, pa.string())],
                                              names=["archive", "member"])
 
 
-def member_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def member_lines(batches: Iterator[pa.RecordBatch], settings: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """The text lines of each (archive, member), in batches of at most ``BATCH_LINES``."""
     for batch in batches:
         for path, name in zip(*[c.to_pylist() for c in batch.columns]):
-            with _open(path) as raw, zipfile.ZipFile(raw) as archive, archive.open(name) as member:
+            with open_stored(path, settings) as raw, zipfile.ZipFile(raw) as archive, archive.open(name) as member:
                 lines: list[str] = []
                 for line in io.TextIOWrapper(member, encoding="utf-8", newline=""):
                     lines.append(line.rstrip("\r\n"))
@@ -78,10 +69,14 @@ def read_zip_lines(spark: SparkSession, folder: str) -> DataFrame:
     n = max(1, paths.count())
     # Ship this module's functions by value, so executors need not have the
     # package installed to decode archives.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    members = paths.repartitionByRange(n, "path").mapInArrow(archive_members, "archive string, member string")
+    for module in (__name__, open_stored.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+    settings = store_settings(spark)
+    members = paths.repartitionByRange(n, "path").mapInArrow(
+        partial(archive_members, settings=settings), "archive string, member string")
     tasks = max(1, members.count())
-    return members.repartitionByRange(tasks, "archive", "member").mapInArrow(member_lines, LINE_SCHEMA)
+    return members.repartitionByRange(tasks, "archive", "member").mapInArrow(
+        partial(member_lines, settings=settings), LINE_SCHEMA)
 
 
 def read_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,3 +75,21 @@ def test_each_layer_is_decoded_and_stored(spark, tmp_path):
         ("county", "35005"): (None, "Empty", None),
         ("state", "35"): ("NM", None, f"POLYGON {wkt(SMALL)}")}
     assert {p.name for p in (tmp_path / "out").iterdir() if p.is_dir()} == {"layer=county", "layer=state"}
+
+
+def test_a_lake_on_an_island_in_a_lake(spark, tmp_path):
+    """Each hole belongs to the smallest ring around it, in whatever order they are stored."""
+    def square(low, high, hole=False):
+        ring = [(low, low), (low, high), (high, high), (high, low), (low, low)]
+        return ring[::-1] if hole else ring
+
+    mainland, lake, island, pond, islet = square(0.0, 90.0), square(10.0, 80.0, True), square(20.0, 70.0), square(30.0, 60.0, True), square(40.0, 50.0)
+    (tmp_path / "in" / "county").mkdir(parents=True)
+    base = tmp_path / "in" / "county" / "nested"
+    orders = [[mainland, lake, island, pond, islet], [pond, islet, lake, mainland, island]]
+    write_polygon_shp(f"{base}.shp", orders)
+    write_dbf(f"{base}.dbf", [("GEOID", 5)], [("1",), ("2",)])
+    for row in geography.decode_boundaries(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect():
+        parts = {wkt(mainland, lake), wkt(island, pond), wkt(islet)}
+        outer = [r for r in orders[int(row["geoid"]) - 1] if r in (mainland, island, islet)]
+        assert all(p in row["geometry"] for p in parts) and row["geometry"].count("((") == len(outer)
