@@ -6,6 +6,7 @@ code generation and are pushed into scans where possible.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -33,6 +34,11 @@ def trimmed(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
+def whole_number(c: str | Column, as_type: str = "double") -> Column:
+    """The value of text that is all digits once trimmed, of any length; else NULL."""
+    return F.when(trimmed(c).rlike(r"^[0-9]+\z"), trimmed(c).try_cast(as_type))
+
+
 def digits_int(c: str | Column) -> Column:
     """Integer value of text made only of digits once surrounding blanks are
     removed ('0042' -> 42, ' 127 ' -> 127); NULL for 'NA', empty or other text."""
@@ -69,6 +75,18 @@ def is_state_or_dc(fips: str | Column) -> Column:
     return F.coalesce(_col(fips).isin(*STATE_AND_DC_FIPS), F.lit(False))
 
 
+#: Latin letters with accents and, in the same order, those without.
+_ACCENTED = [c for c in map(chr, range(0xC0, 0x250)) if unicodedata.decomposition(c) and unicodedata.normalize("NFD", c)[0] < "\x80"]
+_PLAIN = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
+
+
+def folded_name(c: str | Column) -> Column:
+    """A place name without what spellings differ in: case, accents, blanks and
+    punctuation, and whether a saint is written out."""
+    plain = F.lower(F.translate(_col(c), "".join(_ACCENTED), "".join(_PLAIN)))
+    return F.regexp_replace(F.regexp_replace(plain, r"\bsaint\b", "st"), r"[^\p{L}\p{N}]", "")
+
+
 def outcome_label(policy: str, action: str | Column = "action_taken") -> Column:
     """1 for approved, 0 for denied, NULL for actions the policy drops."""
     p = POLICIES[policy]

@@ -59,6 +59,93 @@ def neighbourhood_denial(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "respondent_id", "agency_code", "action_taken", "msamd", "minority_population"))
 
 
+SQL_INCOME = """CASE WHEN regexp_full_match(trim(applicant_income_000s), '[0-9]+')
+                       THEN trim(applicant_income_000s)::DOUBLE END"""
+SQL_LOAN_AMOUNT = SQL_INCOME.replace("applicant_income_000s", "loan_amount_000s")
+
+LENDER_BIAS_SQL = f"""
+WITH d AS (SELECT DISTINCT record_id, respondent_id, agency_code, as_of_year, action_taken,
+                  applicant_race_1 || '-' || applicant_ethnicity AS race_ethnicity, {SQL_INCOME} AS income
+           FROM loan_applications
+           WHERE action_taken IN (1, 2, 3) AND applicant_race_1 BETWEEN 1 AND 5 AND applicant_ethnicity IN (1, 2)),
+c AS (SELECT respondent_id, agency_code, as_of_year, {' + '.join(f'(income >= {c})::INT' for c in FIXED_INCOME_CUTS)} AS band,
+             race_ethnicity, count(*)::DOUBLE AS n, (count(*) FILTER (WHERE action_taken = 3))::DOUBLE AS denied
+      FROM d WHERE income IS NOT NULL GROUP BY ALL),
+p AS (SELECT c.respondent_id, c.agency_code, c.race_ethnicity, c.n AS g, r.n AS r, c.n + r.n AS n, c.denied AS own,
+             c.denied + r.denied AS d
+      FROM c JOIN c r USING (respondent_id, agency_code, as_of_year, band)
+      WHERE r.race_ethnicity = '5-2' AND c.race_ethnicity <> '5-2'),
+s AS (SELECT respondent_id, agency_code, race_ethnicity, sum(g)::BIGINT AS total, sum(own)::BIGINT AS denied,
+             sum(g * d / n) AS expected_denied, sum(g * r * d * (n - d) / (n * n * (n - 1))) AS variance
+      FROM p GROUP BY ALL)
+SELECT respondent_id, agency_code, race_ethnicity, total, denied, expected_denied,
+       CASE WHEN variance > 0 THEN round((denied - expected_denied) / sqrt(variance), 4) END AS z FROM s
+"""
+
+
+def lender_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each lender denies more often than its White, not Hispanic applicants
+    of similar income, and how surely."""
+    return disparities.lender_bias(tables.applications(
+        spark, data_dir, "respondent_id", "agency_code", "as_of_year", "action_taken", "applicant_race_1",
+        "applicant_ethnicity", "applicant_income_000s"))
+
+
+LOAN_CLASS_PATTERNS_SQL = f"""
+WITH d AS (SELECT DISTINCT record_id, as_of_year, action_taken, loan_type = 1 AS conventional,
+                  applicant_race_1 || '-' || applicant_ethnicity AS race_ethnicity,
+                  {SQL_LOAN_AMOUNT} AS amount, {SQL_INCOME} AS income
+           FROM loan_applications
+           WHERE action_taken IN (1, 2, 3) AND applicant_race_1 BETWEEN 1 AND 5 AND applicant_ethnicity IN (1, 2)
+             AND loan_type BETWEEN 1 AND 4),
+c AS (SELECT as_of_year, race_ethnicity, conventional, count(*)::BIGINT AS total,
+             (count(*) FILTER (WHERE action_taken = 3))::BIGINT AS denied,
+             (count(*) FILTER (WHERE action_taken = 1))::BIGINT AS originated,
+             median(amount) FILTER (WHERE action_taken = 1) AS median_amount,
+             median(income) FILTER (WHERE action_taken = 1) AS median_income
+      FROM d GROUP BY ALL)
+SELECT as_of_year, race_ethnicity, conventional, total, denied, denied / total AS denial_rate, originated,
+       originated / nullif(sum(originated) OVER (PARTITION BY as_of_year, race_ethnicity), 0) AS originated_share,
+       median_amount, median_income FROM c
+"""
+
+
+def loan_class_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gets conventional and who government-backed loans, how often they are
+    denied, and on what amounts and incomes."""
+    return disparities.loan_class_patterns(tables.applications(
+        spark, data_dir, "as_of_year", "action_taken", "applicant_race_1", "applicant_ethnicity", "loan_type",
+        "loan_amount_000s", "applicant_income_000s"))
+
+
+COMPARABLE_DENIALS_SQL = f"""
+WITH d AS (SELECT DISTINCT record_id, respondent_id, agency_code, as_of_year, loan_type, loan_purpose, action_taken,
+                  applicant_race_1 = 5 AND applicant_ethnicity = 2 AS reference,
+                  ({SQL_LOAN_AMOUNT})::BIGINT AS amount, ({SQL_INCOME})::BIGINT AS income
+           FROM loan_applications
+           WHERE action_taken IN (1, 2, 3) AND applicant_race_1 BETWEEN 1 AND 5 AND applicant_ethnicity IN (1, 2)
+             AND loan_type IS NOT NULL)
+SELECT m.record_id, m.respondent_id, m.agency_code, m.amount, m.income, count(r.record_id)::BIGINT AS n_comparable,
+       arg_min(r.record_id, (r.amount - r.income, r.record_id)) AS closest_id,
+       arg_min(r.amount, (r.amount - r.income, r.record_id)) AS closest_amount,
+       arg_min(r.income, (r.amount - r.income, r.record_id)) AS closest_income
+FROM d m LEFT JOIN d r ON r.respondent_id = m.respondent_id AND r.agency_code = m.agency_code
+  AND r.as_of_year = m.as_of_year AND r.loan_type = m.loan_type AND r.loan_purpose = m.loan_purpose
+  AND r.reference AND r.action_taken <> 3 AND r.amount >= m.amount AND r.income <= m.income
+WHERE NOT m.reference AND m.action_taken = 3 AND m.amount IS NOT NULL AND m.income IS NOT NULL
+GROUP BY m.record_id, m.respondent_id, m.agency_code, m.amount, m.income
+"""
+
+
+def comparable_denials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reviews of single files: each denied minority applicant with the White, not
+    Hispanic ones whom the same lender approved although they earned no more and
+    borrowed no less."""
+    return disparities.comparable_approvals(tables.applications(
+        spark, data_dir, "respondent_id", "agency_code", "as_of_year", "loan_type", "loan_purpose", "action_taken",
+        "applicant_race_1", "applicant_ethnicity", "loan_amount_000s", "applicant_income_000s"))
+
+
 def rate_spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of the rate spread of originated loans on race, ethnicity,
     amount, income and loan type, with standard errors."""
