@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import county_fips, state_fips, trimmed
+from lendscope.functions.columns import county_fips, folded_name, state_fips, trimmed
 from lendscope.operators.lenders import skew_safe_join
 
 STATE_RENAMES = {"region": "region", "statefp": "state_code", "stusps": "state_abbr", "name": "state_name",
@@ -67,6 +67,33 @@ def unmatched_geography(apps: DataFrame, keys: DataFrame, bound: DataFrame | Non
     return skew_safe_join(apps, keys, _name_match, "left_anti", bound=bound)
 
 
+def recover_counties(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Counties of applications that match none exactly: (record_id, state_abbr,
+    county_name, method, county_key).
+
+    ``method`` is the first rule that finds a single county: ``spelling`` (the same
+    folded name in the state), ``letter`` (one within one edit of it in the state) or
+    ``no_state`` (the same folded name in the whole country, for a missing state).
+    ``no_name`` and ``unmatched`` find none: a name that fits several counties stays open.
+    Every distinct pair of names is resolved once, against the counties of its state."""
+    lost = unmatched_geography(apps.select("record_id", "state_abbr", "county_name"), keys, bound)
+    named = keys.select("state_abbr", folded_name("county_name").alias("name"), "county_key")
+    # A state has some 250 counties at most.
+    of_state = named.groupBy("state_abbr").agg(F.collect_list(F.struct("name", "county_key")).alias("counties"))
+    of_country = named.groupBy(F.col("name").alias("folded")).agg(F.collect_list("county_key").alias("anywhere"))
+    pairs = lost.select("state_abbr", "county_name").distinct().withColumn("folded", F.coalesce(folded_name("county_name"), F.lit("")))
+    near = skew_safe_join(skew_safe_join(pairs, of_state, ["state_abbr"], "left", bound=bound), of_country, ["folded"], "left", bound=bound)
+    same = F.filter("counties", lambda c: c["name"] == F.col("folded"))
+    close = F.filter("counties", lambda c: F.levenshtein(c["name"], F.col("folded"), 1) >= 0)
+    method = (F.when(F.col("folded") == "", "no_name").when(F.size(same) == 1, "spelling").when(F.size(close) == 1, "letter")
+              .when(F.col("state_abbr").isNull() & (F.size("anywhere") == 1), "no_state").otherwise("unmatched"))
+    resolved = near.select("state_abbr", "county_name", method.alias("method"), F.when(method == "spelling", same[0]["county_key"])
+                           .when(method == "letter", close[0]["county_key"]).when(method == "no_state", F.col("anywhere")[0])
+                           .alias("county_key"))
+    found = skew_safe_join(lost, resolved, lambda a, b: [a[c].eqNullSafe(b[c]) for c in ("state_abbr", "county_name")])
+    return found.select(lost["*"], "method", "county_key")
+
+
 def match_audit(apps: DataFrame, keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Records per (state, county name) with whether the pair matches a
     county and, if so, its key. Counting first makes the join see one row

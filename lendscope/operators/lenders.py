@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import state_postal, trimmed
+from lendscope.sources.writers import stored
 
 # Most rows a dimension may have and still be broadcast to every task: at
 # about 100 bytes a row, some 100 MB. A yearly panel lists some thousands
@@ -179,3 +180,42 @@ def filter_valid_parents(panel: DataFrame) -> DataFrame:
     """Rows whose parent id contains a digit run, an optional hyphen and a
     digit run anywhere (unanchored; at least two digits)."""
     return panel.filter(F.coalesce(F.col("parent_id").rlike("[0-9]+-?[0-9]+"), F.lit(False)))
+
+
+LENDER_ID = r"^([0-9]{10}|[0-9]{2}-[0-9]{7})\z"
+
+
+def final_holders(parents: DataFrame) -> DataFrame:
+    """Where the chain of parents of each lender ends: (panel_year, respondent_id,
+    holder_id) for rows (panel_year, respondent_id, parent_id), one per lender and year.
+
+    A chain that runs into a circle ends at the circle's smallest id. Each pass doubles
+    the steps taken, so chains of any length take few passes."""
+    current = parents.select("panel_year", "respondent_id", F.col("parent_id").alias("at"), F.col("parent_id").alias("least"))
+    steps, open_before = 1, None
+    while True:
+        current = stored(current, "lender_parents")
+        ahead = current.select("panel_year", F.col("respondent_id").alias("at"), F.col("at").alias("next_at"), F.col("least").alias("next_least"))
+        joined = current.join(ahead, ["panel_year", "at"], "left")
+        still_open = joined.filter("next_at IS NOT NULL").count()
+        # No chain ended in the last pass, so those left run in circles; enough steps pass through all of them.
+        circling = still_open == open_before and steps >= still_open
+        if not still_open or circling:
+            return joined.select("panel_year", "respondent_id", F.coalesce("next_least", "at").alias("holder_id"))
+        current = joined.select("panel_year", "respondent_id", F.coalesce("next_at", "at").alias("at"), F.least("least", "next_least").alias("least"))
+        steps, open_before = 2 * steps, still_open
+
+
+def lending_groups(panel: DataFrame, apps: DataFrame) -> DataFrame:
+    """Each lender of each panel year with the institution that finally holds it, the
+    lenders of that whole group and the applications they handled that year."""
+    lender = ["panel_year", "respondent_id"]
+    parent = trimmed("parent_id")
+    named = F.when(parent.rlike(LENDER_ID) & (parent != F.col("respondent_id")), parent)
+    rows = stored(panel.groupBy(*lender).agg(F.min(named).alias("parent_id")), "lender_parents")
+    holders = final_holders(rows.filter("parent_id IS NOT NULL"))
+    counts = apps.groupBy(F.col("as_of_year").alias("panel_year"), "respondent_id").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("panel_year", "holder_id")
+    return (rows.join(holders, lender, "left").join(counts, lender, "left")
+            .select(*lender, F.coalesce("holder_id", "respondent_id").alias("holder_id"), F.coalesce("n", F.lit(0)).alias("n"))
+            .select(*lender, "holder_id", F.count(F.lit(1)).over(group).alias("group_lenders"), F.sum("n").over(group).alias("group_applications")))

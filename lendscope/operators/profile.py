@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,33 @@ def unpivot_counts(df: DataFrame, fields: Mapping[str, Column], extra: Sequence[
     return rows.groupBy("field", *extra, "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def yearly_drift(counts: DataFrame, years: DataFrame) -> DataFrame:
+    """How each field's values moved since the year before, from counts per (field,
+    as_of_year, value) and the records ``n`` of each (as_of_year).
+
+    ``missing_share`` is the share of records without a value, ``new_share`` that of
+    values which the year before lacks, and ``distance`` half the sum of all absolute
+    differences in share: 0 for the same distribution, 1 for one with no value in common.
+
+    A value that vanished has no row in the later year. All shares of a year sum to 1,
+    so what the vanished values held is 1 minus what the remaining ones held."""
+    before = F.lag("as_of_year").over(Window.orderBy("as_of_year"))
+    known = years.select("as_of_year", "n", before.alias("previous_year"))
+    same_value = Window.partitionBy("field", "value").orderBy("as_of_year")
+    share = F.col("count") / F.col("n")
+    rows = counts.withColumnRenamed("n", "count").join(F.broadcast(known), "as_of_year").select(
+        "field", "as_of_year", "n", "previous_year", "value", share.alias("share"),
+        F.when(F.lag("as_of_year").over(same_value) == F.col("previous_year"), F.lag(share).over(same_value)).alias("held"))
+    held = F.coalesce("held", F.lit(0.0))
+    first = F.col("previous_year").isNull()
+    return rows.groupBy("field", "as_of_year", "n", "previous_year").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("share")).otherwise(0.0)).alias("missing_share"),
+        F.sum(F.when(F.col("held").isNull() & F.col("value").isNotNull(), F.col("share")).otherwise(0.0)).alias("new_share"),
+        ((F.sum(F.abs(F.col("share") - held)) + 1 - F.sum(held)) / 2).alias("distance")).select(
+        "field", "as_of_year", "n", "previous_year", "missing_share", F.when(~first, F.col("new_share")).alias("new_share"),
+        F.when(~first, F.col("distance")).alias("distance"))
+
+
 def numeric_range(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Minimum, maximum, row count and non-NULL count per column, one scan."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]

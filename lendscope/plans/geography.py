@@ -110,6 +110,32 @@ def unmatched_geography(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "as_of_year", "state_name", "state_abbr", "county_name")
 
 
+SQL_FOLDED = """regexp_replace(regexp_replace(strip_accents(lower({c})), '\\bsaint\\b', 'st', 'g'), '[^a-z0-9]', '', 'g')"""
+
+RECOVER_COUNTY_MATCHES_SQL = f"""
+WITH k AS (SELECT c.namelsad AS county_name, {SQL_FOLDED.format(c='c.namelsad')} AS name, s.stusps AS state_abbr, c.geoid
+           FROM county_shapes c JOIN state_shapes s ON s.statefp = c.statefp),
+lost AS (SELECT DISTINCT record_id, state_abbr, county_name FROM labelled_applications d
+         WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.county_name = d.county_name AND k.state_abbr = d.state_abbr)),
+p AS (SELECT DISTINCT state_abbr, county_name, coalesce({SQL_FOLDED.format(c='county_name')}, '') AS name FROM lost),
+m AS (SELECT p.*,
+        (SELECT list(geoid) FROM k WHERE k.state_abbr = p.state_abbr AND k.name = p.name) AS same,
+        (SELECT list(geoid) FROM k WHERE k.state_abbr = p.state_abbr AND levenshtein(k.name, p.name) <= 1) AS near,
+        (SELECT list(geoid) FROM k WHERE k.name = p.name) AS anywhere FROM p),
+r AS (SELECT *, CASE WHEN name = '' THEN 'no_name' WHEN len(same) = 1 THEN 'spelling' WHEN len(near) = 1 THEN 'letter'
+                     WHEN state_abbr IS NULL AND len(anywhere) = 1 THEN 'no_state' ELSE 'unmatched' END AS method FROM m)
+SELECT lost.*, method, CASE method WHEN 'spelling' THEN same[1] WHEN 'letter' THEN near[1] WHEN 'no_state' THEN anywhere[1]
+                       END AS county_key
+FROM lost JOIN r ON r.state_abbr IS NOT DISTINCT FROM lost.state_abbr AND r.county_name IS NOT DISTINCT FROM lost.county_name
+"""
+
+
+def recover_county_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications that the exact county match loses, with the county that their
+    names still point to and how it was found."""
+    return geography.recover_counties(*_labelled_and_keys(spark, data_dir))
+
+
 SQL_COUNTY_COUNTS = f"""
   SELECT c.geoid AS county_key, c.namelsad AS county_name, count(d.record_id)::BIGINT AS n
   FROM county_shapes c LEFT JOIN (

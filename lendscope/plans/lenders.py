@@ -253,3 +253,29 @@ def unattributed_applications(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.applications(spark, data_dir, "as_of_year", "respondent_id", "agency_code", "state_code"))
     reasons = lenders.unattributed_reasons(apps, tables.panel(spark, data_dir))
     return reasons.groupBy("as_of_year", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+LENDING_GROUPS_SQL = """
+WITH RECURSIVE l AS (
+  SELECT panel_year, respondent_id, min(trim(parent_id)) FILTER (
+           WHERE regexp_full_match(trim(parent_id), '[0-9]{10}|[0-9]{2}-[0-9]{7}') AND trim(parent_id) <> respondent_id) AS parent
+  FROM lender_panel GROUP BY ALL),
+w AS (SELECT panel_year, respondent_id, [respondent_id] AS path, parent AS next FROM l
+      UNION ALL
+      SELECT w.panel_year, w.respondent_id, list_append(path, next), l.parent
+      FROM w LEFT JOIN l ON l.panel_year = w.panel_year AND l.respondent_id = w.next
+      WHERE next IS NOT NULL AND NOT list_contains(path, next)),
+h AS (SELECT panel_year, respondent_id, CASE WHEN next IS NULL THEN path[-1] ELSE list_min(path[list_position(path, next):]) END AS holder_id
+      FROM w WHERE next IS NULL OR list_contains(path, next)),
+a AS (SELECT as_of_year, respondent_id, count(DISTINCT record_id) AS n FROM loan_applications GROUP BY ALL)
+SELECT panel_year, h.respondent_id, holder_id, (count(*) OVER g)::BIGINT AS group_lenders,
+       (coalesce(sum(n) OVER g, 0))::BIGINT AS group_applications
+FROM h LEFT JOIN a ON a.as_of_year = h.panel_year AND a.respondent_id = h.respondent_id
+WINDOW g AS (PARTITION BY panel_year, holder_id)
+"""
+
+
+def lending_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The institution that finally holds each lender, year by year, and the
+    applications its whole group handles."""
+    return lenders.lending_groups(tables.panel(spark, data_dir), tables.applications(spark, data_dir, "as_of_year", "respondent_id"))

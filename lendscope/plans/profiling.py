@@ -10,12 +10,12 @@ from lendscope.functions.codes import (
     ACTION_LABELS, ETHNICITY_LABELS, LOAN_TYPE_LABELS, PROPERTY_LABELS, PURCHASER_LABELS,
     RACE_LABELS, SEX_LABELS, STATE_FIPS_TO_POSTAL,
 )
-from lendscope.functions.columns import county_fips, digits_int, literal_map, state_fips, trimmed
+from lendscope.functions.columns import county_fips, digits_int, literal_map, state_fips, trimmed, whole_number
 from lendscope.operators import profile
 from lendscope.plans.cleaning import SQL_AMOUNT, SQL_COUNTY, SQL_STATE
 from lendscope.session import run_dir
 from lendscope.sources import tables
-from lendscope.sources.writers import write_report
+from lendscope.sources.writers import stored, write_report
 
 # Readable labels of the coded fields of the coded profile, by field.
 CODED_LABELS = {
@@ -86,6 +86,44 @@ def profile_coded_applications(spark: SparkSession, data_dir: str, out_dir: str
     return stored.select("field", "value", "label", "n")
 
 
+PLAIN_DRIFT_FIELDS = ("action_taken", "purchaser_type", "property_type", "loan_type", "applicant_race_1",
+                      "applicant_ethnicity", "applicant_sex", "respondent_id")
+_SQL_WHOLE = "CASE WHEN regexp_full_match(trim({c}), '[0-9]+') THEN trim({c})::BIGINT::VARCHAR END"
+
+YEARLY_FIELD_DRIFT_SQL = "WITH d AS (SELECT DISTINCT * FROM loan_applications), v AS (" + " UNION ALL ".join(
+    f"SELECT '{field}' AS field, as_of_year, {value} AS value FROM d" for field, value in [
+        *((f, f"{f}::VARCHAR") for f in PLAIN_DRIFT_FIELDS),
+        *((f, _SQL_WHOLE.format(c=f)) for f in ("loan_amount_000s", "applicant_income_000s")),
+        ("state_code", SQL_STATE.format(c="state_code")),
+        ("county", f"({SQL_STATE.format(c='state_code')}) || ({SQL_COUNTY.format(c='county_code')})")]) + """),
+y AS (SELECT as_of_year, count(*)::BIGINT AS n, lag(as_of_year) OVER (ORDER BY as_of_year) AS previous_year FROM d GROUP BY as_of_year),
+s AS (SELECT field, as_of_year, value, count(*) / any_value(n) AS share FROM v JOIN y USING (as_of_year) GROUP BY ALL),
+f AS (SELECT DISTINCT field, as_of_year FROM s),
+p AS (SELECT f.field, f.as_of_year, s.value, s.share, 0 AS held FROM f JOIN s USING (field, as_of_year)
+      UNION ALL SELECT f.field, f.as_of_year, s.value, 0, s.share
+      FROM f JOIN y USING (as_of_year) JOIN s ON s.field = f.field AND s.as_of_year = y.previous_year),
+b AS (SELECT field, as_of_year, value, sum(share) AS share, sum(held) AS held FROM p GROUP BY ALL)
+SELECT field, as_of_year, n, previous_year, coalesce(sum(share) FILTER (WHERE value IS NULL), 0) AS missing_share,
+       CASE WHEN previous_year IS NOT NULL THEN coalesce(sum(share) FILTER (WHERE held = 0 AND value IS NOT NULL), 0) END AS new_share,
+       CASE WHEN previous_year IS NOT NULL THEN sum(abs(share - held)) / 2 END AS distance
+FROM b JOIN y USING (as_of_year) GROUP BY field, as_of_year, n, previous_year
+"""
+
+
+def yearly_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every field's values moved from year to year, to catch files that lost
+    rows, changed codes or gained gaps."""
+    apps = tables.applications(spark, data_dir, "as_of_year", *PLAIN_DRIFT_FIELDS, "loan_amount_000s",
+                               "applicant_income_000s", "state_code", "county_code")
+    fields = {f: F.col(f) for f in PLAIN_DRIFT_FIELDS} | {
+        f: whole_number(f, "bigint") for f in ("loan_amount_000s", "applicant_income_000s")} | {
+        "state_code": state_fips("state_code"), "county": F.concat(state_fips("state_code"), county_fips("county_code"))}
+    counts = stored(profile.unpivot_counts(apps, fields, ["as_of_year"]), "field_counts")
+    # Every field has each record once, so any one of them gives the records per year.
+    years = counts.filter("field = 'action_taken'").groupBy("as_of_year").agg(F.sum("n").alias("n"))
+    return profile.yearly_drift(counts, years)
+
+
 LABELLED_SINGLE_FIELDS = ("loan_amount_000s", "applicant_income_000s", "action_taken_name", "purchaser_type_name",
                           "property_type_name", "loan_type_name", "loan_purpose_name", "applicant_race_name_1",
                           "applicant_ethnicity_name", "applicant_sex_name")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.session import run_dir
 from lendscope.sources.csv_files import QUOTED_RECORDS
 
 
@@ -29,6 +30,14 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: later steps read the files
+    instead of repeating the work, also after the loss of an executor."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Overwrite a JSON-lines folder with ``df``."""
     out = df.coalesce(1) if single_file else df

@@ -17,7 +17,7 @@ RocksDB state store provider, which keeps that state on local disk.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,19 +53,52 @@ def denial_rate_stream(apps: DataFrame) -> DataFrame:
     return rows.groupBy("as_of_year", "state_code").agg(*rate_counts("decided"))
 
 
+def store_changes(changed: DataFrame, sink: str, batch_id: int) -> None:
+    """Keep the rows that a batch changed. What earlier batches stored stays in place, so
+    readers are never without a report, and a repeated batch replaces its own rows only."""
+    changed.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+
+def current_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """The report that ``store_changes`` keeps: the latest row of each key."""
+    rows = spark.read.parquet(sink)
+    values = [c for c in rows.columns if c not in [*keys, "batch"]]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(*keys, "v.*")
+
+
 def stream_denial_rates(spark: SparkSession, source: str, checkpoint: str, sink: str, schema,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Keep the (year, state) report current while application files
-    arrive: each batch replaces the stored report with the full updated
-    aggregate. Returns the stored report."""
+    """Keep the (year, state) report current while application files arrive:
+    each batch adds the rows it changed. Returns the current report."""
     agg = denial_rate_stream(read_file_stream(spark, source, schema, files_per_batch))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: store_changes(with_totals(batch), sink, batch_id)), checkpoint)
+    return current_rows(spark, sink, ["as_of_year", "state_code"]).select(
+        "as_of_year", "state_code", "approved", "denied", "total", "denial_rate")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with_totals(batch).write.mode("overwrite").parquet(f"{sink}/report")
 
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
-    return spark.read.parquet(f"{sink}/report").select(
-        "as_of_year", "state_code", "approved", "denied", "total", "denial_rate")
+def daily_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests per day of submission (UTC) and state: how many, how many of
+    them arrived on a later day, and when the last one did. Works on streams and tables."""
+    def utc_day(c: str) -> Column:
+        return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+    day = utc_day("submitted_at")
+    return (requests.select("applicant_id", "submitted_at", "received_at", "state_code").dropDuplicates(["applicant_id"])
+            .groupBy(day.alias("day"), state_fips("state_code").alias("state_code"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(utc_day("received_at") > day).alias("late"),
+                 F.max("received_at").alias("last_received")))
+
+
+def stream_daily_requests(spark: SparkSession, source: str, checkpoint: str, sink: str, schema,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Keep the demand per day and state current while requests arrive. A late request
+    corrects the row of the day it was submitted, however long ago: no watermark closes
+    a day, at the price of one key per request in the state store."""
+    agg = daily_requests(read_file_stream(spark, source, schema, files_per_batch))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: store_changes(batch, sink, batch_id)), checkpoint)
+    return current_rows(spark, sink, ["day", "state_code"])
 
 
 def _distinct_requests(requests: DataFrame) -> DataFrame:
