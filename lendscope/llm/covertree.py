@@ -160,17 +160,25 @@ def spanning_edges(linked: np.ndarray, same: bool) -> list[tuple[int, int]]:
 
 def similar_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     """The links (a, b, links) between distinct vectors of (node, n, unit), as
-    ``block_links`` gives them. ``unit`` has length one; ``n`` counts its copies."""
-    sample = vectors.orderBy("node").limit(SAMPLE).select("unit").collect()
-    if not sample:
+    ``block_links`` gives them. ``unit`` has length one; ``n`` counts its copies.
+
+    The tree holds the vectors with the most common number of components. Those with
+    another number form a cell of their own, as they can link with each other only."""
+    components = F.size("unit")
+    common = vectors.groupBy(components.alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if not common:
         return vectors.sparkSession.createDataFrame([], "a long, b long, links long")
+    width = common[0]
+    sample = vectors.where(components == width).orderBy("node").limit(SAMPLE).select("unit").collect()
     nodes = build(np.array([r[0] for r in sample]))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                units = batch.column("unit").flatten().to_numpy().reshape(batch.num_rows, -1)
-                cells, far = place(units, nodes)
+                widths = batch.column("unit").value_lengths().to_numpy()
+                cells, far, in_tree = -widths, np.zeros(len(widths)), widths == width
+                units = batch.column("unit").filter(pa.array(in_tree)).flatten().to_numpy().reshape(-1, width)
+                cells[in_tree], far[in_tree] = place(units, nodes)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells), pa.array(far)],
                                                  names=["node", "n", "unit", "cell", "far"])
 
@@ -178,8 +186,11 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame
         placed, "node long, n long, unit array<double>, cell int, far double"), "vector-cells")
     blocks = {}
     for cell, far, size in rows.groupBy("cell").agg(F.max("far"), F.count(F.lit(1))).collect():
-        nodes[cell].own, blocks[cell] = far, -(-size // BLOCK)
-    pairs = [(a, b, blocks[a], blocks[b]) for a, b in close_cells(nodes, float(np.sqrt(2 - 2 * least_cosine)))]
+        blocks[cell] = -(-size // BLOCK)
+        if cell >= 0:
+            nodes[cell].own = far
+    close = close_cells(nodes, float(np.sqrt(2 - 2 * least_cosine))) + [(cell, cell) for cell in blocks if cell < 0]
+    pairs = [(a, b, blocks[a], blocks[b]) for a, b in close]
     tasks = vectors.sparkSession.createDataFrame(pairs, "a int, b int, blocks_a int, blocks_b int").select(
         "a", "b", "blocks_b", F.explode(F.expr("sequence(0, blocks_a - 1)")).alias("i")).select(
         "a", "b", "i", F.explode(F.expr("sequence(IF(a = b, i, 0), blocks_b - 1)")).alias("j"))
@@ -207,15 +218,13 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.95) -> DataFr
 
     ``n_links`` counts the other rows with a cosine of ``least_cosine`` or more;
     ``component_id`` is the smallest vec_id reachable through such links and
-    ``kept`` marks the row that has it. Vectors that are null or zero, hold null
-    or non-finite components, or are not of the most common length, link with
-    nothing. Copies of a vector are compared once. Other columns are not read.
+    ``kept`` marks the row that has it. Vectors that are null or zero or hold null or
+    non-finite components link with nothing, and others only with vectors of as many
+    components. Copies of a vector are compared once. Other columns are not read.
     """
     squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    common = (rows.where("v IS NOT NULL").groupBy(F.size("v").alias("size")).count()
-              .orderBy(F.desc("count"), "size").first())
-    usable = (F.size("v") == (common[0] if common else 0)) & (squares > 0) & (squares < float("inf"))
+    usable = (squares > 0) & (squares < float("inf"))
     rows = stored(rows.select("vec_id", "v", F.when(usable, F.xxhash64("v")).alias("node")), "vectors")
     distinct = rows.where("node IS NOT NULL").groupBy("node").agg(
         F.min("vec_id").alias("label"), F.count(F.lit(1)).alias("n"), F.min("v").alias("v"))

@@ -12,13 +12,12 @@ from lendscope.llm.covertree import link_embeddings
 
 
 def check(rows, found):
-    def unit(v):
-        if v is None or any(x is None or not math.isfinite(x) for x in v) or not any(v):
-            return np.full(64, np.nan)
-        return np.array(v) / np.linalg.norm(v)
-
-    units = np.array([unit(v) if v is None or len(v) == 64 else np.full(64, np.nan) for _, v in rows])
-    linked = units @ units.T >= 0.95
+    linked = np.zeros((len(rows), len(rows)), bool)
+    usable = [i for i, (_, v) in enumerate(rows) if v and all(x is not None and math.isfinite(x) for x in v) and any(v)]
+    for width in {len(rows[i][1]) for i in usable}:
+        alike = [i for i in usable if len(rows[i][1]) == width]
+        units = np.array([np.array(rows[i][1]) / np.linalg.norm(rows[i][1]) for i in alike])
+        linked[np.ix_(alike, alike)] = units @ units.T >= 0.95
     np.fill_diagonal(linked, False)
     group = smallest_reachable(len(rows), lambda i, j: linked[i, j])
     smallest = {g: min((rows[i][0] for i, h in enumerate(group) if h == g)) for g in set(group)}
@@ -37,6 +36,7 @@ def test_clusters_chains_and_odd_vectors(spark, monkeypatch):
     n = len(rows)
     rows += [(n, None), (n + 1, [None] + [1.0] * 63), (n + 2, [float("nan")] * 64), (n + 3, [float("inf")] * 64),
              (n + 4, [1.0, 2.0]), (n + 5, [])]
+    rows += [(n + 10 + i, rng.normal(size=w).tolist()) for i, w in enumerate([1, 2, 3] * 80)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     check(rows, link_embeddings(frame.selectExpr("*", "1 AS node", "2 AS n", "'x' AS label")))
     assert link_embeddings(frame.limit(0)).count() == 0
