@@ -1,16 +1,15 @@
 """Find licence texts in documents by a positional index of rare words.
 
-Each template's rarest words, by how many documents hold them, are looked up in a
-document. A found word at its place in the template says where the template would
-start. Short phrases must then stand there word for word. A longer grant counts
-if enough of its rare words agree on the start and its mandatory key phrases
-stand near it, so small edits do not hide it.
+Each word of a template, at its place in a document, says where the template would
+start. The starts that all words of a phrase agree on, found by intersecting their
+shifted postings, rarest word first, are the places of the phrase. A longer grant
+counts if its mandatory key phrases and enough of its rarest words stand near their
+places, so small edits do not hide it. The work grows with a document's length.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,36 +59,47 @@ def postings(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("words").cast("long").alias("n_words"), F.filter(found, lambda x: x.isNotNull()).alias("found"))
 
 
+def starts(word: str, offset: int) -> Column:
+    """Where a template starts, if each place of the word is ``offset`` words behind it."""
+    return F.transform(F.filter("found", lambda x: x["word"] == word), lambda x: x["at"] - offset)
+
+
 def places(phrase: str, rarity: dict[str, int]) -> Column:
     """The starts of all places where the phrase's words stand consecutively."""
     words = phrase.split()
-    rarest = min(range(len(words)), key=lambda k: (rarity.get(words[k], 0), k))
-    starts = F.transform(F.filter("rare", lambda x: x["word"] == words[rarest]), lambda x: x["at"] - rarest)
-    return F.filter(starts, lambda s: reduce(and_, [
-        F.array_contains("found", F.struct((s + k).alias("at"), F.lit(w).alias("word")))
-        for k, w in enumerate(words) if k != rarest]))
+    first, *others = sorted(range(len(words)), key=lambda k: (rarity.get(words[k], 0), k))
+    agreed = starts(words[first], first)
+    # Without a place of the rarest word, the others are not looked up.
+    return F.when(F.exists("found", lambda x: x["word"] == words[first]), reduce(
+        F.array_intersect, [starts(words[k], k) for k in others], agreed)).otherwise(F.array().cast("array<int>"))
+
+
+def around(at: Column) -> Column:
+    """All numbers up to ``SHIFT`` away from those of the array."""
+    return F.flatten(F.transform(at, lambda p: F.sequence(p - SHIFT, p + SHIFT)))
 
 
-def grant_support(grant: str, keys: tuple[str, ...], rarity: dict[str, int]) -> Column:
-    """The largest share of the grant's rare words that stand at their places
-    around a start at which all key phrases stand; 0 without one."""
+def grant_support(grant: str, keys: list[str], rarity: dict[str, int]) -> Column:
+    """The largest share of the grant's rare words that stand near their places around a
+    start at which all key phrases stand; 0 without one. ``keys`` names the columns with
+    the places of the key phrases, in the order of GRANTS."""
     words = grant.split()
     first_places = {w: words.index(w) for w in words}
     rare = sorted(first_places, key=lambda w: (rarity.get(w, 0), first_places[w]))[:RARE_WORDS]
-    offsets = [len(grant[:grant.index(key)].split()) for key in keys]
+    offsets = [len(grant[:grant.index(key)].split()) for key in GRANTS[grant][1]]
+    whole = F.transform(keys[0], lambda p: p - offsets[0])
+    for key, offset in zip(keys[1:], offsets[1:]):
+        whole = F.array_intersect(whole, around(F.transform(key, lambda p: p - offset)))
+    agreeing = F.array_sort(F.concat(*[F.array_intersect(whole, around(starts(w, first_places[w]))) for w in rare]))
+    # The longest run of one start in the sorted array: how many words agree on it.
+    none = F.struct(F.lit(None).cast("int").alias("start"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
 
-    def word_near(word: str, at: Column) -> Column:
-        return F.exists("rare", lambda x: (x["word"] == word) & (F.abs(x["at"] - at) <= SHIFT))
+    def count(seen: Column, start: Column) -> Column:
+        run = F.when(seen["start"] == start, seen["run"] + 1).otherwise(1)
+        return F.struct(start.alias("start"), run.alias("run"), F.greatest(seen["longest"], run).alias("longest"))
 
-    def key_near(key: str, at: Column) -> Column:
-        return F.exists(places(key, rarity), lambda place: F.abs(place - at) <= SHIFT)
-
-    def share(start: Column) -> Column:
-        near = reduce(add, [word_near(w, start + first_places[w]).cast("int") for w in rare])
-        whole = [key_near(key, start + offset) for key, offset in zip(keys[1:], offsets[1:])]
-        return F.when(reduce(and_, whole, near >= AGREEING), near / len(rare))
-
-    return F.coalesce(F.array_max(F.transform(places(keys[0], rarity), lambda p: share(p - offsets[0]))), F.lit(0.0))
+    longest = F.aggregate(agreeing, none, count, lambda seen: seen["longest"])
+    return F.when(F.size(keys[0]) > 0, F.when(longest >= AGREEING, longest / len(rare))).otherwise(0.0)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -103,16 +113,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     index = stored(postings(docs), "licence-postings")
     counted = index.select(F.explode(F.array_distinct(F.transform("found", lambda x: x["word"]))).alias("word"))
     rarity = {r["word"]: r["count"] for r in counted.groupBy("word").count().collect()}
-    looked_up = set()
-    for phrase in [*PHRASES, *MORE_PHRASES, *(key for _, keys in GRANTS.values() for key in keys)]:
-        looked_up.add(min(phrase.split(), key=lambda w: rarity.get(w, 0)))
-    for grant in GRANTS:
-        looked_up.update(sorted(dict.fromkeys(grant.split()), key=lambda w: rarity.get(w, 0))[:RARE_WORDS])
-    index = index.withColumn("rare", F.filter("found", lambda x: x["word"].isin(sorted(looked_up))))
-
     phrases = PHRASES | MORE_PHRASES
-    found = index.select("doc_id", "n_words", *[places(p, rarity).alias(f"p{k}") for k, p in enumerate(phrases)],
-                         *[grant_support(g, keys, rarity).alias(f"g{k}") for k, (g, (_, keys)) in enumerate(GRANTS.items())])
+    keys = {f"g{k}k{i}": key for k, (_, own) in enumerate(GRANTS.values()) for i, key in enumerate(own)}
+    found = index.select("*", *[places(p, rarity).alias(f"p{k}") for k, p in enumerate(phrases)],
+                         *[places(key, rarity).alias(name) for name, key in keys.items()])
+    found = found.select("doc_id", "n_words", *[f"p{k}" for k in range(len(phrases))], *[
+        F.coalesce(grant_support(g, [name for name in keys if name.startswith(f"g{k}k")], rarity), F.lit(0.0)).alias(f"g{k}")
+        for k, g in enumerate(GRANTS)])
     own = [F.when(F.size(f"p{k}") > 0, F.lit(label)) for k, label in enumerate(phrases.values())]
     granted = [F.when(F.col(f"g{k}") > 0, F.lit(label)) for k, (label, _) in enumerate(GRANTS.values())]
     labels = lambda some: F.array_sort(F.array_distinct(F.array_compact(F.array(*some))))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from llm_rows import odd_documents, tables, words_of
 
-from lendscope.llm.licenses import GRANTS, PHRASES, scan_licenses
+from lendscope.llm.licenses import AGREEING, GRANTS, PHRASES, RARE_WORDS, SHIFT, scan_licenses
 
 
 def plain(text):
@@ -39,3 +42,44 @@ def test_odd_texts(spark):
     assert [got[i].labels for i in (3, 4, 5, 6)] == [["mit"], ["mit"], ["mit"], []]
     assert scan_licenses(docs.limit(0)).count() == 0
     assert scan_licenses(odd_documents(spark)).count() == odd_documents(spark).count()
+
+
+def plain_support(text, grant, keys):
+    """The rare words are those of the tests' only document, so the first ones by place."""
+    words, own = words_of(text), grant.split()
+    rare = list(dict.fromkeys(own))
+    rare = sorted(rare, key=lambda w: (w in words, own.index(w)))[:RARE_WORDS]
+
+    def at(phrase):
+        return [i for i in range(len(words)) if words[i:i + len(phrase)] == phrase]
+
+    best = 0
+    for first in at(keys[0].split()):
+        start = first - len(grant[:grant.index(keys[0])].split())
+        near = lambda phrase, offset: any(abs(p - start - offset) <= SHIFT for p in at(phrase))
+        if all(near(key.split(), len(grant[:grant.index(key)].split())) for key in keys):
+            best = max(best, sum(near([w], own.index(w)) for w in rare))
+    return best / len(rare) if best >= AGREEING else 0.0
+
+
+def test_grants_match_a_plain_search(spark):
+    rng = random.Random(4)
+    for grant, (label, keys) in GRANTS.items():
+        words = grant.split()
+        edited = list(words)
+        for _ in range(6):
+            i = rng.randrange(len(edited))
+            edited[i:i + 1] = rng.choice([[], ["other"], [edited[i], "more"]])
+        for text in (" ".join(edited), " ".join(["x"] * 5 + words + edited + words[:9]), " ".join(words[:12])):
+            got = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+            want = plain_support(text, grant, keys)
+            assert got.score == want and (label in got.labels) == (want > 0)
+
+
+def test_a_long_text_of_licence_words(spark):
+    words = " ".join([*PHRASES, "the license of this software and to use"]).split()
+    rng = random.Random(5)
+    text = " ".join(rng.choices(words, k=400_000)) + " " + " ".join(GRANTS)
+    began = time.monotonic()
+    got = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (got.n_words, got.places, got.base_labels) == plain(text) and time.monotonic() - began < 120
