@@ -110,13 +110,17 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def take_mixture(docs: DataFrame) -> DataFrame:
     """The documents of the mix, whole rows, repeated as often as taken.
 
-    A document that the mix takes in part is kept if that is half of it or more.
+    A document that the mix takes in part is kept if that is half of it or more. A
+    text listed under several sources is taken for each as often as that source's
+    share asks; of rows equal in id, text and source, one stands for all.
     """
-    copies = (mix_sources(docs).where("taken > 0").groupBy("doc_id", "text_hash")
+    copies = (mix_sources(docs).where("taken > 0").groupBy("doc_id", "text_hash", "source")
               .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies")).where("_copies > 0")
-              .select("_copies", F.col("text_hash").alias("_text_hash"), F.col("doc_id").alias("_doc_id")))
-    chosen = packed(docs, "doc_id", "text").withColumn("_hash", F.xxhash64("doc_id", "text")).join(
-        copies, (F.col("_hash") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return (chosen.dropDuplicates(["_hash", "_doc_id"])
+              .select("_copies", *[F.col(c).alias(f"_{c}") for c in ("text_hash", "doc_id", "source")]))
+    own = "doc_id", "text", "source"
+    chosen = packed(docs, *own).withColumn("_hash", F.xxhash64("doc_id", "text")).join(
+        copies, (F.col("_hash") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+        & F.col("source").eqNullSafe(F.col("_source")))
+    return (chosen.dropDuplicates(["_hash", "_doc_id", "_source"])
             .select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(*unpacked(docs.columns, "doc_id", "text")))
+            .select(*unpacked(docs.columns, *own)))

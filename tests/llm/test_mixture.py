@@ -54,3 +54,14 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mix_sources(docs.limit(0)).count() == take_mixture(docs.limit(0)).count() == 0
     assert mix_sources(docs.withColumn("text", docs.text.substr(0, 0))).where("taken = 0").count() == docs.count()
+
+
+def test_texts_listed_under_two_sources_keep_both(spark):
+    rows = [(i, f"text number {i} " * 20, s, f"{s}{i}") for i in range(60) for s in "ab"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, note string")
+    taken = defaultdict(int)
+    for r in take_mixture(docs).collect():
+        assert r.note == f"{r.source}{r.doc_id}"
+        taken[r.source] += 1
+    # Weights 3 and 1 share 150% of 120 rows, and no source gives more than twice its rows.
+    assert abs(taken["a"] - 120) <= 6 and abs(taken["b"] - 60) <= 6
