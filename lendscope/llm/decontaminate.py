@@ -2,8 +2,9 @@
 
 A passage is a window of consecutive words of a benchmark item. Both sides keep
 the smallest hash of the word groups in each window, so every shared window
-selects the same fingerprint in the item and in the document. Document windows
-that select a benchmark fingerprint are then compared word by word.
+selects the same fingerprint in the item and in the document. Where fingerprints of
+both meet, the match is extended word by word to both sides; it counts if it is at
+least as long as a window.
 
 Documents never move between tasks. The benchmark is sent to them in slices of
 bounded size; a larger benchmark means more passes, not larger ones.
@@ -44,30 +45,41 @@ def run_hashes(ids: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
-def winnow(ids: np.ndarray, window: int) -> np.ndarray:
-    """The smallest hash of the word groups in each window of word ids."""
+def winnow(ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all word groups, and for each window where its smallest one starts."""
     group = min(GROUP_WORDS, window)
-    return np.lib.stride_tricks.sliding_window_view(run_hashes(ids, group), window - group + 1).min(axis=1)
+    hashes = run_hashes(ids, group)
+    smallest = np.lib.stride_tricks.sliding_window_view(hashes, window - group + 1).argmin(axis=1)
+    return hashes, smallest + np.arange(len(smallest))
 
 
-class WindowIndex:
-    """The windows of some benchmark items, to be found in documents."""
+def equal_start(a: np.ndarray, b: np.ndarray) -> int:
+    """How many elements two arrays have in common from the start."""
+    n = min(len(a), len(b))
+    differ = a[:n] != b[:n]
+    return int(differ.argmax()) if differ.any() else n
+
+
+class FingerprintIndex:
+    """The fingerprints of some benchmark items and where they stand, to be found in documents."""
 
     def __init__(self, items: list[tuple[str | None, list[bytes]]], window_words: int):
         self.vocabulary: dict[bytes, int] = {}
         self.item_ids = [item_id for item_id, _ in items]
         self.ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for _, ws in items for w in ws])
         sizes = np.array([len(ws) for _, ws in items])
-        self.starts = np.cumsum(sizes) - sizes
-        #: For each window length: window hashes in order, where they start, and the fingerprints selected.
-        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        self.ends = np.cumsum(sizes)
+        self.starts = self.ends - sizes
+        #: For each window length: the fingerprints in order, and their places.
+        self.fingerprints: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         lengths = np.minimum(sizes, window_words)
         for n in np.unique(lengths).tolist():
-            at = np.concatenate([np.arange(s, s + size - n + 1)
-                                 for s, size in zip(self.starts[lengths == n], sizes[lengths == n])])
-            hashes = run_hashes(self.ids, n)[at]
-            order = np.argsort(hashes, kind="stable")
-            self.windows[n] = hashes[order], at[order], np.unique(winnow(self.ids, n)[at])
+            windows = np.concatenate([np.arange(s, s + size - n + 1)
+                                      for s, size in zip(self.starts[lengths == n], sizes[lengths == n])])
+            hashes, selected = winnow(self.ids, n)
+            at = np.unique(selected[windows])
+            order = np.argsort(hashes[at], kind="stable")
+            self.fingerprints[n] = hashes[at][order], at[order]
 
     def find(self, words: list[bytes]) -> tuple[list[int], list[str]]:
         """The positions of words inside a window, and the ids of the items with such windows."""
@@ -75,15 +87,24 @@ class WindowIndex:
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
         # Only an unbroken run of benchmark words can hold a window.
         edges = np.flatnonzero(np.diff(ids >= 0, prepend=False, append=False))
-        for n, (hashes, at, fingerprints) in self.windows.items():
+        for n, (known, places) in self.fingerprints.items():
             for s, e in edges.reshape(-1, 2)[np.diff(edges)[::2] >= n].tolist():
                 run = ids[s:e]
-                for i in np.flatnonzero(np.isin(winnow(run, n), fingerprints)).tolist():
-                    window = run[i:i + n]
-                    first, last = np.searchsorted(hashes, run_hashes(window, n)[0] + np.array([0, 1], np.uint64))
-                    if first < last and np.array_equal(window, self.ids[at[first]:at[first] + n]):
-                        hit[s + i:s + i + n] = True
-                        items.update(np.unique(np.searchsorted(self.starts, at[first:last], "right") - 1).tolist())
+                hashes, selected = winnow(run, n)
+                at = np.unique(selected)
+                first, last = (np.searchsorted(known, hashes[at], side) for side in ("left", "right"))
+                matched: dict[int, int] = {}  # by how far item and document are apart: where the last match ended
+                for k in np.flatnonzero(first < last).tolist():
+                    i = int(at[k])
+                    for j in places[first[k]:last[k]].tolist():
+                        if matched.get(j - i, -1) <= i:
+                            item = int(np.searchsorted(self.starts, j, "right")) - 1
+                            before = equal_start(run[:i][::-1], self.ids[self.starts[item]:j][::-1])
+                            after = equal_start(run[i:], self.ids[j:self.ends[item]])
+                            matched[j - i] = i + after
+                            if before + after >= n:
+                                hit[s + i - before:s + i + after] = True
+                                items.add(item)
         return np.flatnonzero(hit).tolist(), list({self.item_ids[k] for k in items} - {None})
 
 
@@ -117,7 +138,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep_text: bool =
     for items in benchmark_slices(benchmark, slice_words):
         if passes:
             found = stored(found, "contamination")
-        found = _scan(found, WindowIndex(items, window_words), passes)
+        found = _scan(found, FingerprintIndex(items, window_words), passes)
         passes += 1
     if not passes:
         found, passes = _scan(found, None, 0), 1
@@ -128,7 +149,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep_text: bool =
                         items.alias("items")).withColumn("contaminated", F.expr("n_hit > 0 AND 20 * n_hit >= n_words"))
 
 
-def _scan(docs: DataFrame, index: WindowIndex | None, k: int) -> DataFrame:
+def _scan(docs: DataFrame, index: FingerprintIndex | None, k: int) -> DataFrame:
     """One pass over the texts with one slice of the benchmark."""
     sent = docs.sparkSession.sparkContext.broadcast(index)
 
