@@ -9,6 +9,10 @@ are sorted as a suffix array, and a stack scan over their common prefixes gives
 tree of intervals with a longer and longer common string. Each interval is tested
 for how far it extends to the left, which splits it where the text before differs.
 That leaves maximal repeats, each with all its occurrences, of which the first stays.
+
+A common phrase can be the anchor of any number of different surroundings. Such a
+crowded anchor is taken apart into its strings of MATCH bytes, which spread over the
+tasks and are settled one by one, in order.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ from lendscope.llm.common import stored, utf8_values
 MATCH, ANCHOR, BLOCK = 100, 24, 1 << 20
 #: Texts copied so often are recognised as wholes; so many of the most copied ones.
 OFTEN, MOST_COPIED = 32, 10_000
+#: An anchor with more different surroundings than this is taken apart.
+CROWDED = 1_000
 #: A position packs 17 bits of the text's hash, 32 of the anchor's place, and twice 7:
 #: how far before the anchor its first and last string start.
 HASH_BITS, HASH_SHIFT, PLACE_SHIFT, FIRST_SHIFT = 17, 46, 14, 7
@@ -98,10 +105,11 @@ def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             anchor, covered, doc_id, position = map(np.concatenate, zip(*held))
             _, at, group = np.unique(anchor ^ covered, return_index=True, return_inverse=True)
             first = at[group]
+            same = (anchor == anchor[first]) & (covered == covered[first])
             itself = (doc_id == doc_id[first]) & (position == position[first])
             # What this batch already shows to be repeated needs no comparing elsewhere.
-            covered = np.where(itself, covered, REPEATED)
-            kept = ~itself | (first == np.arange(len(first)))
+            covered = np.where(same & ~itself, REPEATED, covered)
+            kept = ~same | ~itself | (first == np.arange(len(first)))
             yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (anchor, covered, doc_id, position)],
                                              names=["anchor", "covered", "id", "position"])
 
@@ -118,7 +126,8 @@ def _compare_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         same = firsts[0, 1:] == firsts[0, :-1]
         return np.append(same, False) | np.append(False, same)
 
-    held = np.empty((4, 0), np.int64)
+    # The last row that starts a covered text, and whether it has been told.
+    held, was_told = np.empty((4, 0), np.int64), False
     for batch in batches:
         new = np.stack([c.to_numpy() for c in batch.columns])
         known = new[1] == REPEATED
@@ -130,11 +139,11 @@ def _compare_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             repeated, twice = np.append(False, same[1]), np.append(False, same[3])
             yield told(rows[:, repeated & ~twice], True)
             firsts = rows[:, ~repeated]
-            unfinished = firsts[0] == rows[0, -1]
-            yield told(firsts[:, several(firsts) & ~unfinished], False)
-            held = firsts[:, unfinished]
-    if held.size:
-        yield told(held[:, several(held)], False)
+            due = several(firsts)
+            last_told = bool(due[-1]) or was_told and len(due) == 1
+            due[0] &= not was_told
+            yield told(firsts[:, due], False)
+            held, was_told = firsts[:, -1:], last_told
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -180,22 +189,52 @@ def maximal_repeats(members: list[tuple[tuple[int, int], bytes, bytes]]) -> Iter
                 yield low, high, sorted(m[0] for m in inside[one:other + 1])
 
 
+def take_apart(members: set[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int, int, bytes, bool]]:
+    """The strings of MATCH bytes in the covered texts (anchor, id, position, text).
+
+    Each different string comes once, from its first place here, under a key of its
+    own. Its other places are joined to stretches, without text: they repeat it."""
+    seen: set[bytes] = set()
+    for anchor, doc_id, position, text in sorted(members, key=lambda m: m[1:3]):
+        furthest, nearest = position >> FIRST_SHIFT & 127, position & 127
+        place = position >> PLACE_SHIFT << PLACE_SHIFT
+        repeated: list[list[int]] = []
+        for before in range(furthest, nearest - 1, -1):
+            string = text[furthest - before:furthest - before + MATCH]
+            if string not in seen:
+                seen.add(string)
+                key = xxhash.xxh3_64_intdigest(string) >> 1
+                yield key, doc_id, place | before << FIRST_SHIFT | before, string, True
+            elif repeated and repeated[-1][1] == before + 1:
+                repeated[-1][1] = before
+            else:
+                repeated.append([before, before])
+        for first, last in repeated:
+            yield anchor, doc_id, place | first << FIRST_SHIFT | last, b"", True
+
+
 def _cut_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The covered text of the anchors asked for, from each document."""
+    """The covered text of the anchors asked for, from each document; single strings
+    of it for crowded anchors."""
     for batch in batches:
-        found = []
+        found, crowded = [], set()
         for doc_id, asked, text in zip(batch.column("id").to_pylist(), batch.column("asked").to_pylist(),
                                        utf8_values(batch.column("text"))):
             starts, ends = covered_span(np.array([a["position"] for a in asked]))
-            found += [(a["anchor"], doc_id, a["position"], text[s:e])
-                      for a, s, e in zip(asked, starts.tolist(), ends.tolist())]
+            for a, s, e in zip(asked, starts.tolist(), ends.tolist()):
+                if a["crowded"]:
+                    crowded.add((a["anchor"], doc_id, a["position"], text[s:e]))
+                else:
+                    found.append((a["anchor"], doc_id, a["position"], text[s:e], False))
+        found += take_apart(crowded)
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)],
-                                             names=["anchor", "id", "position", "covered"])
+                                             names=["anchor", "id", "position", "covered", "single"])
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Maximal repeats among the suffixes of each anchor, a row for each occurrence."""
+    """Maximal repeats among the suffixes of each anchor, a row for each occurrence,
+    and the places where single strings repeat an earlier one."""
     def found(anchor: int, members: dict) -> Iterator[tuple]:
         suffixes = []
         for (doc_id, position), text in members.items():
@@ -211,23 +250,29 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             *[pa.int64()] * 5, pa.bool_()))], names=["repeat", "id", "hash", "start", "end", "first"])
 
     current, members, rows = None, {}, []
+    strings: dict[bytes, tuple[int, int]] = {}  # of the current key, usually one: their first places
     for batch in batches:
-        for anchor, doc_id, position, text in zip(*[c.to_pylist() for c in batch.columns]):
-            if anchor != current:
-                rows += found(current, members) if members else ()
-                current, members = anchor, {}
-            members[doc_id, position] = text
+        for anchor, doc_id, position, text, single in zip(*[c.to_pylist() for c in batch.columns]):
+            if (anchor, single) != current:
+                rows += found(current[0], members) if members else ()
+                current, members, strings = (anchor, single), {}, {}
+            if not single:
+                members[doc_id, position] = text
+            elif not text or strings.setdefault(text, (doc_id, position)) != (doc_id, position):
+                start, end = covered_span(position)
+                rows.append((anchor, doc_id, position >> HASH_SHIFT, start, end, False))
         if rows:
             yield told(rows)
             rows = []
-    if members and (rows := [*found(current, members)]):
+    if members and (rows := [*found(current[0], members)]):
         yield told(rows)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """All strings of MATCH bytes that stand in several places of (id, text_hash,
     text), joined to maximal ones: (repeat, id, hash, start, end, first) for each
-    occurrence that the suffixes tell apart. ``first`` marks the one to keep."""
+    occurrence that the suffixes tell apart. ``first`` marks the one to keep; at
+    crowded anchors only the others are listed."""
     rows = (docs.select("id", "text_hash", "text").mapInArrow(
         _emit_anchors, "anchor long, covered long, id long, position long")
         .repartition(F.when(F.col("covered") == REPEATED, F.xxhash64("id", "position")).otherwise(F.col("anchor")))
@@ -238,11 +283,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         F.col("anchor").alias("repeat"), "id", F.shiftright("position", HASH_SHIFT).alias("hash"),
         (place - F.expr(f"shiftright(position, {FIRST_SHIFT}) & 127")).alias("start"),
         (place - F.expr("position & 127") + MATCH).alias("end"), F.lit(False).alias("first"))
-    asked = compared.where("NOT whole").groupBy("id", F.shiftright("position", HASH_SHIFT).alias("text_hash")).agg(
-        F.collect_list(F.struct("anchor", "position")).alias("asked"))
+    partly = compared.where("NOT whole")
+    crowds = stored(partly.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED)
+                    .select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
+    asked = partly.join(crowds, "anchor", "left").groupBy("id", F.shiftright("position", HASH_SHIFT).alias("text_hash")).agg(
+        F.collect_list(F.struct("anchor", "position", "crowded")).alias("asked"))
     suffixes = docs.join(asked, ["id", "text_hash"]).select("id", "asked", "text").mapInArrow(
-        _cut_covered, "anchor long, id long, position long, covered binary")
-    partial = suffixes.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _cut_covered, "anchor long, id long, position long, covered binary, single boolean")
+    settled = F.col("single") & (F.length("covered") == 0)
+    partial = suffixes.repartition(F.when(settled, F.xxhash64("id", "position")).otherwise(F.col("anchor"))).sortWithinPartitions(
+        "single", "anchor", "id", "position").mapInArrow(
         _find_repeats, "repeat long, id long, hash long, start long, end long, first boolean")
     return whole.union(partial)
 
@@ -262,7 +312,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     not the text are ordered by its hash. Other columns are not read.
     """
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("whole_hash", F.xxhash64("text"))
+    rows = rows.withColumn("whole_hash", F.unhex(F.sha2("text", 256)))
     often = (rows.groupBy("whole_hash").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
              .where(F.col("n") >= OFTEN).orderBy(F.desc("n"), "whole_hash").limit(MOST_COPIED).drop("n"))
     rows = rows.join(F.broadcast(stored(often, "copied-texts")), "whole_hash", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from llm_rows import odd_documents, tables
 
 from lendscope.llm import repeats
@@ -11,9 +12,9 @@ from lendscope.llm.repeats import MATCH, remove_repeats
 
 
 def plain(rows):
-    """Removed bytes and stretches of each (id, text), in order of ids."""
+    """Removed bytes and stretches of each different (id, text), in order of ids."""
     seen, told = set(), {}
-    for doc_id, text in sorted(rows):
+    for doc_id, text in sorted(set(rows)):
         removed = [False] * len(text)
         for i in range(len(text) - MATCH + 1):
             piece = text[i:i + MATCH]
@@ -35,8 +36,10 @@ def test_stored_documents(spark, tables):
     check(spark.read.parquet(f"{tables}/documents.parquet"))
 
 
-def test_shared_passages_periods_and_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [0, 20, 1000])
+def test_shared_passages_periods_and_blocks(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "OFTEN", 3)
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     draw = random.Random(3)
     some = lambda n, letters="abcdé ": "".join(draw.choices(letters, k=n))
     passages = [some(n) for n in (99, 100, 101, 130, 177, 400, 1000)]
@@ -50,6 +53,20 @@ def test_shared_passages_periods_and_blocks(spark, monkeypatch):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_one_phrase_with_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 50)
+    draw = random.Random(5)
+    some = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    phrase, before = some(80), [some(30) for _ in range(40)]
+    texts = [some(90) + draw.choice(before) + phrase + some(90) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(7, texts[7])] * 3, "doc_id long, text string").repartition(12)
+    check(docs)
+    # No key gathers the phrase's surroundings: each holds one string of them, once per batch.
+    members = {(1, i, 90 << repeats.PLACE_SHIFT | 76 << repeats.FIRST_SHIFT, t[14:190].encode()) for i, t in enumerate(texts)}
+    keys = [row[0] for row in repeats.take_apart(members) if row[3]]
+    assert len(keys) == len(set(keys)) > 1500
+
+
 def test_texts_longer_than_a_block(spark):
     draw = random.Random(4)
     text = "".join(draw.choices("abcdefgh", k=repeats.BLOCK + 5000))
