@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import county_fips, folded_name, state_fips, trimmed
 from lendscope.operators.lenders import skew_safe_join
+from lendscope.operators.rates import denial_rate
 
 STATE_RENAMES = {"region": "region", "statefp": "state_code", "stusps": "state_abbr", "name": "state_name",
                  "intptlat": "state_lat", "intptlon": "state_lon", "geometry": "state_wkt"}
@@ -23,6 +24,7 @@ COUNTY_RENAMES = {"statefp": "state_code", "countyfp": "county_code", "geoid": "
                   "namelsad": "county_name", "funcstat": "county_status", "intptlat": "county_lat",
                   "intptlon": "county_lon", "geometry": "county_wkt"}
 COORDINATES = ("state_lat", "state_lon", "county_lat", "county_lon")
+EARTH_RADIUS_KM = 6371.0
 
 
 def clean_geography(df: DataFrame, level: str) -> DataFrame:
@@ -138,6 +140,50 @@ def county_code_forms(apps: DataFrame, counties: DataFrame) -> DataFrame:
              .agg(F.sum("n").alias("n")))
 
 
+def nearby_points(points: DataFrame, km: float) -> DataFrame:
+    """Pairs (key, other) of the points (key, lat, lon), in degrees, that lie at most
+    ``km`` apart on the globe; both orders, no point with itself.
+
+    Points become places in space, in cubes as wide as the distance. Only points of
+    the same and of adjoining cubes meet, at the poles and the date line too. Points
+    without coordinates are near none."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    placed = points.select("key", *[(EARTH_RADIUS_KM * c).alias(a) for a, c in (
+        ("x", F.cos(lat) * F.cos(lon)), ("y", F.cos(lat) * F.sin(lon)), ("z", F.sin(lat)))]).dropna()
+    cells = [F.floor(F.col(a) / km).alias(f"c{a}") for a in "xyz"]
+    own = placed.select("key", "x", "y", "z", *cells)
+    around = own
+    for a in "xyz":
+        around = around.withColumn(f"c{a}", F.explode(F.array(*[F.col(f"c{a}") + i for i in (-1, 0, 1)])))
+    others = own.select("cx", "cy", "cz", F.col("key").alias("other"), *[F.col(a).alias(f"o{a}") for a in "xyz"])
+    straight = F.sqrt(sum(((F.col(a) - F.col(f"o{a}")) ** 2 for a in "xyz"), F.lit(0.0)))
+    along = 2 * EARTH_RADIUS_KM * F.asin(F.least(straight / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
+    return around.join(others, ["cx", "cy", "cz"]).where((F.col("key") != F.col("other")) & (along <= km)).select("key", "other")
+
+
+def county_surroundings(apps: DataFrame, counties: DataFrame, km: float) -> DataFrame:
+    """Denials of every county with decided applications, beside those of all
+    counties whose internal points lie within ``km`` of its own.
+
+    ``z`` tells how surely the two rates differ (two-proportion test); it is NULL
+    without applications nearby or if all have the same outcome. Applications are
+    counted per county first, so the distances only concern counties."""
+    counts = denial_rate(apps.withColumn("county_key", application_county_key()).where("county_key IS NOT NULL"), ["county_key"])
+    points = counties.select(F.col("geoid").alias("key"), F.col("intptlat").try_cast("double").alias("lat"),
+                             F.col("intptlon").try_cast("double").alias("lon")).distinct()
+    near = nearby_points(points, km).join(counts, F.col("other") == F.col("county_key")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_nearby"), F.sum("total").alias("nearby_total"), F.sum("denied").alias("nearby_denied"))
+    named = counties.select(F.col("geoid").alias("county_key"), F.col("namelsad").alias("county_name")).distinct()
+    both = named.join(counts, "county_key").join(near.withColumnRenamed("key", "county_key"), "county_key", "left").fillna(
+        0, ["n_nearby", "nearby_total", "nearby_denied"]).withColumn(
+        "nearby_denial_rate", F.try_divide("nearby_denied", "nearby_total"))
+    pooled = (F.col("denied") + F.col("nearby_denied")) / (F.col("total") + F.col("nearby_total"))
+    variance = F.when(F.col("nearby_total") > 0, pooled * (1 - pooled) * (1 / F.col("total") + 1 / F.col("nearby_total")))
+    z = F.when(variance > 0, F.round((F.col("denial_rate") - F.col("nearby_denial_rate")) / F.sqrt(variance), 4))
+    return both.select("county_key", "county_name", "total", "denied", "denial_rate", "n_nearby", "nearby_total",
+                       "nearby_denial_rate", z.alias("z"))
+
+
 def county_counts(counties: DataFrame, states: DataFrame) -> DataFrame:
     """Counties per state name and per census region, from one aggregate."""
     j = counties.select("statefp").join(F.broadcast(states.select("statefp", "name", "region")), "statefp")

@@ -175,6 +175,28 @@ def lender_denial_rates(apps: DataFrame) -> DataFrame:
     return denial_rate(apps, ["respondent_id", "agency_code", "as_of_year"], policy="decided")
 
 
+def clustered_rates(apps: DataFrame, by: Sequence[str], cluster: Column, groups: int = 20) -> DataFrame:
+    """Denial rate per ``by`` group with its standard error and 95% interval, where
+    applications of the same ``cluster`` may share their outcome.
+
+    Clusters are dealt into ``groups`` by their hash, and the rate is taken again
+    without each of them (a jackknife). One pass counts applications per group; what
+    follows sees at most ``groups`` rows per rate. The error is NULL if all
+    applications fall in one of them."""
+    dealt = F.conv(F.substring(F.md5(cluster), 1, 8), 16, 10).cast("long") % groups
+    counts = apps.where(is_decided("decided")).groupBy(*by, dealt.alias("part")).agg(*rate_counts("decided"))
+    whole = with_totals(counts.groupBy(*by).agg(
+        F.sum("approved").alias("approved"), F.sum("denied").alias("denied"),
+        F.collect_list(F.struct("denied", (F.col("approved") + F.col("denied")).alias("total"))).alias("parts")))
+    without = lambda p: (F.col("denied") - p["denied"]) / (F.col("total") - p["total"])
+    squares = F.aggregate("parts", F.lit(0.0), lambda s, p: s + (without(p) - F.col("denial_rate")) ** 2)
+    error = F.when(F.size("parts") > 1, F.sqrt(squares * ((groups - 1) / groups)))
+    rates = whole.withColumn("std_error", error)
+    return rates.select(*by, "total", "denied", "denial_rate", "std_error",
+                        F.greatest(F.lit(0.0), F.col("denial_rate") - 1.96 * F.col("std_error")).alias("lower"),
+                        F.least(F.lit(1.0), F.col("denial_rate") + 1.96 * F.col("std_error")).alias("upper"))
+
+
 def lender_market_share(apps: DataFrame) -> DataFrame:
     """Each lender's share of the decided applications of a (year, known
     state), with its own denial rate there. Counts are partial aggregates;

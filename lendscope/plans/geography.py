@@ -152,6 +152,33 @@ def applications_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.applications_per_county(apps, tables.counties(spark, data_dir))
 
 
+COUNTY_SURROUNDINGS_SQL = f"""
+WITH d AS (SELECT DISTINCT record_id, action_taken, ({SQL_STATE.format(c='state_code')}) || ({SQL_COUNTY.format(c='county_code')}) AS k
+           FROM loan_applications WHERE action_taken IN (1, 2, 3)),
+c AS (SELECT DISTINCT geoid, namelsad, radians(TRY_CAST(intptlat AS DOUBLE)) AS lat, radians(TRY_CAST(intptlon AS DOUBLE)) AS lon
+      FROM county_shapes),
+n AS (SELECT geoid, namelsad, lat, lon, count(*)::BIGINT AS total, (count(*) FILTER (WHERE action_taken = 3))::BIGINT AS denied
+      FROM c JOIN d ON d.k = c.geoid GROUP BY ALL),
+s AS (SELECT a.geoid, a.namelsad, a.total, a.denied, count(b.geoid)::BIGINT AS n_nearby,
+             coalesce(sum(b.total), 0)::BIGINT AS nearby_total, coalesce(sum(b.denied), 0)::BIGINT AS nearby_denied
+      FROM n a LEFT JOIN n b ON a.geoid <> b.geoid AND 2 * 6371.0 * asin(sqrt(
+        pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2))) <= 100
+      GROUP BY ALL),
+v AS (SELECT *, (denied + nearby_denied) / (total + nearby_total) AS p, nearby_denied / nullif(nearby_total, 0) AS nearby_rate FROM s)
+SELECT geoid AS county_key, namelsad AS county_name, total, denied, denied / total AS denial_rate, n_nearby, nearby_total,
+       nearby_rate AS nearby_denial_rate, CASE WHEN nearby_total > 0 AND p > 0 AND p < 1 THEN
+         round((denied / total - nearby_rate) / sqrt(p * (1 - p) * (1 / total + 1 / nearby_total)), 4) END AS z
+FROM v
+"""
+
+
+def county_surroundings(spark: SparkSession, data_dir: str, km: float = 100) -> DataFrame:
+    """Each county's denial rate beside that of the counties around it, to find places
+    that stand out from their region."""
+    apps = tables.applications(spark, data_dir, "state_code", "county_code", "action_taken")
+    return geography.county_surroundings(apps, tables.counties(spark, data_dir), km)
+
+
 COUNTY_CODE_FORMS_SQL = f"""
 WITH d AS (SELECT DISTINCT record_id, as_of_year, state_code, county_code FROM loan_applications),
 f AS (SELECT as_of_year,

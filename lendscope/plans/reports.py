@@ -205,6 +205,33 @@ def lender_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "respondent_id", "agency_code", "as_of_year", "approved", "denied", "total", "denial_rate")
 
 
+LENDER_RATE_ERRORS_SQL = """
+WITH d AS (SELECT DISTINCT record_id, respondent_id, agency_code, action_taken, state_code, county_code, census_tract_number
+           FROM loan_applications WHERE action_taken IN (1, 2, 3)),
+g AS (SELECT respondent_id, agency_code, count(*) AS n, count(*) FILTER (WHERE action_taken = 3) AS x,
+             ('0x' || substr(md5(CASE WHEN regexp_full_match(census_tract_number, '[0-9.]+')
+                                      THEN concat_ws('-', state_code, county_code, census_tract_number)
+                                      ELSE record_id::VARCHAR END), 1, 8))::BIGINT % 20 AS part
+      FROM d GROUP BY ALL),
+w AS (SELECT *, sum(n) OVER l AS total, sum(x) OVER l AS denied, count(*) OVER l AS parts
+      FROM g WINDOW l AS (PARTITION BY respondent_id, agency_code)),
+e AS (SELECT respondent_id, agency_code, total::BIGINT AS total, denied::BIGINT AS denied, denied / total AS denial_rate,
+             CASE WHEN parts > 1 THEN sqrt(0.95 * sum(pow((denied - x) / nullif(total - n, 0) - denied / total, 2))) END AS std_error
+      FROM w GROUP BY respondent_id, agency_code, total, denied, parts)
+SELECT *, CASE WHEN std_error IS NULL THEN 0 ELSE greatest(0, denial_rate - 1.96 * std_error) END AS lower,
+       CASE WHEN std_error IS NULL THEN 1 ELSE least(1, denial_rate + 1.96 * std_error) END AS upper FROM e
+"""
+
+
+def lender_rate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lender's denial rate with its standard error and 95% interval, allowing for
+    applications of one census tract being alike. Without an error the interval is 0 to 1."""
+    apps = tables.applications(spark, data_dir, "respondent_id", "agency_code", "action_taken", "state_code", "county_code",
+                               "census_tract_number")
+    tract = F.when(F.col("census_tract_number").rlike(r"^[0-9.]+\z"), F.concat_ws("-", "state_code", "county_code", "census_tract_number"))
+    return rates.clustered_rates(apps, ["respondent_id", "agency_code"], F.coalesce(tract, F.col("record_id").cast("string")))
+
+
 LENDER_MARKET_SHARE_SQL = """
 WITH d AS (SELECT DISTINCT record_id, as_of_year, respondent_id, agency_code, action_taken, state_code
            FROM loan_applications WHERE action_taken IN (1, 2, 3)),
