@@ -4,10 +4,11 @@ Fingerprints within four bits are found exactly, without comparing all pairs.
 Each fingerprint is cut into segments of 23, 23 and 18 bits. A perfect Golay
 code covers the 23-bit words: decoding a segment and its one-bit neighbours
 gives one or six codeword indices, and two segments that differ in at most two
-bits always share one. Four differing bits leave either both long segments with
-at most two, or one long segment with at most one bit outside it, so a few
-combined keys meet for every pair in reach. Rows that share a key are verified
-bit by bit.
+bits always share one. If four differing bits spare a long segment, it is the key;
+if they spare the short one, it joins an index of a long one. Otherwise each long
+segment differs in one or two bits, and so does the short one, which leaves a third
+of it to join the indices of both. Keys of 23 bits and more keep unrelated
+fingerprints apart; rows that share a key are verified bit by bit.
 """
 
 from __future__ import annotations
@@ -88,8 +89,9 @@ def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first, second, third = prints & LOW_23, prints >> np.uint64(23) & LOW_23, (prints >> np.uint64(46)).astype(np.int64)
     k1, k2 = codeword_keys(first), codeword_keys(second)
     both = np.where((k1[:, :, None] >= 0) & (k2[:, None, :] >= 0), k1[:, :, None] << 12 | k2[:, None, :], -1)
+    both = both.reshape(len(prints), -1)
     parts = [
-        both.reshape(len(prints), -1),
+        *[np.where(both >= 0, i << 36 | (third >> 6 * i & 63)[:, None] << 24 | both, -1) for i in range(3)],
         np.where(k2 >= 0, 1 << 40 | third[:, None] << 12 | k2, -1),
         np.where(k1 >= 0, 2 << 40 | third[:, None] << 12 | k1, -1),
         (3 << 40 | second.astype(np.int64))[:, None],
@@ -164,7 +166,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     keyed = prints.mapInArrow(emit, "key long, fp long")
     return (keyed.repartition("key").sortWithinPartitions("key", "fp")
-            .mapInArrow(_links_in_buckets(max_bits), "a long, b long"))
+            .mapInArrow(_links_in_buckets(max_bits), "a long, b long").distinct())
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -72,3 +72,11 @@ def test_odd_rows_keep_one_of_each_group(spark):
 def test_fingerprint_of_bytes():
     assert fingerprint(b"One  two\tTHREE four five") == plain_fingerprint("one two three four five")
     assert fingerprint(None) == fingerprint(b"") == fingerprint(b" \n") == 0
+
+
+def test_keys_keep_unrelated_fingerprints_apart():
+    prints = np.random.default_rng(2).integers(0, 1 << 63, 50_000, dtype=np.uint64) << np.uint64(1)
+    sizes = np.unique(bucket_keys(prints)[1], return_counts=True)[1].astype(float)
+    pairs = len(prints) ** 2 / 2
+    # Two unrelated fingerprints meet under one key in a few hundred thousand at most.
+    assert (sizes * (sizes - 1) / 2).sum() / pairs < 1 / 250_000
