@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from llm_rows import odd_documents, tables
 
@@ -45,6 +45,28 @@ def test_stored_documents_come_near_their_targets(spark, tables):
     assert sorted(rows) == sorted(mix_sources(docs.repartition(5)).collect())
 
 
+def test_taken_words_follow_the_schedule_slot_by_slot(spark, tables):
+    rows = mix_sources(spark.read.parquet(f"{tables}/documents.parquet")).collect()
+    sources = sorted({r.source for r in rows}, key=lambda s: (s is None, s or ""))
+    about = {r.source: (r.source_size, r.target, max(1, min(1024, r.source_size // 512))) for r in rows}
+    slots = {s: about[s][1] / about[s][2] for s in sources}
+    total, times, given = sum(slots.values()), Counter(), Counter()
+    for slot in range(round(total)):
+        point, high = (slot + 0.5) * 0.6180339887498949 % 1, 0.0
+        for s in sources:
+            high += slots[s]
+            if point < high / total:
+                blocks = -(-about[s][0] // about[s][2])
+                times[s, given[s] % blocks] += given[s] < 2 * blocks
+                given[s] += 1
+                break
+    at = Counter()
+    for r in sorted(rows, key=lambda r: ((r.text_hash >> 20) % 1024, r.text_hash, r.doc_id)):
+        words = range(at[r.source], at[r.source] + r["size"])
+        at[r.source] += r["size"]
+        assert r.taken == sum(times[r.source, w // about[r.source][2]] for w in words)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = mix_sources(docs).collect()

@@ -29,6 +29,17 @@ def test_hot_text_is_spread_over_even_shards(spark):
     assert max(held.values()) < 1.1 * sum(held.values()) / 8 and min(held.values()) > 0.9 * sum(held.values()) / 8
 
 
+def test_shards_end_near_the_exact_quantiles_of_all_bytes(spark):
+    docs = spark.createDataFrame([(i, f"text {i} " * (i % 50)) for i in range(20000)], "doc_id long, text string")
+    rows = sorted(assign_shards(docs, 6).where("size > 8").collect(), key=lambda r: r.text_hash)
+    due, before = sum(r["size"] for r in rows) / 6, 0
+    for r, after in zip(rows, rows[1:]):
+        before += r["size"]
+        if r.shard != after.shard:
+            assert after.shard == r.shard + 1 and abs(before - after.shard * due) < 0.05 * due
+    assert rows[-1].shard == 5
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     placed = shard_documents(docs, 3)
