@@ -79,14 +79,19 @@ def merge_release(spark: SparkSession, batch: DataFrame, target: str, delivery:
     merged = rows.select(*RELEASE_COLUMNS)
     if version > 1:
         existing = read_release_table(spark, target)
-        years |= {r[0] for r in existing.join(rows.select("record_id"), "record_id", "left_semi")
-                  .select("as_of_year").distinct().collect()}
-        kept = existing.filter(_among(years)).join(rows.select("record_id"), "record_id", "left_anti")
+        years |= {r[0] for r in _matched(existing, rows, "left_semi").select("as_of_year").distinct().collect()}
+        kept = _matched(existing.filter(_among(years)), rows, "left_anti")
         merged = merged.unionByName(kept.select(*RELEASE_COLUMNS))
     write_partitioned(merged, f"{target}/data/version={version}", ["as_of_year"], replace_all=True)
     _record_merge(spark, target, delivery, version, years)
 
 
+def _matched(stored: DataFrame, delivered: DataFrame, how: str) -> DataFrame:
+    """Stored rows whose record is (``left_semi``) or isn't (``left_anti``) delivered.
+    Both sides are shuffled: a broadcast would take a delivery's ids through the driver."""
+    return stored.join(delivered.select("record_id").hint("merge"), "record_id", how)
+
+
 def _among(years: set[int | None]) -> Column:
     year = F.col("as_of_year")
     return F.when(year.isNull(), F.lit(None in years)).otherwise(year.isin([y for y in years if y is not None]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lendscope.plans import ingest
 from lendscope.sources import tables
+from lendscope.streaming import incremental
 
 
 def plan(df) -> str:
@@ -20,3 +21,11 @@ def test_whole_records_are_shuffled_once(spark, tmp_path, monkeypatch):
     stored = ingest.store_applications_by_agency(spark, "", str(tmp_path / "out"))
     assert {r.agency_code: r.n for r in stored.collect()} == {0: 17, 1: 17, 2: 16}
     assert plan(tables.whole_records(rows)).count("Exchange") == 1 and written == [{"replace_all": True, "cluster": False}]
+
+
+def test_merging_a_release_broadcasts_no_ids(spark):
+    stored = spark.createDataFrame([(1, 2010), (2, 2010)], "record_id long, as_of_year int")
+    delivered = spark.createDataFrame([(2, 2011)], "record_id long, as_of_year int")
+    for how, left in (("left_semi", [2]), ("left_anti", [1])):
+        found = incremental._matched(stored, delivered, how)
+        assert [r.record_id for r in found.collect()] == left and "Broadcast" not in plan(found)
