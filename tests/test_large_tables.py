@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from lendscope.operators import models
 from lendscope.plans import ingest
 from lendscope.sources import tables
 from lendscope.streaming import incremental
@@ -11,6 +14,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_training_rows_are_spread_by_their_number(spark):
+    rows = spark.range(1000, numPartitions=1).withColumnRenamed("id", "record_id")
+    parts = models.spread_rows(rows, per_task=100).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 10 and max(r["count"] for r in parts) < 200
+    assert models.spread_rows(rows, per_task=1000) is rows
+
+
 def test_whole_records_are_shuffled_once(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([(i % 50, i % 50 % 3, "x") for i in range(100)], "record_id long, agency_code int, name string")
     assert tables.whole_records(rows).count() == 50
