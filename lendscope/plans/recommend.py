@@ -188,8 +188,7 @@ def expand_applicants(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def scored_requests(spark: SparkSession, requests: DataFrame, model, grid) -> DataFrame:
     """Approval probability of each (valid request, lender, year)."""
-    pairs = recommend.scoring_features(recommend.expand_applicants(requests, grid))
-    scored = models.positive_probability(model.transform(pairs))
+    scored = recommend.score_pairs(recommend.scoring_features(requests), model, grid)
     return scored.select("applicant_id", "respondent_id", "agency_code", "respondent_name", "as_of_year",
                          "p_approved", "p_denied")
 
@@ -224,5 +223,6 @@ def compare_demographics(spark: SparkSession, data_dir: str, model_dir: str | No
     model, grid = load_approval_model(spark, data_dir, model_dir)
     requests = _valid_requests(spark, data_dir)
     ranked = recommend.rank_lenders(recommend.peak_by_lender(scored_requests(spark, requests, model, grid)), top)
-    varied = recommend.scoring_features(recommend.vary_demographics(ranked, requests, grid))
-    return recommend.compare_demographics(models.positive_probability(model.transform(varied)))
+    varied = recommend.score_requests(recommend.scoring_features(recommend.vary_demographics(requests)), model)
+    pairs = recommend.pair_recommended(ranked, varied, recommend.score_grid(grid, model))
+    return recommend.compare_demographics(recommend.pair_probability(pairs))

@@ -16,7 +16,6 @@ RocksDB state store provider, which keeps that state on local disk.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -136,8 +135,7 @@ def stream_recommendations(spark: SparkSession, source: str, checkpoint: str, si
     reqs = valid_requests_in_thousands(_distinct_requests(read_file_stream(spark, source, schema, files_per_batch)))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        pairs = recommend.scoring_features(recommend.expand_applicants(batch, grid))
-        scored = model.transform(pairs).withColumn("p_approved", vector_to_array("probability")[1])
+        scored = recommend.score_pairs(recommend.scoring_features(batch), model, grid)
         ranked = recommend.rank_lenders(recommend.peak_by_lender(scored), top)
         (ranked.select("applicant_id", "rank", "respondent_id", "agency_code", "peak_probability")
                .write.mode("overwrite").parquet(f"{sink}/answers/batch={batch_id}"))

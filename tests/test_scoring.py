@@ -76,3 +76,16 @@ def test_changed_demographics_score_like_requests_that_state_them(spark):
         assert r["difference"] == r["peak_probability"] - own[key]["peak_probability"]
         if (r["applicant_sex"], r["applicant_race_1"], r["applicant_ethnicity"]) == (2, 3, 1):
             assert r["peak_probability"] == peaks[key]
+
+
+def test_the_model_scores_requests_and_grid_rows_once_each(spark, monkeypatch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    model, grid = recommend.load_approval_model(spark, data_dir)
+    requests = recommend._valid_requests(spark, data_dir)
+    scored, transform = [], type(model).transform
+    monkeypatch.setattr(type(model), "transform", lambda self, rows: scored.append(rows.count()) or transform(self, rows))
+    pairs = recommend.scored_requests(spark, requests, model, grid).count()
+    assert sorted(scored) == sorted([requests.count(), grid.count()]) and pairs == requests.count() * grid.count()
+    scored.clear()
+    recommend.compare_demographics(spark, data_dir)
+    assert sum(scored) == 21 * requests.count() + 2 * grid.count()
