@@ -49,18 +49,40 @@ def test_names_that_fit_several_counties_stay_open(spark):
     assert {(r.state_abbr, r.county_name): (r.method, r.county_key) for r in found} == asked and len(found) == len(asked)
 
 
+APPLICATION = ("record_id long, respondent_id string, agency_code int, as_of_year int, loan_type int, loan_purpose int, action_taken int, "
+               "applicant_race_1 int, applicant_ethnicity int, loan_amount_000s string, applicant_income_000s string")
+
+
 def test_comparable_approvals_equal_all_pairs(spark):
     rng = random.Random(2)
     rows = [(i, "1", 1, 2010, 1, rng.choice([1, 3]), rng.choice([1, 2, 3, 3]), rng.choice([2, 5]), 2,
              str(rng.choice([0, 1, rng.randrange(300), 2 ** 40])), str(rng.randrange(60))) for i in range(600)]
-    schema = ("record_id long, respondent_id string, agency_code int, as_of_year int, loan_type int, loan_purpose int, action_taken int, "
-              "applicant_race_1 int, applicant_ethnicity int, loan_amount_000s string, applicant_income_000s string")
     want = []
     for r in rows:
         if r[6] == 3 and r[7] != 5:
             near = [(int(x[9]) - int(x[10]), x[0]) for x in rows if x[6] < 3 and x[7] == 5 and x[5] == r[5]
                     and int(x[9]) >= int(r[9]) and int(x[10]) <= int(r[10])]
             want.append((r[0], len(near), min(near)[1] if near else None))
-    found = comparable_approvals(spark.createDataFrame(rows, schema))
+    found = comparable_approvals(spark.createDataFrame(rows, APPLICATION))
     assert sorted((r.record_id, r.n_comparable, r.closest_id) for r in found.collect()) == want
-    assert comparable_approvals(spark.createDataFrame([], schema)).count() == 0
+    assert comparable_approvals(spark.createDataFrame([], APPLICATION)).count() == 0
+
+
+def test_comparable_approvals_of_odd_rows(spark):
+    def row(i, lender, action, race, amount, income, loan_type=1):
+        return i, lender, 1, 2010, loan_type, 1, action, race, 2, amount, income
+
+    rows = [row(1, "a", 3, 2, " 100", "50"), row(2, "a", 3, 2, "100", "50"), row(3, "a", 1, 5, "100", "50"), row(4, "a", 1, 5, "100", "50"),
+            row(3, "b", 1, 5, "7", "7"), row(1, "b", 3, 2, "7", "7"),  # ids that occur at two lenders
+            row(5, "c", 3, 2, "0", "0"), row(6, "c", 1, 5, "NA", "0"), row(7, "c", 1, 5, "9", "1"),
+            row(8, None, 3, 2, "5", "5"), row(9, None, 1, 5, "5", "5"), row(10, "d", 3, 2, "5", None), row(11, "d", 3, 2, "5", "5", None),
+            row(12, "e", 3, 2, str(2 ** 62), "5"), row(13, "e", 3, 2, "0", "5"), row(14, "e", 2, 5, str(2 ** 62 + 5), "5")]
+    found = comparable_approvals(spark.createDataFrame(rows, APPLICATION)).collect()
+    assert sorted((r.record_id, r.respondent_id, r.n_comparable, r.closest_id) for r in found) == [
+        (1, "a", 2, 3), (1, "b", 1, 3), (2, "a", 2, 3), (5, "c", 0, None), (12, "e", 1, 14), (13, "e", 1, 14)]
+
+
+def test_ranges_of_amounts_are_shuffled_once(spark):
+    apps = spark.createDataFrame([(1, "a", 1, 2010, 1, 1, 3, 2, 2, "1", "1")], APPLICATION)
+    plan = comparable_approvals(apps)._jdf.queryExecution().executedPlan().toString()
+    assert plan[plan.index("Window"):plan.index("Generate")].count("Exchange") == 1
