@@ -16,6 +16,7 @@ their folders are removed. The lender directory is small
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -66,21 +67,27 @@ def clean_release(batch: DataFrame) -> DataFrame:
     return distinct_records(rows)
 
 
-def merge_release(spark: SparkSession, batch: DataFrame, target: str, delivery: str) -> None:
+def merge_release(spark: SparkSession, batch: DataFrame, target: str, delivery: str, moves: bool = True) -> None:
     """Upsert one delivered batch into ``target`` by record id.
 
     A record already stored is replaced, not added, even if it comes back
     under another year: the years of the delivery and those where its records
     are stored now are written anew, as a new version. The log then switches
-    readers to it, so a stop at any point leaves the stored table whole."""
+    readers to it, so a stop at any point leaves the stored table whole.
+
+    Without ``moves``, none of its records is stored under another year, so those
+    years needn't be looked for among all stored records."""
     rows = clean_release(batch)
-    version = _current_version(spark, target) + 1
+    log = _merge_log(spark, target)
+    version = max((r["version"] for r in log), default=0) + 1
+    stored_years = {year for r in log for year in r["years"]}
     years = {r[0] for r in rows.select("as_of_year").distinct().collect()}
     merged = rows.select(*RELEASE_COLUMNS)
-    if version > 1:
-        existing = read_release_table(spark, target)
-        years |= {r[0] for r in _matched(existing, rows, "left_semi").select("as_of_year").distinct().collect()}
-        kept = _matched(existing.filter(_among(years)), rows, "left_anti")
+    if stored_years and moves:
+        years |= {r[0] for r in _matched(read_release_table(spark, target), batch, "left_semi")
+                  .select("as_of_year").distinct().collect()}
+    if years & stored_years:
+        kept = _matched(read_release_table(spark, target).filter(_among(years)), batch, "left_anti")
         merged = merged.unionByName(kept.select(*RELEASE_COLUMNS))
     write_partitioned(merged, f"{target}/data/version={version}", ["as_of_year"], replace_all=True)
     _record_merge(spark, target, delivery, version, years)
@@ -92,6 +99,14 @@ def _matched(stored: DataFrame, delivered: DataFrame, how: str) -> DataFrame:
     return stored.join(delivered.select("record_id").hint("merge"), "record_id", how)
 
 
+def any_moves(*tables: DataFrame) -> bool:
+    """Whether a record is under more than one year in ``tables``; no year counts as one."""
+    year = F.coalesce(F.col("as_of_year").cast("bigint"), F.lit(1 << 40))  # beyond every year
+    places = reduce(DataFrame.unionByName, [t.select("record_id", year.alias("year")) for t in tables])
+    records = places.dropna().groupBy("record_id").agg((F.min("year") < F.max("year")).alias("moves"))
+    return bool(records.agg(F.bool_or("moves")).first()[0])
+
+
 def _among(years: set[int | None]) -> Column:
     year = F.col("as_of_year")
     return F.when(year.isNull(), F.lit(None in years)).otherwise(year.isin([y for y in years if y is not None]))
@@ -101,16 +116,16 @@ def apply_releases(spark: SparkSession, deliveries: Iterable[tuple[str, str]], t
                    limit: int | None = None) -> DataFrame:
     """Merge each (delivery id, Parquet path) in order, skipping deliveries
     the log already holds; ``limit`` stops after that many merges (a job
-    stopped mid-way). Returns the stored table."""
+    stopped mid-way). Returns the stored table.
+
+    Several deliveries are first searched together for records that change their
+    year. If there are none, as is usual, no merge reads the ids of the whole table."""
     done = merged_deliveries(spark, target)
-    merged = 0
-    for delivery, path in deliveries:
-        if delivery in done:
-            continue
-        if limit is not None and merged >= limit:
-            break
-        merge_release(spark, spark.read.parquet(path), target, delivery)
-        merged += 1
+    pending = [(delivery, spark.read.parquet(path)) for delivery, path in deliveries if delivery not in done][:limit]
+    stored = [read_release_table(spark, target)] if done else []
+    moves = len(pending) < 2 or any_moves(*stored, *[batch for _, batch in pending])
+    for delivery, batch in pending:
+        merge_release(spark, batch, target, delivery, moves)
     return read_release_table(spark, target)
 
 

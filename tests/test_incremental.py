@@ -52,6 +52,25 @@ def test_record_redelivered_under_another_year_moves(spark, tmp_path):
     assert len(rows) == 4
 
 
+def test_stored_ids_are_only_read_if_records_move(spark, tmp_path, monkeypatch):
+    searched, matched = [], incremental._matched
+    monkeypatch.setattr(incremental, "_matched", lambda stored, delivered, how: (
+        searched.append(how), matched(stored, delivered, how))[1])
+    base = str(tmp_path)
+    still = [_deliver(spark, base, f"y{year}", [(year, year, "a", 1, 1, "1", "1"), (None, year, "a", 1, 1, "1", "1")])
+             for year in (2010, 2011, 2012)]
+    assert incremental.apply_releases(spark, still, f"{base}/still").count() == 6 and searched == []
+    again = _deliver(spark, base, "again", [(2010, 2010, "a", 1, 3, "1", "1")])
+    later = _deliver(spark, base, "later", [(2013, 2013, "a", 1, 1, "1", "1")])
+    rows = incremental.apply_releases(spark, [*still, again, later], f"{base}/still").collect()
+    assert searched == ["left_anti"] and sorted((r["record_id"] or 0, r["action_taken"]) for r in rows) == [
+        (0, 1), (0, 1), (0, 1), (2010, 3), (2011, 1), (2012, 1), (2013, 1)]
+    for year in (2011, None):  # the first year's record comes back under another, or under none
+        moved = _deliver(spark, base, f"to_{year}", [(2010, year, "a", 1, 3, "2", "2")])
+        rows = incremental.apply_releases(spark, [*still, moved], f"{base}/moved_{year}").collect()
+        assert [(r["as_of_year"], r["action_taken"]) for r in rows if r["record_id"] == 2010] == [(year, 3)] and len(rows) == 6
+
+
 PANEL_SCHEMA = "panel_year int, respondent_id string, agency_code int, respondent_name string, respondent_state string"
 
 
